@@ -13,11 +13,11 @@ from lendlake.operators.columns import lowercase_columns
 from lendlake.plans import ledger
 from lendlake.plans.contracts import parse_changes
 from lendlake.rules import LedgerRules
-from lendlake.session import checkpoint
+from lendlake.session import checkpoint, checkpoint_as_table
 from lendlake.sources.database import DatabaseTable
 from lendlake.sources.documents import read_document_lines
 from lendlake.sources.folders import read_tables
-from lendlake.sources.parquet import ParquetTable
+from lendlake.sources.parquet import KeyedTable, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +29,12 @@ EXCLUDED_LAUNCH_TYPES = ("X", "U", "V", "T")
 
 
 def extract(spark: SparkSession, source: Location) -> DataFrame:
-    """A source table with lower-case column names, read in parallel splits or ranges."""
+    """A source table with lower-case column names, read in parallel splits or ranges.
+
+    A database is read to the end at once, so that its outage cannot leave a target emptied.
+    """
     if isinstance(source, DatabaseTable):
-        return source.read()
+        return checkpoint_as_table(source.read())
     return lowercase_columns(spark.read.parquet(source))
 
 
@@ -65,6 +68,11 @@ def reload_accounts(
     return reload_table(portfolio_accounts(extract(spark, source), excluded), target)
 
 
+def reload_stage(rows: DataFrame, stage: KeyedTable) -> None:
+    """Start the contract stage from a full copy, which the change feed then keeps current."""
+    stage.overwrite(rows.withColumn("msg_offset", F.lit(None).cast("long")))
+
+
 def reload_item_fact(
     spark: SparkSession, source_folder: str, target: Location, rules: LedgerRules = LedgerRules()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans.reconciliation import sale_fields, sale_mismatches
 from lendlake.plans.tape import on_day
@@ -67,4 +67,9 @@ def check_sales(tape: DataFrame, source: DataFrame, run_date: date) -> SaleCheck
 def export_work_list(mismatches: DataFrame, folder: str) -> DataFrame:
     """Export the distinct mismatched order ids as CSV; returns them as read from the file."""
     export_csv(mismatches.select("orderid").distinct(), folder)
-    return read_export(mismatches.sparkSession, folder, declare(orderid=TEXT))
+    return read_work_list(mismatches.sparkSession, folder)
+
+
+def read_work_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The order ids of an exported work list."""
+    return read_export(spark, folder, declare(orderid=TEXT))

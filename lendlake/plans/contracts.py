@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import timestamp_literal
 from lendlake.functions.logic import any_of
 from lendlake.operators.columns import cast_columns, narrow_decimals
+from lendlake.operators.joins import lookup
 from lendlake.schemas import CONTRACT_AMOUNTS, CONTRACT_CHANGE
 from lendlake.sources.documents import parse_documents
 
@@ -53,7 +54,7 @@ def for_keys(rows: DataFrame, keys: DataFrame | Collection[str], key: str = "ord
     A list becomes a filter that runs at the source.
     """
     if isinstance(keys, DataFrame):
-        return rows.join(keys.toDF(key).distinct(), key, "left_semi").select(*rows.columns)
+        return lookup(rows, keys.toDF(key).distinct(), [key], "left_semi").select(*rows.columns)
     return rows.filter(F.col(key).isin(list(keys)))
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from lendlake.functions.logic import is_true
 from lendlake.functions.money import cents, cents_or_zero, total, zero
 from lendlake.operators.dedupe import keep_latest
-from lendlake.plans import ledger
 from lendlake.plans.accounting import account_orders, balance_effect
-from lendlake.rules import SALE_FIELDS, LedgerRules
+from lendlake.plans.contracts import change_time
+from lendlake.plans.ledger import with_codes
+from lendlake.rules import SALE_FIELDS
 from lendlake.schemas import TAPE
 
 # What neither the contracts nor the ledger know: the employer, the borrower's job, the channel.
@@ -30,10 +31,9 @@ DESCRIPTIVE_COLUMNS = (
 # Pay cycles by their number of paydays in a year.
 _PAY_CYCLES = {4: "Quarterly", 12: "Monthly", 24: "SemiMonthly", 26: "BiWeekly", 52: "Weekly"}
 
-_LEDGER_AMOUNTS = (
-    "cash_applied_total", "cash_applied_inmonth", "adjusted_total", "adjusted_inmonth",
-    "credited_total", "credited_inmonth",
-)
+# The ledger's totals, each with the contract's own figure for an order that has no account.
+_TOTALS = dict(cash_applied_total="applied", adjusted_total="adjusted", credited_total="credited")
+_IN_MONTH = ("cash_applied_inmonth", "adjusted_inmonth", "credited_inmonth")
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,10 @@ class TapeRules:
     arrears_after_days: int = 60
     large_order_amount: int = 2500
     fundable_amount: int = 5000
+    cash_classification: str = "Cash"
     fee_classification: str = "Fees"
     sale_classification: str = "Sales"
     loss_classification: str = "Losses"
-    ledger: LedgerRules = LedgerRules()
 
 
 def derive_tape_day(
@@ -77,7 +77,8 @@ def derive_tape_day(
         existing.join(staged, "orderid", "left")
         .join(_ledger_position(accounts, txns, codes, day, rules), "orderid", "left")
         .join(ahead, "orderid", "left")
-        .withColumns({name: cents_or_zero(name) for name in _LEDGER_AMOUNTS})
+        .withColumns({name: cents_or_zero(F.coalesce(name, own)) for name, own in _TOTALS.items()})
+        .withColumns({name: cents_or_zero(name) for name in _IN_MONTH})
         .withColumns({"as_of_date": F.lit(day), **_sale(), **_balances()})
         .withColumns({**_state(day), **_terms()})
         .withColumns(_arrears(rules))
@@ -98,25 +99,25 @@ def _ledger_position(
 ) -> DataFrame:
     """Per order: cash, fees and returns to date and in the month, and the dates that matter."""
     kind, dated = F.col("financial_classification"), F.col("transaction_date")
-    is_cash = F.col("userdef04").isNull() & ledger.is_payment(rules.ledger)
+    is_cash = F.col("base_classification") == rules.cash_classification
     is_return = (kind == rules.sale_classification) & (balance_effect() < 0)
     movements = {
-        "cash_applied": F.when(is_cash, F.col("transaction_amount")),
+        "cash_applied": F.when(is_cash, -balance_effect()),
         "adjusted": F.when(kind == rules.fee_classification, balance_effect()),
         "credited": F.when(is_return, -balance_effect()),
     }
-    per_account = ledger.with_codes(txns.filter(dated <= day), codes).groupBy("acctrefno").agg(
+    per_account = with_codes(txns.filter(dated <= day), codes).groupBy("acctrefno").agg(
         *(total(amount).alias(f"{name}_total") for name, amount in movements.items()),
         *(
             total(amount, where=dated >= day.replace(day=1)).alias(f"{name}_inmonth")
             for name, amount in movements.items()
         ),
-        F.max(F.when(is_cash & (F.col("transaction_amount") > 0), dated)).alias("lastapplydate"),
+        F.max(F.when(is_cash & (balance_effect() < 0), dated)).alias("lastapplydate"),
         F.min("date_due").alias("first_billed"),
         F.min(F.when(kind == rules.loss_classification, dated)).alias("written_off_on"),
     )
     return per_account.join(account_orders(accounts), "acctrefno").groupBy("orderid").agg(
-        *(total(name).alias(name) for name in _LEDGER_AMOUNTS),
+        *(total(name).alias(name) for name in (*_TOTALS, *_IN_MONTH)),
         F.max("lastapplydate").alias("lastapplydate"),
         F.min("first_billed").alias("first_billed"),
         F.min("written_off_on").alias("written_off_on"),
@@ -149,15 +150,21 @@ def _balances() -> dict[str, Column]:
 
 def _state(day: date) -> dict[str, Column]:
     """The contract's state on the day, which for a past day need not be its state now."""
-    charged_off = is_true(F.col("contractstate") == "CHARGED_OFF") & F.isnotnull("written_off_on")
-    paid = (F.col("cashbalance") <= 0) & (F.col("cash_applied_total") > 0)
+    last_changed = change_time().cast("date")
+    known_state = F.when(last_changed <= day, F.col("contractstate"))
+    lost_on = F.when(
+        F.col("contractstate") == "CHARGED_OFF", F.coalesce("written_off_on", last_changed)
+    )
+    charged_off = lost_on <= day
+    settled = (F.col("cashbalance") <= 0) & (F.col("cash_applied_total") > 0)
+    paid = settled | (known_state == "PAID")
     loss = F.when(charged_off, F.coalesce(cents("contractual_co_bal"), F.col("cashbalance")))
-    lost_this_month = F.when(F.col("written_off_on") >= day.replace(day=1), loss)
+    lost_this_month = F.when(lost_on >= day.replace(day=1), loss)
     return {
         "contractstate": F.when(charged_off, "CHARGED_OFF").when(paid, "PAID").otherwise("ACTIVE"),
         "status": F.when(charged_off, "Written Off").when(paid, "Closed").otherwise("Open"),
         "contractual_co": F.when(charged_off, "Y").otherwise("N"),
-        "contractual_co_date": F.when(charged_off, F.col("written_off_on")),
+        "contractual_co_date": F.when(charged_off, lost_on),
         "contractual_co_bal": loss,
         "default_in_month": F.coalesce(lost_this_month, zero()),
         "spv": F.col("cashbalance"),
@@ -214,7 +221,8 @@ def _funding(rules: TapeRules) -> dict[str, Column]:
 
 
 def _is_listed(rules: TapeRules) -> Column:
-    days_closed = F.datediff("as_of_date", F.coalesce("contractual_co_date", "lastapplydate"))
+    closed_on = F.coalesce("contractual_co_date", "lastapplydate", change_time().cast("date"))
+    days_closed = F.datediff("as_of_date", closed_on)
     return (F.col("contractstate") == "ACTIVE") | (days_closed <= rules.days_kept_after_closing)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import credit
@@ -106,11 +106,13 @@ def tape_with_eligibility(tape: DataFrame, rules: CreditRules = CreditRules()) -
 def pool_eligible_balance(tape: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Each pool's daily funded balance, split by the flag of the clients that it comes from."""
     pool = ["as_of_date", "soldto", "soldpool"]
-    holdings = tape.groupBy(*pool, "contracthostid").agg(
-        F.count("*").alias("row_count"), total("spv").alias("spv")
+    holdings = exposure(tape, rules, per=[*pool, "contracthostid"])
+    # One scan serves both levels. A client's window holds one row for each pool that it is in.
+    client = Window.partitionBy(*CLIENT_DAY)
+    flagged = holdings.withColumn("spv", F.col("spv_default_total_amt")).withColumns(
+        {name: cents(F.sum(name).over(client)) for name in EXPOSURE_AMOUNTS}
     )
-    flag = F.col("spv_eligible")
-    flagged = holdings.join(client_flags(tape, rules), list(CLIENT_DAY), "left")
+    flag = F.when(F.col("contracthostid").isNotNull(), settled(provisional_flag(rules)))
     return flagged.groupBy(*pool).agg(
         F.sum("row_count").alias("row_count"),
         total("spv", where=flag == "Yes").alias("eligible_spv"),

@@ -182,16 +182,21 @@ def cash_fact(
     )
     known_batches = batches.withColumn("known_batch_no", F.col("batch_no"))
     facts = (
-        with_offset_counts(cash_rows(txns, codes, rules), txns, rules)
+        with_offset_counts(cash_rows(txns, codes, rules).select(*txns.columns), txns, rules)
         .join(accounts.select("acctrefno", "loan_number"), "acctrefno")
         .join(known_batches, "batch_no", "left")
+        .drop("batch_no")
         .join(distinct_postings, "transrefno", "left")
-        .withColumn("batch_no", F.col("known_batch_no"))
-        .withColumnRenamed("tc_balance_affected1", "loan_balance_1_affected")
     )
     copies = F.greatest("offset_count", F.lit(1)) * F.coalesce("posting_copies", F.lit(1))
-    counted = facts.select(*CASH_FACT_COLUMNS, copies.alias("copies"))
-    return repeat_rows(counted, F.col("copies")).drop("copies")
+    # The code's attributes are added last, so that their text is never shuffled.
+    return (
+        with_codes(repeat_rows(facts, copies), codes)
+        .withColumnsRenamed(
+            {"known_batch_no": "batch_no", "tc_balance_affected1": "loan_balance_1_affected"}
+        )
+        .select(*CASH_FACT_COLUMNS)
+    )
 
 
 def parsed_items(collateral: DataFrame, preview_length: int = 100) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import timestamp_literal
 from lendlake.functions.logic import all_of, any_of, is_true
 from lendlake.functions.money import cents, cents_or_zero, total
-from lendlake.operators.joins import flag_presence
+from lendlake.operators.joins import flag_presence, lookup
 from lendlake.operators.sets import union_all
 from lendlake.plans import ledger
 from lendlake.plans.accounting import account_orders
@@ -75,7 +75,8 @@ def differs_from_bounds() -> Column:
 
 def mismatched_orders(tape_day: DataFrame, source: DataFrame) -> DataFrame:
     """The distinct ids of the orders that differ from the system of record: the repair list."""
-    return sale_mismatches(tape_day, source).select("orderid").distinct()
+    compared = sale_field_bounds(tape_day).join(sale_fields(source), "orderid")
+    return compared.filter(differs_from_bounds()).select("orderid")
 
 
 def stale_hops(stage: DataFrame, tape_day: DataFrame, source: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def staged_sales(stage: DataFrame, source: DataFrame, keys: DataFrame) -> DataFr
     """Look the listed orders up in the stage by contract id, and say if it is fit to repair from."""
     fields = ("soldto", "soldamt", "solddate", "soldpool")
     listed = _side(source.join(keys, "orderid", "left_semi"), "source", fields)
-    found = stage.join(listed.withColumnRenamed("orderid", "contractid"), "contractid")
+    found = lookup(stage, listed.withColumnRenamed("orderid", "contractid"), ["contractid"], "inner")
     matches = all_of(F.col(name).eqNullSafe(F.col(f"{name}_source")) for name in fields)
     return found.select("orderid", "contractid", *fields, matches.alias("matches_source"))
 

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import month_of
+from lendlake.operators.columns import literal_rows
+from lendlake.operators.sets import union_all
+from lendlake.schemas import LONG, TEXT, declare
 
 # A theta sketch of 2 ** 14 entries is exact up to that many values, then about 0.8% off.
 _THETA_BITS = 14
@@ -40,14 +43,12 @@ def distinct_counts(tape: DataFrame) -> DataFrame:
         F.lit("month"), month_of("as_of_date"),
         F.lit("all"), F.lit(None).cast("date"),
     )
-    return (
-        days.select("*", F.explode(periods).alias("grain", "period"))
-        .groupBy("grain", "period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            estimate("orders").alias("approx_orders"),
-            estimate("borrowers").alias("approx_borrowers"),
-        )
+    dated = days.select("*", F.explode(periods).alias("grain", "period"))
+    even_if_empty = literal_rows(tape.sparkSession, [("all", 0)], declare(grain=TEXT, row_count=LONG))
+    return union_all([dated, even_if_empty]).groupBy("grain", "period").agg(
+        F.sum("row_count").alias("row_count"),
+        estimate("orders").alias("approx_orders"),
+        estimate("borrowers").alias("approx_borrowers"),
     )
 
 

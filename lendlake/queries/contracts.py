@@ -18,8 +18,6 @@ from lendlake.streaming.contract_feed import consume_full_polls
 from lendlake.streaming.runtime import StreamRun
 from lendlake.warehouse import Warehouse
 
-CHANGE_TOPIC = "contract-changes"
-
 _SALE_COLUMNS = ("soldto", "soldamt", "solddate", "soldpool")
 
 
@@ -43,7 +41,7 @@ SELECT {_retyped_sql(feespddays="INT", feespdcnt="SMALLINT")} FROM contract_mast
 def contract_change_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Every contract as a change message, decoded again from the topic."""
     inputs = read_tables(spark, folder, "contract_master", "contract_activity")
-    return extracts.publish_changes(*inputs, Warehouse.scratch(spark).topic(CHANGE_TOPIC))
+    return extracts.publish_changes(*inputs, Warehouse.scratch(spark).topic(extracts.CHANGE_TOPIC))
 
 
 CONTRACT_CHANGE_EXTRACT_SQL = f"""
@@ -59,7 +57,7 @@ def mismatch_reextract(spark: SparkSession, folder: str, run_date: date = RUN_DA
     sent = extracts.republish_contracts(
         *read_tables(spark, folder, "contract_master", "contract_activity"),
         mismatched_orders(spark, folder, run_date),
-        Warehouse.scratch(spark).topic(CHANGE_TOPIC),
+        Warehouse.scratch(spark).topic(extracts.CHANGE_TOPIC),
     )
     return sent.select(
         "orderid", "contractid", *_SALE_COLUMNS, "cdc_field", "first_ded_date", "modification_flg"
@@ -120,7 +118,7 @@ def bulk_poll_feed(spark: SparkSession, folder: str, polls: int = 2) -> DataFram
     source = read_table(spark, folder, "contract_master")
     warehouse = Warehouse.scratch(spark)
     topic, latest = warehouse.topic("contract-polls"), warehouse.keyed("polled_contracts")
-    run = StreamRun(warehouse.folder("checkpoints", topic.name))
+    run = StreamRun(warehouse.folder("checkpoints", topic.name), partitions=warehouse.buckets)
     for poll_no in range(1, polls + 1):
         extracts.publish_full_poll(source, topic, poll_no)
         consume_full_polls(topic.stream(), latest, run).awaitTermination()

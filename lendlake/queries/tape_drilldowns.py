@@ -103,8 +103,8 @@ def status_spellings(
 
 
 STATUS_SPELLINGS_SQL = """
-SELECT empstatus, upper(empstatus) AS compared_as, compared_as = 'DECEASED' AS is_deceased,
-    count(*) AS row_count
+SELECT empstatus, upper(replace(empstatus, 'ß', 'ss')) AS compared_as,
+    compared_as = 'DECEASED' AS is_deceased, count(*) AS row_count
 FROM tape_daily GROUP BY empstatus
 """
 

@@ -20,6 +20,13 @@ SESSION_SETTINGS = {
     # Splitting a hot join key is worth one more shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fused code for a whole tape row is too large for the JIT compiler and would be interpreted.
+    "spark.sql.codegen.maxFields": "40",
+    # Loops and restarted streams generate the same code again; these two let them reuse it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for each of several hundred column expressions slows planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No row is ever too late for the streams, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,7 +16,6 @@ ROWS_PER_FILE = 20_000_000
 _CSV_LAYOUT = {
     "header": True,
     "escape": '"',
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,4 +34,6 @@ def export_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows that :func:`export_csv` wrote."""
-    return spark.read.schema(schema).options(**_CSV_LAYOUT, multiLine=True).csv(folder)
+    # With the default null marker, a quoted empty text would be read as null as well.
+    reader = spark.read.schema(schema).options(**_CSV_LAYOUT, multiLine=True, nullValue="\0")
+    return reader.csv(folder)

@@ -29,12 +29,17 @@ class ParquetTable:
     """A Parquet folder with a fixed definition. One that was never written reads as empty.
 
     Methods that name partitions mean values of the first column of ``partition_by``.
+
+    A write to many partitions is shuffled first, so that each gets few files while a large one
+    is still written by many tasks. ``gather=False`` saves that shuffle for a table whose writes
+    never reach more than a few partitions.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    gather: bool = True
 
     @classmethod
     def for_rows(cls, rows: DataFrame, path: str) -> ParquetTable:
@@ -86,10 +91,11 @@ class ParquetTable:
 
     def replace_partition(self, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even none, the whole content of one partition."""
+        self.recover()
         if rows.isEmpty():
-            self.clear_partition(value)
+            self._empty(value)
         else:
-            self.replace_partitions(rows.withColumn(self.partition_by[0], F.lit(value)))
+            self._swap_in(rows.withColumn(self.partition_by[0], F.lit(value)), gather=False)
 
     def clear_partition(self, value: PartitionValue) -> None:
         """Leave one partition without rows."""
@@ -130,9 +136,9 @@ class ParquetTable:
         note = storage.read_note(self.spark, self._note)
         if not note:
             return
-        rows = self._staged.read()
-        self._swap_in(rows)
-        for value in set(json.loads(note)) - set(map(str, self.partitions_of(rows))):
+        rows, partitions = self._staged.read(), set(json.loads(note))
+        self._swap_in(rows, gather=len(partitions) > 1)
+        for value in partitions - set(map(str, self.partitions_of(rows))):
             self._empty(value)
         storage.write_note(self.spark, self._note, "")
 
@@ -163,14 +169,13 @@ class ParquetTable:
         if storage.exists(self.spark, partition.path):
             partition.overwrite(literal_rows(self.spark, [], partition.schema))
 
-    def _swap_in(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+    def _swap_in(self, rows: DataFrame, gather: bool = True) -> None:
+        writer = self._writer(rows, gather).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
         rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Gathers each partition into few files, yet splits a large one over many tasks.
+        if self.partition_by and self.gather and gather:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -63,4 +63,4 @@ def match_offsets(
 
     Any time may pass between them, so both stay in the join's state, ``spread`` times each.
     """
-    return run.writer(offset_pairs(txns, spread, rules)).format("parquet").start(pairs.path)
+    return run.append_to(offset_pairs(txns, spread, rules), pairs.path)

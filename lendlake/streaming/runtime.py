@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def stream_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -26,19 +28,36 @@ class StreamRun:
     Without an ``interval`` (such as ``"1 minute"``) it works off what has arrived and stops,
     to resume from the checkpoint when it is started again. Batch numbers in the outputs belong
     to the checkpoint, so a new checkpoint needs new outputs.
+
+    ``partitions`` replaces the session's number of shuffle partitions for this stream. The first
+    run fixes it for the stream's state.
     """
 
     checkpoint: str
     interval: str | None = None
-
-    def writer(self, rows: DataFrame, output_mode: str = "append") -> DataStreamWriter:
-        """A writer for ``rows`` with this run's checkpoint and trigger."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint)
+    partitions: int | None = None
 
     def each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start passing each batch to ``write``, which may get the last batch a second time."""
-        return self.writer(rows, output_mode).foreachBatch(write).start()
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write)
+        return self._start(rows.sparkSession, writer)
+
+    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
+        """Start appending to a Parquet folder, each row exactly once."""
+        writer = rows.writeStream.format("parquet").option("path", path)
+        return self._start(rows.sparkSession, writer)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint)
+        if self.partitions is None:
+            return writer.start()
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, self.partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)

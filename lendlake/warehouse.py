@@ -20,6 +20,8 @@ _CASH_TOTALS = declare(
 _SALE = dict(soldto=TEXT, soldamt=DOUBLE, soldpool=TEXT)
 _ROUTING = dict(arrival_date=DATE, batch_id=LONG)
 
+_FEW_VALUES_PER_WRITE = frozenset({"batch_id", "verdict"})
+
 # Each table's columns, then its partition columns.
 _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     "tape_daily": (schemas.TAPE, ("as_of_date",)),
@@ -133,7 +135,9 @@ class Warehouse:
 
     def table(self, name: str) -> ParquetTable:
         """A table that is written whole or by partition."""
-        return ParquetTable(self.spark, self.path(name), *_TABLES[name])
+        schema, partition_by = _TABLES[name]
+        gather = not _FEW_VALUES_PER_WRITE.issuperset(partition_by)
+        return ParquetTable(self.spark, self.path(name), schema, partition_by, gather)
 
     def keyed(self, name: str) -> KeyedTable:
         """A table that is changed by key."""

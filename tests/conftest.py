@@ -2,6 +2,7 @@ import pytest
 
 from lendlake.session import build_session
 from lendlake.warehouse import Warehouse
+from tests.rough_data import write_empty_copy, write_rough_copy
 from tests.support import data_folder
 
 
@@ -17,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -33,3 +33,13 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample():
     return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough(tmp_path_factory):
+    return write_rough_copy(data_folder("sf0.001"), tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_empty_copy(data_folder("sf0.001"), tmp_path_factory.mktemp("empty"))

@@ -6,12 +6,16 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,6 +59,32 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut off just before the given call of ``owner.method``."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupting(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped("the job was stopped")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, interrupting), pytest.raises(Exception, match="was stopped"):
+        yield
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run ``rows`` and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 @cache
 def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with each table of a source folder as a view."""
