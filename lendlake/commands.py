@@ -174,7 +174,7 @@ def reload_accounts(run: Run) -> None:
 @_command()
 def reload_stage(run: Run) -> None:
     """Start the warehouse's contract stage from a full copy."""
-    reloads.reload_stage(run.read("contract_stage"), run.warehouse.keyed("contract_stage"))
+    reloads.reload_stage(run.read("contract_stage"), run.warehouse.stage())
 
 
 @_command()
@@ -261,7 +261,7 @@ def repair_mismatches(run: Run, day: date, keys: str | None) -> None:
 @_command(attempt={"type": int, "default": 1, "help": "raise it to repair the same day anew"})
 def reconcile_and_repair(run: Run, attempt: int) -> None:
     """Find yesterday's mismatches, refresh them in the stage, repair the tape and verify."""
-    stage, source = run.warehouse.keyed("contract_stage"), run.read("contract_master")
+    stage, source = run.warehouse.stage(), run.read("contract_master")
     plan = run.warehouse.folder("repairs", f"{run.day}-{attempt}")
     repairs.reconcile_and_repair(run.history, stage, source, run.now, plan)
 
@@ -292,7 +292,7 @@ def query(run: Run, name: str, output: str | None) -> None:
 def stream_stage(run: Run, feed: DataFrame, stream: StreamRun) -> StreamingQuery:
     """Upsert the change feed into the contract stage."""
     errors = run.warehouse.table("contract_stage_errors")
-    return contract_feed.upsert_stage(feed, run.warehouse.keyed("contract_stage"), errors, stream)
+    return contract_feed.upsert_stage(feed, run.warehouse.stage(), errors, stream)
 
 
 @_stream_command("contract_feed")

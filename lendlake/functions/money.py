@@ -1,6 +1,6 @@
 """Exact arithmetic on amounts.
 
-Amounts are added as decimals, never as doubles, so that no total depends on how Spark happened
+Amounts are added in whole cents, never as doubles, so that no total depends on how Spark happened
 to partition the rows.
 """
 
@@ -44,6 +44,23 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(total_or_null(counted), zero())
 
 
+def count_of_cents(amount: Column | str) -> Column:
+    """A double as the whole number of cents that :func:`cents` gives, for sums over many rows.
+
+    Such counts add up about ten times faster than decimals, and exactly up to 9e16 in money.
+    Only a huge amount, or one close to half a cent, takes the slow way through a decimal.
+    """
+    scaled = _column(amount) * 100
+    is_plain = (F.abs(scaled) < 1e13) & (F.abs(scaled - F.rint(scaled)) < 0.49)
+    exact = (cents(amount) * 100).cast("long")
+    return F.when(is_plain, F.rint(scaled).cast("long")).otherwise(exact)
+
+
+def from_count_of_cents(count: Column) -> Column:
+    """The amount that a whole number of cents makes."""
+    return cents(count * F.lit(Decimal("0.01")))
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0."""
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))

@@ -11,7 +11,8 @@ from lendlake.operators.dedupe import merge_repeats
 from lendlake.operators.spells import spells
 from lendlake.plans import ledger
 from lendlake.rules import LedgerRules
-from lendlake.sources.parquet import KeyedTable, ParquetTable
+from lendlake.sources.keyed import KeyedTable
+from lendlake.sources.parquet import ParquetTable
 
 CLIENT_ATTRIBUTES = ("account_name", "client_grade", "industry")
 

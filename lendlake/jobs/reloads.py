@@ -17,7 +17,8 @@ from lendlake.session import checkpoint, checkpoint_as_table
 from lendlake.sources.database import DatabaseTable
 from lendlake.sources.documents import read_document_lines
 from lendlake.sources.folders import read_tables
-from lendlake.sources.parquet import KeyedTable, ParquetTable
+from lendlake.sources.keyed import KeyedTable
+from lendlake.sources.parquet import ParquetTable
 
 log = logging.getLogger(__name__)
 

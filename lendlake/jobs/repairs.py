@@ -20,7 +20,8 @@ from lendlake.plans.tape import on_day
 from lendlake.rules import SALE_FIELDS, snapshot_day
 from lendlake.schemas import LONG, TEXT, declare
 from lendlake.session import checkpoint
-from lendlake.sources.parquet import KeyedTable, ParquetTable
+from lendlake.sources.keyed import KeyedTable
+from lendlake.sources.parquet import ParquetTable
 
 log = logging.getLogger(__name__)
 

@@ -16,13 +16,10 @@ from lendlake.session import checkpoint
 FIRST_REAL_DATE = date(2005, 1, 1)
 
 
-def borrower_segments(
-    contracts: DataFrame, run_date: date, segments: int = 5, attempts: int = 3
-) -> DataFrame:
+def borrower_segments(contracts: DataFrame, run_date: date, segments: int = 5) -> DataFrame:
     """Each borrower's profile with a k-means ``segment``, numbered from the most valuable.
 
     Counts and amounts are taken as logarithms, and all features are scaled to equal variance.
-    The tightest of ``attempts`` clusterings is kept, since one can stop at a poor optimum.
     """
     real = contracts.filter(F.col("creationdate").cast("date") >= FIRST_REAL_DATE)
     profiles = checkpoint(borrower_profiles(real, run_date))
@@ -42,10 +39,7 @@ def borrower_segments(
         for value, mean, deviation in zip(raw, means, deviations, strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = min(
-        (KMeans(k=segments, seed=seed, tol=0.01).fit(points) for seed in range(attempts)),
-        key=lambda fitted: fitted.summary.trainingCost,
-    )
+    model = KMeans(k=segments, seed=0, tol=0.01).fit(points)
     values = [center[-1] for center in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=lambda cluster: -values[cluster])
     segment = F.array_position(F.lit(by_value), F.col("prediction")) - 1

@@ -102,6 +102,8 @@ def _size_in_bytes(rows: DataFrame) -> float:
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    """Spark's limit for a measured size, which defaults to its limit for an estimated one."""
+    estimated = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    setting = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", estimated).lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

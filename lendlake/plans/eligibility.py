@@ -18,12 +18,12 @@ from lendlake.functions import credit
 from lendlake.functions.logic import is_true
 from lendlake.functions.money import (
     cents,
+    count_of_cents,
+    from_count_of_cents,
     guarded_ratio,
     is_undefined_ratio,
     ratio_exceeds,
     total,
-    total_or_null,
-    zero,
 )
 from lendlake.operators.joins import lookup
 from lendlake.operators.spells import spells
@@ -45,15 +45,14 @@ def exposure(
     """
 
     def balance_where(standing: Column) -> Column:
-        return total_or_null(F.when(standing, F.col("spv")).otherwise(zero()))
+        return from_count_of_cents(F.sum(F.when(standing, F.col("spv")).otherwise(0)))
 
-    in_cents = tape.withColumn("spv", cents("spv"))
-    return in_cents.groupBy(*per).agg(
+    return tape.withColumn("spv", count_of_cents("spv")).groupBy(*per).agg(
         F.count("*").alias("row_count"),
         balance_where(credit.is_delinquent(rules)).alias("spv_dq_amt"),
         balance_where(credit.is_defaulted(rules)).alias("spv_default_amt"),
         balance_where(credit.is_performing(rules)).alias("spv_dq_total_amt"),
-        total_or_null("spv").alias("spv_default_total_amt"),
+        from_count_of_cents(F.sum("spv")).alias("spv_default_total_amt"),
     )
 
 
@@ -96,11 +95,14 @@ def client_flags(tape: DataFrame, rules: CreditRules = CreditRules()) -> DataFra
 def tape_with_eligibility(tape: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Every tape row with its client's flag for that day; null for a row without a client.
 
-    The flags come from a scan of six columns. The wide rows are not shuffled while the flags are
-    small enough to broadcast, and are salted by order once they are not.
+    The flags come from a scan of six columns, and only the ineligible clients are joined back.
+    The wide rows are not shuffled while those are few enough to broadcast, and are salted by
+    order once they are not.
     """
-    flagged = lookup(tape, client_flags(tape, rules), CLIENT_DAY, spread_by=F.col("orderid"))
-    return flagged.select(*tape.columns, "spv_eligible")
+    ineligible = client_flags(tape, rules).filter(F.col("spv_eligible") == "No")
+    flag = F.when(F.col("contracthostid").isNotNull(), F.coalesce("spv_eligible", F.lit("Yes")))
+    flagged = lookup(tape, ineligible, CLIENT_DAY, spread_by=F.col("orderid"))
+    return flagged.select(*tape.columns, flag.alias("spv_eligible"))
 
 
 def pool_eligible_balance(tape: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:

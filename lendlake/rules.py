@@ -12,6 +12,9 @@ SALE_FIELDS = ("soldto", "soldamt", "soldpool")
 # The intended key of the tape. Double loads mean that it is not always unique.
 TAPE_KEY = ("as_of_date", "orderid")
 
+# Of two change messages for a contract, the greater in these columns is the newer.
+VERSION_ORDER = ("cdc_field", "msg_offset")
+
 
 def snapshot_day(run_date: date) -> date:
     """The tape day that a run publishes and checks: the day before it."""

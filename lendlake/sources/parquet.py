@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.operators.columns import conform, literal_rows
-from lendlake.operators.dedupe import keep_latest
-from lendlake.schemas import INT, extend
 from lendlake.session import checkpoint
 from lendlake.sources import storage
 
@@ -70,6 +68,10 @@ class ParquetTable:
         """Whether the last :meth:`overwrite` ran to its end."""
         return storage.exists(self.spark, storage.join(self.path, "_SUCCESS"))
 
+    def size(self) -> int:
+        """The bytes in the table's folder, apart from the copy that the last update staged."""
+        return storage.size(self.spark, self.path) - storage.size(self.spark, self._staged.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. A repeated call adds them again."""
         self.recover()
@@ -84,6 +86,10 @@ class ParquetTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.overwrite(literal_rows(self.spark, [], self.schema))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``; their old rows stay until the commit."""
         self.recover()
@@ -167,7 +173,7 @@ class ParquetTable:
     def _empty(self, value: PartitionValue | str) -> None:
         partition = self._partition(value)
         if storage.exists(self.spark, partition.path):
-            partition.overwrite(literal_rows(self.spark, [], partition.schema))
+            partition.clear()
 
     def _swap_in(self, rows: DataFrame, gather: bool = True) -> None:
         writer = self._writer(rows, gather).option("partitionOverwriteMode", "dynamic")
@@ -179,71 +185,3 @@ class ParquetTable:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-
-
-def replace_by_key(keys: Sequence[str], newest_by: Sequence[str] = ()) -> Combine:
-    """A merge that keeps one row per key: the greatest by ``newest_by``, else the incoming one."""
-
-    def combine(current: DataFrame, changes: DataFrame) -> DataFrame:
-        both = current.withColumn("_incoming", F.lit(False)).unionByName(
-            changes.withColumn("_incoming", F.lit(True))
-        )
-        return keep_latest(both, keys, [*newest_by, "_incoming"]).drop("_incoming")
-
-    return combine
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table that is changed by key.
-
-    Rows lie in ``buckets`` partitions by a hash of their key, and a change rewrites only the
-    buckets that it touches. The number of buckets is fixed until the table is overwritten.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: tuple[str, ...]
-    buckets: int
-
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._files.read().drop("bucket")
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self._files.overwrite(self._with_bucket(rows))
-        self._require_same_buckets()
-
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Update the buckets of the keys in ``changes`` to ``combine(their rows, changes)``."""
-        self._require_same_buckets()
-        self._files.merge(
-            self._with_bucket(changes),
-            lambda old, new: self._with_bucket(combine(old.drop("bucket"), new.drop("bucket"))),
-        )
-
-    def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
-        """Insert ``rows``, or let them replace stored rows that are not newer by ``newest_by``."""
-        self.merge(conform(rows, self.schema), replace_by_key(self.keys, newest_by))
-
-    def recover(self) -> None:
-        """Finish a change that was stopped while it swapped its buckets."""
-        self._files.recover()
-
-    @property
-    def _files(self) -> ParquetTable:
-        return ParquetTable(self.spark, self.path, extend(self.schema, bucket=INT), ("bucket",))
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        key = (F.col(name).cast(self.schema[name].dataType) for name in self.keys)
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), self.buckets).cast(INT))
-
-    def _require_same_buckets(self) -> None:
-        note = storage.join(self.path, "_buckets")
-        stored = storage.read_note(self.spark, note)
-        if not stored:
-            storage.write_note(self.spark, note, str(self.buckets))
-        elif int(stored) != self.buckets:
-            raise ValueError(f"{self.path} has {stored} buckets, not {self.buckets}")

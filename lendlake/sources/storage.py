@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder and below it, 0 if there is no such folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file, empty if there is no such file."""
     file_system, location = _locate(spark, path)

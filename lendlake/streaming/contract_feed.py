@@ -12,19 +12,17 @@ from lendlake.jobs.extracts import POLL_MESSAGE
 from lendlake.operators.sets import union_all
 from lendlake.plans.contracts import parse_changes
 from lendlake.plans.reconciliation import differs_from_bounds, sale_field_bounds
-from lendlake.rules import SALE_FIELDS
+from lendlake.rules import SALE_FIELDS, VERSION_ORDER
 from lendlake.session import checkpoint, checkpoint_as_table
-from lendlake.sources.parquet import KeyedTable, ParquetTable
+from lendlake.sources.keyed import KeyedTable, VersionedTable
+from lendlake.sources.parquet import ParquetTable
 from lendlake.sources.topics import decode
 from lendlake.streaming.batches import earlier_rows, write_batch
 from lendlake.streaming.runtime import StreamRun
 
-# Versions of a contract, oldest first. A stage row that no message wrote has no offset.
-VERSION_ORDER = ("cdc_field", "msg_offset")
-
 
 def upsert_stage(
-    feed: DataFrame, stage: KeyedTable, errors: ParquetTable, run: StreamRun
+    feed: DataFrame, stage: VersionedTable, errors: ParquetTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep the newest version of each order in ``stage``; invalid messages go to ``errors``.
 
@@ -36,7 +34,7 @@ def upsert_stage(
         messages = checkpoint(parse_changes(batch))
         write_batch(errors, messages.filter(F.col("error").isNotNull()), batch_id)
         changes = messages.filter(F.col("error").isNull())
-        stage.upsert(changes.withColumnRenamed("arrived_at", "loaded_at"), VERSION_ORDER)
+        stage.add_versions(changes.withColumnRenamed("arrived_at", "loaded_at"))
 
     return run.each_batch(feed, write)
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlake.functions.dates import month_of
 from lendlake.functions.money import cents_or_zero
 from lendlake.operators.joins import lookup
 from lendlake.plans.eligibility import CLIENT_DAY, exposure, provisional_flag, settled
 from lendlake.rules import TAPE_KEY, CreditRules
 from lendlake.session import checkpoint
-from lendlake.sources.parquet import ParquetTable, replace_by_key
+from lendlake.sources.keyed import replace_by_key
+from lendlake.sources.parquet import ParquetTable
 from lendlake.streaming.batches import earlier_rows, write_batch
 from lendlake.streaming.runtime import StreamRun
 
@@ -51,7 +51,6 @@ def track_eligibility(
         "row_count",
         cents_or_zero("spv_default_total_amt").alias("spv_total"),
         provisional_flag(rules).alias("spv_eligible"),
-        month_of("as_of_date").alias("tape_month"),
     )
     return run.each_batch(
         updates, lambda batch, _: flags.merge(batch, replace_by_key(CLIENT_DAY)), "update"
@@ -60,5 +59,4 @@ def track_eligibility(
 
 def settled_flags(flags: ParquetTable) -> DataFrame:
     """The stored flags, for use once their days are complete."""
-    rows = flags.read().drop("tape_month")
-    return rows.withColumn("spv_eligible", settled(F.col("spv_eligible")))
+    return flags.read().withColumn("spv_eligible", settled(F.col("spv_eligible")))

@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from lendlake import schemas
+from lendlake.rules import VERSION_ORDER
 from lendlake.schemas import DATE, DOUBLE, INT, LONG, MONEY, TEXT, TIMESTAMP, declare, extend
 from lendlake.session import scratch_folder
 from lendlake.sources import storage
-from lendlake.sources.parquet import KeyedTable, ParquetTable
+from lendlake.sources.keyed import KeyedTable, VersionedTable
+from lendlake.sources.parquet import ParquetTable
 from lendlake.sources.topics import Topic
 
 _CASH_TOTALS = declare(
@@ -70,10 +72,9 @@ _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     ),
     "client_flags": (
         declare(
-            as_of_date=DATE, contracthostid=TEXT, row_count=LONG, spv_total=MONEY,
-            spv_eligible=TEXT, tape_month=DATE,
+            as_of_date=DATE, contracthostid=TEXT, row_count=LONG, spv_total=MONEY, spv_eligible=TEXT
         ),
-        ("tape_month",),
+        ("as_of_date",),
     ),
     "daily_cash": (_CASH_TOTALS, ()),
     "preload_offsets": (
@@ -87,7 +88,6 @@ _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
 
 # The tables that are changed by key: their columns, then their key.
 _KEYED_TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
-    "contract_stage": (extend(schemas.CONTRACT_STAGE, msg_offset=LONG), ("orderid",)),
     "polled_contracts": (
         declare(
             orderid=TEXT, soldto=TEXT, soldamt=DOUBLE, solddate=DATE, soldpool=TEXT,
@@ -143,6 +143,12 @@ class Warehouse:
         """A table that is changed by key."""
         return KeyedTable(self.spark, self.path(name), *_KEYED_TABLES[name], self.buckets)
 
+    def stage(self) -> VersionedTable:
+        """The contract stage. A row that no message wrote has no offset, and so loses a tie."""
+        schema = extend(schemas.CONTRACT_STAGE, msg_offset=LONG)
+        path = self.path("contract_stage")
+        return VersionedTable(self.spark, path, schema, ("orderid",), self.buckets, VERSION_ORDER)
+
     def topic(self, name: str) -> Topic:
         """A message topic."""
         return Topic(self.spark, self.folder("topics"), name)

@@ -1,10 +1,11 @@
+import random
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.functions import credit, dates, text
+from lendlake.functions import credit, dates, money, text
 from lendlake.operators.columns import literal_rows
 from lendlake.rules import LoadSchedule
 from lendlake.schemas import DOUBLE, TEXT, TIMESTAMP, declare
@@ -17,6 +18,16 @@ def evaluate(spark, function, kind, values):
     return dict(zip(values, results, strict=True))
 
 
+def test_the_fast_count_of_cents_rounds_like_the_written_number(spark):
+    generator = random.Random(1)
+    amounts = [1.005, -1.005, 2.675, 0.125, 0.004999, -0.0, 99_999_999_999.995, 123_456_789_012_345.6]
+    amounts += [generator.randint(-(10**size), 10**size) / 1000 for size in range(1, 15) for _ in range(300)]
+    expected = {
+        amount: int((Decimal(str(amount)) * 100).quantize(1, ROUND_HALF_UP)) for amount in amounts
+    }
+    assert evaluate(spark, money.count_of_cents, DOUBLE, [*expected, None]) == {**expected, None: None}
+
+
 def test_prices(spark):
     expected = {
         "$1,299.99": Decimal("1299.99"),

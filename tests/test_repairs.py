@@ -57,7 +57,7 @@ def stage(spark, warehouse):
         {"orderid": "staged", "soldto": "new"},
         {"orderid": "fine", "soldto": "left alone"},
     )
-    table = warehouse.keyed("contract_stage")
+    table = warehouse.stage()
     reload_stage(rows, table)
     return table
 

@@ -11,7 +11,8 @@ from lendlake.operators.columns import literal_rows
 from lendlake.plans.contracts import parse_changes
 from lendlake.schemas import CONTRACT_CHANGE, CONTRACTS, INT, TEXT, declare
 from lendlake.sources.exports import export_csv, read_export
-from lendlake.sources.parquet import KeyedTable, ParquetTable
+from lendlake.sources.keyed import KeyedTable, VersionedTable
+from lendlake.sources.parquet import ParquetTable
 from lendlake.sources.topics import decode
 from tests.support import bag, by_key, frame, stopped_at
 
@@ -86,6 +87,30 @@ def test_an_upsert_rewrites_only_the_touched_bucket(spark, tmp_path):
         KeyedTable(spark, keyed.path, NOTES, ("part",), buckets=5).upsert(keyed.read())
 
 
+def test_small_batches_of_versions_leave_the_buckets_alone_until_they_add_up(spark, tmp_path):
+    def notes(parts, prefix):
+        text = F.concat(F.lit(prefix), F.sha1(F.col("id").cast("string")))
+        return spark.range(parts).select(F.col("id").alias("part"), text.alias("note"))
+
+    def prefixes(rows):
+        return bag(rows.select(F.col("note").substr(1, 1)))
+
+    table = VersionedTable(spark, str(tmp_path / "versions"), NOTES, ("part",), 2, ("note",))
+    table.overwrite(notes(5000, "b"))
+    table.add_versions(notes(10, "c"))
+    table.add_versions(notes(20, "a"))
+    assert prefixes(table.read()) == {("c",): 10, ("b",): 4990}
+    assert prefixes(spark.read.parquet(table.path)) == {("b",): 5000}
+
+    table.upsert(notes(3, "0"))
+    assert prefixes(table.read()) == {("0",): 3, ("c",): 7, ("b",): 4990}
+
+    with stopped_at(ParquetTable, "clear"):
+        table.add_versions(notes(1000, "d"))
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert prefixes(rows) == {("d",): 1000, ("b",): 4000}
+
+
 def test_a_reload_keeps_the_stored_definition(spark, tmp_path):
     target = str(tmp_path / "target")
     reload_table(literal_rows(spark, [(1, "old")], NOTES), target)

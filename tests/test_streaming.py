@@ -58,7 +58,7 @@ def message(offset, orderid="a", changed=1, arrived=datetime(2024, 1, 30), **fie
 
 
 def test_the_stage_keeps_the_newest_version(spark, warehouse, feeder):
-    stage, errors = warehouse.keyed("contract_stage"), warehouse.table("contract_stage_errors")
+    stage, errors = warehouse.stage(), warehouse.table("contract_stage_errors")
     changed = {"newer": datetime(2024, 1, 9), "tied": datetime(2024, 1, 5), "undated": None}
     rows = ({"orderid": orderid, "cdc_field": moment} for orderid, moment in changed.items())
     reload_stage(frame(spark, schemas.CONTRACT_STAGE, *rows, soldto="stage", soldpool="p"), stage)
