@@ -79,6 +79,7 @@ COMMANDS: dict[str, Command] = {}
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _REQUIRED_DAY = {**_DAY, "required": True}
+_BACKUP = {"default": "tape_backup", "help": "name of the backup table (default: %(default)s)"}
 _NUMBER = {"type": int, "required": True}
 _STREAM = {
     "inbox": {"required": True, "help": "folder in which the stream's Parquet files land"},
@@ -124,7 +125,8 @@ def _derived_day(run: Run) -> DataFrame:
         "preload_imports",
     )
     earlier = [day for day in snapshot_days(run.history.read()) if day < run.day]
-    return derive_tape_day(*map(run.read, names), run.day, run.history.read_partitions(earlier[-1:]))
+    last_snapshot = run.history.read_partitions(earlier[-1:])
+    return derive_tape_day(*map(run.read, names), run.day, last_snapshot)
 
 
 @_command(first_day=_DAY, last_day=_DAY)
@@ -242,13 +244,13 @@ def check_sales(run: Run) -> None:
     folder = run.warehouse.folder("exports", "mismatches")
     sale_check.export_work_list(check.mismatches.rows, folder)
     if check.mismatches.count:
-        raise CheckFailed(f"{check.mismatches.count} tape rows differ; their orders are in {folder}")
+        raise CheckFailed(f"{check.mismatches.count} tape rows differ; see {folder}")
 
 
-@_command(day=_REQUIRED_DAY)
-def repair_duplicates(run: Run, day: date) -> None:
+@_command(day=_REQUIRED_DAY, backup=_BACKUP)
+def repair_duplicates(run: Run, day: date, backup: str) -> None:
     """Back a tape day up and leave one row per order in it."""
-    repairs.repair_duplicates(*run.tables("tape_daily", "tape_backup"), day)
+    repairs.repair_duplicates(run.history, run.warehouse.tape_backup(backup), day)
 
 
 @_command(day=_REQUIRED_DAY, keys={"help": "folder of an exported work list (default: find them)"})
@@ -266,10 +268,10 @@ def reconcile_and_repair(run: Run, attempt: int) -> None:
     repairs.reconcile_and_repair(run.history, stage, source, run.now, plan)
 
 
-@_command(day=_REQUIRED_DAY)
-def withdraw(run: Run, day: date) -> None:
+@_command(day=_REQUIRED_DAY, backup=_BACKUP)
+def withdraw(run: Run, day: date, backup: str) -> None:
     """Move a bad day from the tape history into the backup table."""
-    repairs.withdraw_day(*run.tables("tape_daily", "tape_backup"), day)
+    repairs.withdraw_day(run.history, run.warehouse.tape_backup(backup), day)
 
 
 @_command(

@@ -37,9 +37,10 @@ class RowCounts:
 
 
 def back_up_day(history: ParquetTable, backup: ParquetTable, day: date) -> bool:
-    """Copy a day into ``backup``. An earlier complete copy is kept; returns False if so."""
+    """Copy a day into ``backup``; returns False if it is empty or an earlier copy is kept."""
     history.recover()
-    return backup.write_partition_once(day, history.read_partition(day))
+    rows = history.read_partition(day)
+    return not rows.isEmpty() and backup.write_partition_once(day, rows)
 
 
 def withdraw_day(history: ParquetTable, backup: ParquetTable, day: date) -> None:

@@ -131,7 +131,7 @@ def backfill_tape(
     )
     for start in range(0, len(waiting), days_per_step):
         step = waiting[start : start + days_per_step]
-        history.replace_partitions(on_days(tape, step).distinct())
+        history.replace_partitions(on_days(tape, step).distinct(), gather=len(step) > 1)
         finished_days.append_values([(day,) for day in step])
         log.info("backfilled %s to %s", step[0], step[-1])
 
@@ -148,8 +148,9 @@ def backfill_tape(
 
 def load_monthly_tape(tape: DataFrame, monthly: ParquetTable) -> None:
     """Replace each month that ``tape`` has with the distinct rows of its closing snapshot."""
-    closing = on_days(tape, closing_days(tape)).distinct()
-    monthly.replace_partitions(closing.withColumn("tape_month", month_of("as_of_date")))
+    days = closing_days(tape)
+    closing = on_days(tape, days).distinct().withColumn("tape_month", month_of("as_of_date"))
+    monthly.replace_partitions(closing, gather=len(days) > 1)
 
 
 def validate_tape(tape: DataFrame, validated: ParquetTable) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks on the loads and feeds. Each returns status rows; the time to judge by is an argument."""
+"""Checks on the loads and feeds. Each returns status rows; the current time is an argument."""
 
 from __future__ import annotations
 

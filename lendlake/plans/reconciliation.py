@@ -102,10 +102,11 @@ def scoped_mismatches(
 
 
 def staged_sales(stage: DataFrame, source: DataFrame, keys: DataFrame) -> DataFrame:
-    """Look the listed orders up in the stage by contract id, and say if it is fit to repair from."""
+    """Find the listed orders in the stage by contract id, and say if it agrees with the source."""
     fields = ("soldto", "soldamt", "solddate", "soldpool")
     listed = _side(source.join(keys, "orderid", "left_semi"), "source", fields)
-    found = lookup(stage, listed.withColumnRenamed("orderid", "contractid"), ["contractid"], "inner")
+    by_contract = listed.withColumnRenamed("orderid", "contractid")
+    found = lookup(stage, by_contract, ["contractid"], "inner")
     matches = all_of(F.col(name).eqNullSafe(F.col(f"{name}_source")) for name in fields)
     return found.select("orderid", "contractid", *fields, matches.alias("matches_source"))
 

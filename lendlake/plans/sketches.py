@@ -44,8 +44,9 @@ def distinct_counts(tape: DataFrame) -> DataFrame:
         F.lit("all"), F.lit(None).cast("date"),
     )
     dated = days.select("*", F.explode(periods).alias("grain", "period"))
-    even_if_empty = literal_rows(tape.sparkSession, [("all", 0)], declare(grain=TEXT, row_count=LONG))
-    return union_all([dated, even_if_empty]).groupBy("grain", "period").agg(
+    # An empty tape has its overall row too.
+    no_rows = literal_rows(tape.sparkSession, [("all", 0)], declare(grain=TEXT, row_count=LONG))
+    return union_all([dated, no_rows]).groupBy("grain", "period").agg(
         F.sum("row_count").alias("row_count"),
         estimate("orders").alias("approx_orders"),
         estimate("borrowers").alias("approx_borrowers"),

@@ -18,7 +18,7 @@ ELIGIBILITY_VIEW = "tape_with_eligibility"
 def tape_with_eligibility(
     spark: SparkSession, folder: str, rules: CreditRules = CREDIT_RULES
 ) -> DataFrame:
-    """Every tape row with its client's flag. SQL users find all columns in the view of this name."""
+    """Every tape row with its client's flag. The SQL view of this name has all columns."""
     flagged = eligibility.tape_with_eligibility(read_table(spark, folder, "tape_daily"), rules)
     flagged.createOrReplaceTempView(ELIGIBILITY_VIEW)
     return spark.table(ELIGIBILITY_VIEW).select(*REPORT_COLUMNS, "spv_eligible")

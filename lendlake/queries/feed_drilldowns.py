@@ -186,7 +186,7 @@ FROM contract_master
 
 
 def contract_identifiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each contract's long numbers as text, for tools that would round them as doubles."""
+    """Each contract's long numbers as text, for tools that would lose digits as doubles."""
     numbers = (F.col(name).cast("string") for name in ("invoice_no", "legacy_ref"))
     return read_table(spark, folder, "contract_master").select("orderid", "contractid", *numbers)
 

@@ -226,6 +226,8 @@ def ledger_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_audit.orphan_counts(*read_tables(spark, folder, *names))
 
 
+_REVERSED_BY = "nullif(reversal_transrefno, 0)"
+
 LEDGER_INTEGRITY_CHECK_SQL = "UNION ALL".join(
     f"""
     SELECT '{name}' AS check_name, count(sought) AS checked_rows,
@@ -238,7 +240,7 @@ LEDGER_INTEGRITY_CHECK_SQL = "UNION ALL".join(
         ("txn_code", "loan_txns", "transaction_code", "transaction_code FROM txn_codes"),
         ("txn_batch", "loan_txns", "batch_no", "batch_no FROM payment_batches"),
         ("txn_item", "loan_txns", "userdef04", "collateral_id::VARCHAR FROM loan_collateral"),
-        ("txn_reversal", "loan_txns", "nullif(reversal_transrefno, 0)", "transrefno FROM loan_txns"),
+        ("txn_reversal", "loan_txns", _REVERSED_BY, "transrefno FROM loan_txns"),
         ("posting_txn", "gl_postings", "transrefno", "transrefno FROM loan_txns"),
         ("link_account", "loan_collateral", "acctrefno", "acctrefno FROM loan_accounts"),
     ]

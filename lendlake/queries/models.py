@@ -1,4 +1,4 @@
-"""The models, each trained up to a cutoff so that what followed can judge it."""
+"""The models, each trained up to a cutoff so that it can be held against what followed."""
 
 from __future__ import annotations
 

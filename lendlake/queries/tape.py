@@ -162,7 +162,8 @@ WITH days AS (
         (SELECT count(*) FROM preload_imports WHERE imp_date = as_of_date + 1) AS preload_rows
     FROM (SELECT *, count(*) AS copies FROM tape_daily GROUP BY ALL) GROUP BY as_of_date
 )
-SELECT as_of_date, preload_rows, source_rows, if(preload_rows > 0, 'loaded', 'no_preloads') AS status,
+SELECT as_of_date, preload_rows, source_rows,
+    if(preload_rows > 0, 'loaded', 'no_preloads') AS status,
     if(preload_rows > 0, distinct_rows, 0) AS published_rows
 FROM days
 """

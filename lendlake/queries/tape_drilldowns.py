@@ -142,7 +142,8 @@ FROM tape_daily GROUP BY as_of_date
 
 def pool_memberships(spark: SparkSession, folder: str) -> DataFrame:
     """Every buyer and pool that each order has ever been listed under."""
-    return read_table(spark, folder, "tape_daily").select("orderid", "soldto", "soldpool").distinct()
+    tape = read_table(spark, folder, "tape_daily")
+    return tape.select("orderid", "soldto", "soldpool").distinct()
 
 
 POOL_MEMBERSHIPS_SQL = "SELECT DISTINCT orderid, soldto, soldpool FROM tape_daily"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.session import checkpoint
+from lendlake.sources import storage
 
 # One task writes one file, so an export beyond this size is split instead.
 ROWS_PER_FILE = 20_000_000
@@ -26,6 +27,7 @@ def export_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 
     Only an export of more than ``rows_per_file`` rows is written as several files.
     """
+    storage.require_only_output(rows.sparkSession, folder)
     rows = checkpoint(rows)
     files = max(1, math.ceil(rows.count() / rows_per_file))
     ordered = rows.repartitionByRange(files, *rows.columns).sortWithinPartitions(*rows.columns)

@@ -104,6 +104,7 @@ class VersionedTable(KeyedTable):
 
     def add_versions(self, rows: DataFrame) -> None:
         """Offer ``rows``. One that is no newer than the table's row for its key has no effect."""
+        self.recover()
         self._recent.append(keep_latest(conform(rows, self.schema), self.keys, self.version))
         recent_size = storage.size(self.spark, self._recent.path)
         if recent_size >= self.fold_at * (self._files.size() - recent_size):

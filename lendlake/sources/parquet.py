@@ -29,8 +29,8 @@ class ParquetTable:
     Methods that name partitions mean values of the first column of ``partition_by``.
 
     A write to many partitions is shuffled first, so that each gets few files while a large one
-    is still written by many tasks. ``gather=False`` saves that shuffle for a table whose writes
-    never reach more than a few partitions.
+    is still written by many tasks. ``gather=False``, for the table or for one write, saves that
+    shuffle where only a few partitions are reached.
     """
 
     spark: SparkSession
@@ -43,6 +43,7 @@ class ParquetTable:
     def for_rows(cls, rows: DataFrame, path: str) -> ParquetTable:
         """The unpartitioned table at ``path`` as it is defined there, else shaped like ``rows``."""
         spark = rows.sparkSession
+        storage.require_only_output(spark, path)
         new = cls(spark, path, rows.schema.toNullable())
         if new.read().inputFiles():
             return cls(spark, path, spark.read.parquet(path).schema)
@@ -83,6 +84,7 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and keep the definition. ``rows`` must not be read from this table."""
+        storage.require_only_output(self.spark, self.path, self.partition_by)
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
@@ -90,10 +92,10 @@ class ParquetTable:
         """Leave the table without rows."""
         self.overwrite(literal_rows(self.spark, [], self.schema))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace the partitions that occur in ``rows``; their old rows stay until the commit."""
         self.recover()
-        self._swap_in(rows)
+        self._swap_in(rows, gather)
 
     def replace_partition(self, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even none, the whole content of one partition."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,7 +23,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a folder and below it, 0 if there is no such folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
+def require_only_output(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Raise if ``folder`` holds anything but what Spark writes, before a write replaces it."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    prefixes = ",".join(["part-", "_", ".", *(f"{column}=" for column in partition_by)])
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    _, output = _locate(spark, join(literal_folder, f"{{{prefixes}}}*"))
+    if len(file_system.globStatus(output) or ()) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{folder} holds files that no job wrote, so it is not replaced")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

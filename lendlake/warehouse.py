@@ -27,7 +27,6 @@ _FEW_VALUES_PER_WRITE = frozenset({"batch_id", "verdict"})
 # Each table's columns, then its partition columns.
 _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     "tape_daily": (schemas.TAPE, ("as_of_date",)),
-    "tape_backup": (schemas.TAPE, ("as_of_date",)),
     "tape_backfilled_days": (declare(as_of_date=DATE), ()),
     "tape_monthly": (StructType([*declare(tape_month=DATE), *schemas.TAPE]), ("tape_month",)),
     "tape_validated": (
@@ -139,6 +138,10 @@ class Warehouse:
         gather = not _FEW_VALUES_PER_WRITE.issuperset(partition_by)
         return ParquetTable(self.spark, self.path(name), schema, partition_by, gather)
 
+    def tape_backup(self, name: str = "tape_backup") -> ParquetTable:
+        """A table for tape days as they were before a repair; it keeps one version of each."""
+        return ParquetTable(self.spark, self.folder("backups", name), *_TABLES["tape_daily"])
+
     def keyed(self, name: str) -> KeyedTable:
         """A table that is changed by key."""
         return KeyedTable(self.spark, self.path(name), *_KEYED_TABLES[name], self.buckets)

@@ -30,7 +30,8 @@ def store(database, name, rows):
 
 @pytest.fixture
 def accounts(spark, database):
-    created = [None, datetime(1999, 1, 1), datetime(2005, 1, 1), datetime(2015, 7, 3), datetime(2099, 1, 1)]
+    created = [None, datetime(1999, 1, 1), datetime(2005, 1, 1)]
+    created += [datetime(2015, 7, 3), datetime(2099, 1, 1)]
     rows = (
         {"acctrefno": number, "creationdate": moment, "launch_type": launch_type}
         for number, (moment, launch_type) in enumerate(zip(created, ["A", "x", "X", None, "B"]))

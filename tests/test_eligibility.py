@@ -60,7 +60,8 @@ def test_ratios_and_flag(judged, case):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
-    "report", [eligibility.client_eligibility, eligibility.client_flags, eligibility.pool_eligible_balance]
+    "report",
+    [eligibility.client_eligibility, eligibility.client_flags, eligibility.pool_eligible_balance]
 )
 def test_an_undefined_ratio_fails_the_job(spark, report, ansi):
     tape = tape_of(spark, {"a": [order(60, 50), order(0, -50)]})

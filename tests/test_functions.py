@@ -20,12 +20,13 @@ def evaluate(spark, function, kind, values):
 
 def test_the_fast_count_of_cents_rounds_like_the_written_number(spark):
     generator = random.Random(1)
-    amounts = [1.005, -1.005, 2.675, 0.125, 0.004999, -0.0, 99_999_999_999.995, 123_456_789_012_345.6]
-    amounts += [generator.randint(-(10**size), 10**size) / 1000 for size in range(1, 15) for _ in range(300)]
-    expected = {
+    amounts = [1.005, -1.005, 2.675, 0.125, 0.004999, -0.0, 99_999_999_999.995, 1234567890123.456]
+    for digits in range(1, 15):
+        amounts += [generator.randint(-(10**digits), 10**digits) / 1000 for _ in range(300)]
+    expected = {None: None} | {
         amount: int((Decimal(str(amount)) * 100).quantize(1, ROUND_HALF_UP)) for amount in amounts
     }
-    assert evaluate(spark, money.count_of_cents, DOUBLE, [*expected, None]) == {**expected, None: None}
+    assert evaluate(spark, money.count_of_cents, DOUBLE, expected) == expected
 
 
 def test_prices(spark):

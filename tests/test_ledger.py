@@ -35,7 +35,8 @@ def codes(spark):
 
 @pytest.fixture
 def accounts(spark):
-    return frame(spark, schemas.ACCOUNTS, *({"acctrefno": n, "loan_number": f"o{n}"} for n in (1, 2)))
+    rows = ({"acctrefno": number, "loan_number": f"o{number}"} for number in (1, 2))
+    return frame(spark, schemas.ACCOUNTS, *rows)
 
 
 def transactions(spark, *rows, **shared):

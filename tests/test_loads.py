@@ -131,11 +131,11 @@ def test_validation_writes_a_clean_and_a_quarantine_table(spark, warehouse):
 
 def test_an_interrupted_poll_is_replaced_by_its_retry(spark, warehouse):
     changed = ({"orderid": str(day), "nightlyupdate": datetime(2024, 1, day)} for day in (1, 2, 3))
-    output = warehouse.table("contract_polls")
-    inputs = frame(spark, schemas.CONTRACTS, *changed), output, warehouse.table("contract_poll_marks")
+    contracts = frame(spark, schemas.CONTRACTS, *changed)
+    output, marks = warehouse.table("contract_polls"), warehouse.table("contract_poll_marks")
 
     def poll(day):
-        return extracts.poll_changes(*inputs, until=datetime(2024, 1, day))
+        return extracts.poll_changes(contracts, output, marks, until=datetime(2024, 1, day))
 
     assert poll(1) == 1
     with stopped_at(ParquetTable, "append_values"):

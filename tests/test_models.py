@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake import schemas
-from lendlake.models import default_risk, demand, propensity, recommendations, segments
+from lendlake.models import default_risk, demand, feedback, propensity, recommendations, segments
 from lendlake.operators.columns import literal_rows
 from lendlake.queries import models
 from lendlake.schemas import DATE, DOUBLE, LONG, TEXT, declare
@@ -93,7 +93,8 @@ def test_the_forecast_carries_growth_and_season_and_ignores_later_months(spark):
     months = [(year, month) for year in (2022, 2023) for month in range(1, 13)][:-2]
     history = [("toys", date(*month, 1), units(*month)) for month in months]
     later = [("toys", date(2023, 11, 1), 9999), ("new", date(2023, 12, 1), 5)]
-    forecast = demand.forecast_demand(literal_rows(spark, history + later, UNITS), date(2023, 11, 1))
+    financed = literal_rows(spark, history + later, UNITS)
+    forecast = demand.forecast_demand(financed, date(2023, 11, 1))
     expected = {date(2023, 11, 1): 200, date(2023, 12, 1): 600, date(2024, 1, 1): 200}
     assert by_key(forecast, "forecast_month", "forecast_units") == pytest.approx(expected)
 
@@ -106,7 +107,8 @@ def test_a_short_history_gives_a_flat_forecast(spark):
 
 def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, large):
     before = date(2023, 10, 1)
-    bought = recommendations.purchases(*read_tables(spark, large, "loan_collateral", "loan_accounts"))
+    inputs = read_tables(spark, large, "loan_collateral", "loan_accounts")
+    bought = recommendations.purchases(*inputs)
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
     for row in bought.collect():
         (owned if row.bought_on < before else later)[row.accountid].add(row.product)
@@ -137,13 +139,13 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
     expected = {}
     for who, items in owned.items():
         taste = Counter(category[item] for item in items)
-        scores = (
-            (taste[kind] / category_sales[kind] + 1 / sales.total()) * sales[item] / (len(items) + 1)
+        weights = (
+            (taste[kind] / category_sales[kind] + 1 / sales.total()) * sales[item]
             for item, kind in category.items()
             if item not in items
         )
-        best = enumerate(sorted(scores, reverse=True)[:3], start=1)
-        expected.update({(who, position): score for position, score in best})
+        best = enumerate(sorted(weights, reverse=True)[:3], start=1)
+        expected.update({(who, position): weight / (len(items) + 1) for position, weight in best})
 
     layout = declare(accountid=TEXT, product=TEXT, category=TEXT, bought_on=DATE)
     found = recommendations.recommend_products(literal_rows(spark, rows, layout), LAST_DAY, count=3)
@@ -171,3 +173,41 @@ def test_propensities_recover_the_rates_of_held_out_months(spark):
         group = [row for row in scores if row.segment == segment]
         converted = sum(row.employee_id in buyers[2023] for row in group)
         assert sum(row.yearly_propensity for row in group) == pytest.approx(converted, rel=0.15)
+
+
+FEEDBACK = declare(feedback_id=LONG, text=TEXT, rating=LONG)
+
+
+def test_feedback_is_scored_on_held_out_texts_and_sorted_by_subject(spark):
+    # Made-up feedback: words about one subject, and at the very end one word of opinion.
+    subjects = [
+        ["parcel", "courier", "delivery", "doorstep", "tracking"],
+        ["payroll", "deduction", "paycheck", "employer", "instalment"],
+        ["website", "login", "browser", "checkout", "página"],
+    ]
+    opinions = {2: ["AWFUL", "rude"], 8: ["fine", "okay"], 10: ["great", "love"]}
+    generator, truth, rows = random.Random(17), {}, []
+    for number in range(600):
+        subject, rating = generator.randrange(3), generator.choice(list(opinions))
+        words = [*generator.sample(subjects[subject], 4), generator.choice(opinions[rating])]
+        rows.append((number, " ".join(words), rating if number < 300 else None))
+        truth[number] = subject, rating
+    rows += [(-1, None, 9), (-2, "12345 !!!", None)]
+
+    found = feedback.analyse_feedback(literal_rows(spark, rows, FEEDBACK), topics=6).collect()
+    assert [row.topic for row in found if row.feedback_id < 0] == [None, None]
+    subjects_of_topic = defaultdict(set)
+    for row in (row for row in found if row.feedback_id >= 300):
+        subject, rating = truth[row.feedback_id]
+        assert round(row.sentiment) == {2: -1, 8: 0, 10: 1}[rating]
+        assert (row.advocacy > 0.5) == (rating == 10)
+        subjects_of_topic[row.topic_words].add(subject)
+    assert all(len(found_subjects) == 1 for found_subjects in subjects_of_topic.values())
+
+
+@pytest.mark.parametrize("rating", [None, 0, 10])
+@pytest.mark.parametrize("texts", [[], [None], ["one text", "another", "third"]])
+def test_feedback_with_little_to_learn_from(spark, texts, rating):
+    rows = literal_rows(spark, [(*entry, rating) for entry in enumerate(texts)], FEEDBACK)
+    found = feedback.analyse_feedback(rows).collect()
+    assert len(found) == len(texts) and all(-1 <= row.sentiment <= 1 for row in found)

@@ -84,6 +84,10 @@ def test_a_salted_join_separates_identical_copies(spark, many_partitions):
     assert sum(sizes) == 8000 and max(sizes) <= 4000
 
 
+def test_a_salted_join_of_no_rows(spark):
+    assert salted_join(spark.range(0), spark.range(3), ["id"]).isEmpty()
+
+
 def test_a_salted_join_refuses_to_keep_the_copied_side(spark):
     with pytest.raises(ValueError, match="salted copies"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -181,7 +185,7 @@ def test_decimals_narrow_by_their_declaration(spark):
         (10, 0): "bigint", (18, 0): "bigint", (19, 0): "decimal(19,0)", (2, 1): "double",
         (18, 2): "double", (19, 2): "decimal(19,2)",
     }
-    schema = declare(**{f"d{digits}_{scale}": DecimalType(digits, scale) for digits, scale in expected})
+    schema = declare(**{"d{}_{}".format(*size): DecimalType(*size) for size in expected})
     largest = [Decimal(10 ** (digits - scale) - 1) for digits, scale in expected]
     narrowed = narrow_decimals(literal_rows(spark, [largest], schema))
     assert [kind for _, kind in narrowed.dtypes] == list(expected.values())
@@ -190,7 +194,8 @@ def test_decimals_narrow_by_their_declaration(spark):
 
 
 def test_conform_goes_by_name_and_refuses_missing_columns(spark):
-    rows = literal_rows(spark, [(1, 2, "a", 3)], declare(VALUE=LONG, step=LONG, key=TEXT, more=LONG))
+    shuffled = declare(VALUE=LONG, step=LONG, key=TEXT, more=LONG)
+    rows = literal_rows(spark, [(1, 2, "a", 3)], shuffled)
     assert bag(conform(rows, KEYED)) == {("a", 2, 1): 1}
     with pytest.raises(ValueError, match="step"):
         conform(rows.drop("step"), KEYED)

@@ -38,7 +38,7 @@ def scanned_columns(plan):
 
 
 def shuffles(plan):
-    return len(re.findall(r"\bExchange (?:hash|range|Round|Single)", plan))
+    return len(re.findall(r"\bExchange \w*[pP]artition", plan))
 
 
 def with_hot_key(rows, column, value):

@@ -77,7 +77,8 @@ def test_a_missing_stamp_counts_as_2001_but_old_stamps_stay_old(spark):
         both={"creationdate": old, "nightlyupdate": old},
     )
     records = change_records(contracts, frame(spark, CONTRACT_ACTIVITY))
-    assert by_key(records, "orderid", "cdc_field") == {"none": stand_in, "one": stand_in, "both": old}
+    expected = {"none": stand_in, "one": stand_in, "both": old}
+    assert by_key(records, "orderid", "cdc_field") == expected
     assert order_ids(changed_between(contracts, old, stand_in)) == ["none", "one"]
     assert order_ids(changed_between(contracts, stand_in, datetime(2024, 1, 1))) == []
 

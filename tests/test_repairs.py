@@ -39,7 +39,7 @@ def history(warehouse, tape):
 
 @pytest.fixture
 def backup(warehouse):
-    return warehouse.table("tape_backup")
+    return warehouse.tape_backup()
 
 
 @pytest.fixture
@@ -98,6 +98,14 @@ def test_withdrawing_refuses_rows_that_an_older_backup_lacks(tape, history, back
     assert the_day(history.read()).total() == 12
 
 
+def test_an_absent_day_does_not_use_up_its_backup(tape, history, backup):
+    history.clear_partition(DAY)
+    repairs.withdraw_day(history, backup, DAY)
+    history.replace_partition(DAY, tape.filter(F.col("as_of_date") == DAY))
+    repairs.withdraw_day(history, backup, DAY)
+    assert bag(backup.read()) == the_day(tape)
+
+
 def test_deleting_every_order_empties_the_day(tape, history):
     assert repairs.delete_orders(history, DAY, tape) == repairs.RowCounts(6, 0)
 

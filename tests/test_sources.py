@@ -122,11 +122,14 @@ def test_a_reload_keeps_the_stored_definition(spark, tmp_path):
     assert bag(spark.read.parquet(target)) == {(2, "new"): 1}
 
 
-def test_a_reload_refuses_a_folder_that_holds_something_else(spark, tmp_path):
-    (tmp_path / "minutes.txt").write_text("not a table")
-    with pytest.raises(Exception, match="(?i)parquet|footer"):
-        reload_table(literal_rows(spark, [(1, "a")], NOTES), str(tmp_path))
-    assert (tmp_path / "minutes.txt").exists()
+@pytest.mark.parametrize("write", [reload_table, export_csv])
+@pytest.mark.parametrize("target", ["", "team", "team/minutes.txt"])
+def test_a_path_that_holds_something_else_is_not_replaced(spark, tmp_path, write, target):
+    (tmp_path / "team").mkdir()
+    (tmp_path / "team" / "minutes.txt").write_text("not a table")
+    with pytest.raises(FileExistsError):
+        write(literal_rows(spark, [(1, "a")], NOTES), str(tmp_path / target))
+    assert (tmp_path / "team" / "minutes.txt").exists()
 
 
 def test_messages_decode_without_loss_and_are_published_once(spark, warehouse):
@@ -186,7 +189,8 @@ def test_loaded_and_rejected_documents_add_up(warehouse, tmp_path):
     (tmp_path / "staged").mkdir()
     (tmp_path / "staged" / "contracts.json").write_text("\n".join(lines) + "\n")
     rejects = warehouse.table("contract_document_rejects")
-    counts = load_documents(str(tmp_path / "staged"), warehouse.table("contract_documents"), rejects)
+    target = warehouse.table("contract_documents")
+    counts = load_documents(str(tmp_path / "staged"), target, rejects)
     assert (counts.loaded, counts.rejected) == (2, 2)
     assert bag(rejects.read(), "payload") == Counter([("",), ("timed out",)])
 
@@ -199,7 +203,8 @@ def csv_texts(folder):
 
 
 def test_an_export_returns_awkward_text_unchanged(spark, tmp_path):
-    ids = ["007", "", " ", " x ", 'a,"b"', "two\nlines", "cr\r\nlf", "orderid", "#1", "\\", "\\N", "é"]
+    ids = ["007", "", " ", " x ", 'a,"b"', "two\nlines", "cr\r\nlf"]
+    ids += ["orderid", "#1", "\\", "\\N", "é"]
     rows = literal_rows(spark, [(value,) for value in ids], IDS)
     export_csv(rows, str(tmp_path))
     assert len(csv_texts(tmp_path)) == 1

@@ -135,7 +135,8 @@ def test_a_second_copy_of_a_tape_row_never_reaches_the_history(warehouse, feeder
     deliver = feeder(schemas.TAPE, tape_feed.ingest_tape, history, rejects)
     first = {"as_of_date": DAY, "orderid": "a", "reason": "first"}
     deliver(first, first, first)
-    deliver({**first, "reason": "second"}, {**first, "as_of_date": date(2020, 1, 1), "reason": "old"})
+    very_late = {**first, "as_of_date": date(2020, 1, 1), "reason": "old"}
+    deliver({**first, "reason": "second"}, very_late)
     assert bag(history.read(), "reason") == Counter([("first",), ("old",)])
     assert bag(rejects.read(), "reason") == {("first",): 2, ("second",): 1}
 
@@ -173,7 +174,11 @@ def test_offsets_match_whichever_side_comes_first(spark, warehouse):
 
     inbox, pairs = warehouse.folder("inbox"), warehouse.table("preload_offsets")
     run = StreamRun(warehouse.folder("checkpoint"), partitions=2)
-    deliveries = [[offset(1), offset(2, None)], [preload(3), preload(4, None)], [offset(5), preload(6)]]
+    deliveries = [
+        [offset(1), offset(2, None)],
+        [preload(3), preload(4, None)],
+        [offset(5), preload(6)],
+    ]
     for rows in deliveries:
         txns = frame(spark, schemas.TRANSACTIONS, *rows, acctrefno=1, reversal_transrefno=0)
         txns.write.mode("append").parquet(inbox)
