@@ -1,6 +1,6 @@
 """The command line: one command per job, for a scheduler or an operator to call.
 
-The exit status is 0 on success and 1 when a check on the data fails. Any command may be retried.
+The exit status is 0 on success and 3 when a check on the data fails. Any command may be retried.
 """
 
 from __future__ import annotations
@@ -20,10 +20,14 @@ from lendlake.jobs.errors import CheckFailed
 from lendlake.rules import CreditRules
 from lendlake.session import build_session
 from lendlake.sources.database import Database
+from lendlake.sources.upstream import Upstream
 from lendlake.warehouse import Warehouse
 
 log = logging.getLogger("lendlake")
 
+# Python exits with 1 on a crash and with 2 on wrong usage.
+CHECK_FAILED = 3
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The options that all commands share, then each command with its own."""
@@ -59,16 +63,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command.action(run, **{option: getattr(arguments, option) for option in command.options})
     except CheckFailed as failure:
         log.error("%s", failure)
-        return 1
+        return CHECK_FAILED
     return 0
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> Run:
-    database, database_tables = None, {}
+    database, database_names = None, {}
     if arguments.database:
         details = json.loads(arguments.database.read_text())
-        database_tables = details.pop("tables")
+        database_names = details.pop("tables")
         database = Database(spark, **details)
+    source = Upstream(spark, arguments.source, database, database_names)
 
     now = arguments.now or datetime.now(timezone.utc)
     if now.tzinfo:
@@ -79,4 +84,4 @@ def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> Run:
         blocked_clients=tuple(arguments.block_client),
     )
     warehouse = Warehouse(spark, arguments.warehouse, arguments.buckets)
-    return Run(spark, arguments.source, warehouse, now, rules, database, database_tables)
+    return Run(spark, source, warehouse, now, rules)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.jobs import extracts, merges, reloads, repairs, sale_check, tape_loads
 from lendlake.jobs.errors import CheckFailed
-from lendlake.plans.derivation import derive_tape_day
+from lendlake.plans.derivation import SOURCES, derive_tape_day
+from lendlake.plans.eligibility import tape_with_eligibility
 from lendlake.plans.portfolio import never_pay_orders
-from lendlake.plans.tape import on_day, snapshot_days
+from lendlake.plans.tape import snapshot_days
 from lendlake.queries.catalogue import all_queries
 from lendlake.rules import CreditRules, snapshot_day
 from lendlake.schemas import SOURCE_TABLES
-from lendlake.sources.database import BY_CREATION_DATE, Database
-from lendlake.sources.folders import read_table, table_path
 from lendlake.sources.parquet import ParquetTable
+from lendlake.sources.upstream import Upstream
 from lendlake.streaming import contract_feed, preload_feed, tape_feed
 from lendlake.streaming.runtime import StreamRun, stream_folder
 from lendlake.warehouse import Warehouse
@@ -32,12 +32,10 @@ class Run:
     """Where a command reads and writes, and the time and rules that it goes by."""
 
     spark: SparkSession
-    source: str
+    source: Upstream
     warehouse: Warehouse
     now: datetime
     rules: CreditRules = CreditRules()
-    database: Database | None = None
-    database_tables: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def day(self) -> date:
@@ -49,18 +47,9 @@ class Run:
         """The warehouse's tape history."""
         return self.warehouse.table("tape_daily")
 
-    def location(self, name: str) -> reloads.Location:
-        """Where a source table is: in the database if it is listed there, else in the folder."""
-        if name not in self.database_tables:
-            return table_path(self.source, name)
-        dated = BY_CREATION_DATE.column in SOURCE_TABLES[name].names
-        return self.database.table(self.database_tables[name], BY_CREATION_DATE if dated else None)
-
-    def read(self, name: str) -> DataFrame:
-        """The rows of a source table."""
-        if name in self.database_tables:
-            return self.location(name).read()
-        return read_table(self.spark, self.source, name)
+    def history_since(self, day: date) -> DataFrame:
+        """The history's rows from ``day`` on."""
+        return self.history.read().filter(F.col("as_of_date") >= day)
 
     def tables(self, *names: str) -> list[ParquetTable]:
         """Warehouse tables, in the order named."""
@@ -113,48 +102,51 @@ def _stream_command(source_table: str) -> Callable:
 @_command(derive={"action": "store_true", "help": "derive the day instead of copying it"})
 def daily_load(run: Run, derive: bool) -> None:
     """Land today's preloads and publish yesterday's tape; fails while the history is stale."""
-    view = _derived_day(run) if derive else run.read("tape_daily")
+    view = _derived_day(run) if derive else run.source.read("tape_daily")
     tables = run.tables("preload_stage", "preload_imports", "tape_daily")
-    report = tape_loads.load_daily_tape(run.now, run.read("preload_imports"), view, *tables)
-    tape_loads.require_fresh(report)
+    preloads = run.source.read("preload_imports")
+    tape_loads.require_fresh(tape_loads.load_daily_tape(run.now, preloads, view, *tables))
 
 
 def _derived_day(run: Run) -> DataFrame:
-    names = (
-        "contract_master", "contract_stage", "loan_accounts", "loan_txns", "txn_codes",
-        "preload_imports",
-    )
     earlier = [day for day in snapshot_days(run.history.read()) if day < run.day]
     last_snapshot = run.history.read_partitions(earlier[-1:])
-    return derive_tape_day(*map(run.read, names), run.day, last_snapshot)
+    return derive_tape_day(*run.source.read_all(*SOURCES), run.day, last_snapshot)
 
 
 @_command(first_day=_DAY, last_day=_DAY)
 def backfill(run: Run, first_day: date | None, last_day: date | None) -> None:
     """Publish a range of tape days, going on where an earlier backfill stopped."""
     tables = run.tables("tape_daily", "tape_backfilled_days")
-    inputs = run.read("tape_daily"), run.read("preload_imports")
+    inputs = run.source.read_all("tape_daily", "preload_imports")
     tape_loads.backfill_tape(*inputs, *tables, first_day, last_day)
 
 
 @_command(since=_DAY)
 def monthly_load(run: Run, since: date | None) -> None:
     """Store each month's closing snapshot; by default only the current month's."""
-    recent = run.history.read().filter(F.col("as_of_date") >= (since or run.day).replace(day=1))
+    recent = run.history_since((since or run.day).replace(day=1))
     tape_loads.load_monthly_tape(recent, run.warehouse.table("tape_monthly"))
 
 
+@_command(since=_DAY)
+def publish_eligibility(run: Run, since: date | None) -> None:
+    """Store tape days with their clients' flags, for dashboards; by default only yesterday."""
+    flagged = tape_with_eligibility(run.history_since(since or run.day), run.rules)
+    run.warehouse.table("tape_eligibility").replace_partitions(flagged, gather=since is not None)
+
+
 @_command(number=_NUMBER)
 def load_preloads(run: Run, number: int) -> None:
     """Append the source's preloads as one numbered load, by way of the staging table."""
     tables = run.tables("preload_stage", "preload_loads")
-    tape_loads.staged_load(run.read("preload_imports"), *tables, number)
+    tape_loads.staged_load(run.source.read("preload_imports"), *tables, number)
 
 
 @_command()
 def validate_tape(run: Run) -> None:
     """Split the source's tape into clean and quarantined rows."""
-    tape = reloads.extract(run.spark, run.location("tape_daily"))
+    tape = reloads.extract(run.spark, run.source.location("tape_daily"))
     failures = tape_loads.validate_tape(tape, run.warehouse.table("tape_validated"))
     reloads.reload_table(failures, run.warehouse.path("tape_failures"))
 
@@ -163,33 +155,33 @@ def validate_tape(run: Run) -> None:
 def reload_contracts(run: Run) -> None:
     """Copy the contract table from its source system."""
     name = "contract_master"
-    reloads.reload_contracts(run.spark, run.location(name), run.warehouse.path(name))
+    reloads.reload_contracts(run.spark, run.source.location(name), run.warehouse.path(name))
 
 
 @_command()
 def reload_accounts(run: Run) -> None:
     """Copy the account table from its source system, without the excluded launch types."""
     name = "loan_accounts"
-    reloads.reload_accounts(run.spark, run.location(name), run.warehouse.path(name))
+    reloads.reload_accounts(run.spark, run.source.location(name), run.warehouse.path(name))
 
 
 @_command()
 def reload_stage(run: Run) -> None:
     """Start the warehouse's contract stage from a full copy."""
-    reloads.reload_stage(run.read("contract_stage"), run.warehouse.stage())
+    reloads.reload_stage(run.source.read("contract_stage"), run.warehouse.stage())
 
 
 @_command()
 def reload_facts(run: Run) -> None:
     """Rebuild the item and cash fact tables from the ledger."""
-    reloads.reload_item_fact(run.spark, run.source, run.warehouse.path("item_fact"))
-    reloads.reload_cash_fact(run.spark, run.source, run.warehouse.path("cash_fact"))
+    reloads.reload_item_fact(run.source, run.warehouse.path("item_fact"))
+    reloads.reload_cash_fact(run.source, run.warehouse.path("cash_fact"))
 
 
 @_command()
 def reload_never_pay(run: Run) -> None:
     """Rebuild the table of orders that never paid."""
-    orders = never_pay_orders(run.history.read(), run.read("contract_activity"))
+    orders = never_pay_orders(run.history.read(), run.source.read("contract_activity"))
     reloads.reload_table(orders, run.warehouse.path("never_pay_orders"))
 
 
@@ -202,7 +194,7 @@ def load_documents(run: Run, folder: str) -> None:
 @_command(number=_NUMBER, keys={"help": "folder of an exported work list (default: all contracts)"})
 def publish_contracts(run: Run, number: int, keys: str | None) -> None:
     """Publish contracts as one numbered set of change messages."""
-    inputs = run.read("contract_master"), run.read("contract_activity")
+    inputs = run.source.read_all("contract_master", "contract_activity")
     topic = run.warehouse.topic(extracts.CHANGE_TOPIC)
     if keys:
         listed = sale_check.read_work_list(run.spark, keys)
@@ -215,23 +207,23 @@ def publish_contracts(run: Run, number: int, keys: str | None) -> None:
 def poll_contracts(run: Run) -> None:
     """Append the contracts that changed since the last poll."""
     tables = run.tables("contract_polls", "contract_poll_marks")
-    extracts.poll_changes(run.read("contract_master"), *tables, run.now)
+    extracts.poll_changes(run.source.read("contract_master"), *tables, run.now)
 
 
 @_command(since=_DAY)
 def merge_clients(run: Run, since: date | None) -> None:
     """Merge tape days into the client dimension; by default only yesterday."""
-    days = run.history.read().filter(F.col("as_of_date") >= (since or run.day))
+    days = run.history_since(since or run.day)
     merges.merge_client_days(days, run.warehouse.keyed("client_dimension"))
 
 
 @_command(since=_DAY)
 def merge_cash(run: Run, since: date | None) -> None:
     """Merge ledger rows posted since a day into the daily cash totals; by default all of them."""
-    txns = run.read("loan_txns")
+    txns = run.source.read("loan_txns")
     merges.merge_daily_cash(
         txns.filter(F.col("gl_date") >= since) if since else txns,
-        run.read("txn_codes"),
+        run.source.read("txn_codes"),
         run.warehouse.keyed("daily_cash_by_posting_day"),
         run.warehouse.table("daily_cash"),
     )
@@ -240,7 +232,8 @@ def merge_cash(run: Run, since: date | None) -> None:
 @_command()
 def check_sales(run: Run) -> None:
     """Compare yesterday's sale fields with the source and export the orders that differ."""
-    check = sale_check.check_sales(run.history.read(), run.read("contract_master"), run.now.date())
+    contracts = run.source.read("contract_master")
+    check = sale_check.check_sales(run.history.read_partition(run.day), contracts, run.now.date())
     folder = run.warehouse.folder("exports", "mismatches")
     sale_check.export_work_list(check.mismatches.rows, folder)
     if check.mismatches.count:
@@ -257,13 +250,13 @@ def repair_duplicates(run: Run, day: date, backup: str) -> None:
 def repair_mismatches(run: Run, day: date, keys: str | None) -> None:
     """Give a day's mismatched orders the sale fields of the system of record."""
     listed = sale_check.read_work_list(run.spark, keys) if keys else None
-    repairs.repair_mismatches(run.history, run.read("contract_master"), day, listed)
+    repairs.repair_mismatches(run.history, run.source.read("contract_master"), day, listed)
 
 
 @_command(attempt={"type": int, "default": 1, "help": "raise it to repair the same day anew"})
 def reconcile_and_repair(run: Run, attempt: int) -> None:
     """Find yesterday's mismatches, refresh them in the stage, repair the tape and verify."""
-    stage, source = run.warehouse.stage(), run.read("contract_master")
+    stage, source = run.warehouse.stage(), run.source.read("contract_master")
     plan = run.warehouse.folder("repairs", f"{run.day}-{attempt}")
     repairs.reconcile_and_repair(run.history, stage, source, run.now, plan)
 
@@ -283,7 +276,7 @@ def query(run: Run, name: str, output: str | None) -> None:
     function = all_queries()[name]
     offered = {"now": run.now, "run_date": run.now.date(), "rules": run.rules}
     wanted = offered.keys() & inspect.signature(function).parameters.keys()
-    result = function(run.spark, run.source, **{key: offered[key] for key in wanted})
+    result = function(run.spark, run.source.folder, **{key: offered[key] for key in wanted})
     if output:
         reloads.reload_table(result, output)
     else:
@@ -313,7 +306,7 @@ def stream_arrivals(run: Run, feed: DataFrame, stream: StreamRun) -> StreamingQu
 @_stream_command("contract_feed")
 def stream_alerts(run: Run, feed: DataFrame, stream: StreamRun) -> StreamingQuery:
     """Keep a list of the orders whose newest message disagrees with yesterday's tape."""
-    tape_day, alerts = on_day(run.history.read(), run.day), run.warehouse.keyed("sale_alerts")
+    tape_day, alerts = run.history.read_partition(run.day), run.warehouse.keyed("sale_alerts")
     return contract_feed.alert_on_sale_mismatches(feed, tape_day, alerts, stream)
 
 

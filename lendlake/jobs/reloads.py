@@ -16,15 +16,12 @@ from lendlake.rules import LedgerRules
 from lendlake.session import checkpoint, checkpoint_as_table
 from lendlake.sources.database import DatabaseTable
 from lendlake.sources.documents import read_document_lines
-from lendlake.sources.folders import read_tables
 from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.parquet import ParquetTable
+from lendlake.sources.upstream import Location, Upstream
 
 log = logging.getLogger(__name__)
 
-# A Parquet path, or a table in a database.
-Location = str | DatabaseTable
-
 # Accounts with these launch types are not part of the portfolio.
 EXCLUDED_LAUNCH_TYPES = ("X", "U", "V", "T")
 
@@ -75,19 +72,19 @@ def reload_stage(rows: DataFrame, stage: KeyedTable) -> None:
 
 
 def reload_item_fact(
-    spark: SparkSession, source_folder: str, target: Location, rules: LedgerRules = LedgerRules()
+    source: Upstream, target: Location, rules: LedgerRules = LedgerRules()
 ) -> DataFrame:
-    """Rebuild the item fact table from the ledger tables in ``source_folder``."""
+    """Rebuild the item fact table from the ledger."""
     names = ("loan_accounts", "loan_collateral", "loan_txns", "txn_codes")
-    return reload_table(ledger.item_fact(*read_tables(spark, source_folder, *names), rules), target)
+    return reload_table(ledger.item_fact(*source.read_all(*names), rules), target)
 
 
 def reload_cash_fact(
-    spark: SparkSession, source_folder: str, target: Location, rules: LedgerRules = LedgerRules()
+    source: Upstream, target: Location, rules: LedgerRules = LedgerRules()
 ) -> DataFrame:
-    """Rebuild the cash fact table from the ledger tables in ``source_folder``."""
+    """Rebuild the cash fact table from the ledger."""
     names = ("loan_accounts", "loan_txns", "txn_codes", "gl_postings", "payment_batches")
-    return reload_table(ledger.cash_fact(*read_tables(spark, source_folder, *names), rules), target)
+    return reload_table(ledger.cash_fact(*source.read_all(*names), rules), target)
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,12 @@ from lendlake.plans.ledger import with_codes
 from lendlake.rules import SALE_FIELDS
 from lendlake.schemas import TAPE
 
+# The source tables, in the order in which ``derive_tape_day`` takes them.
+SOURCES = (
+    "contract_master", "contract_stage", "loan_accounts", "loan_txns", "txn_codes",
+    "preload_imports",
+)
+
 # What neither the contracts nor the ledger know: the employer, the borrower's job, the channel.
 DESCRIPTIVE_COLUMNS = (
     "account_name", "client_grade", "industry", "channel", "backup_payment_client", "salary",

@@ -20,6 +20,7 @@ from lendlake.queries.sql_parts import (
     total,
 )
 from lendlake.sources.folders import read_table, read_tables
+from lendlake.sources.upstream import Upstream
 from lendlake.warehouse import Warehouse
 
 _ITEM_LINES = """
@@ -37,7 +38,8 @@ item_lines AS (FROM items JOIN lines USING (item_key))"""
 
 def item_transaction_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of revenue lines per financed item."""
-    return reloads.reload_item_fact(spark, folder, Warehouse.scratch(spark).path("item_fact"))
+    target = Warehouse.scratch(spark).path("item_fact")
+    return reloads.reload_item_fact(Upstream(spark, folder), target)
 
 
 ITEM_TRANSACTION_FACT_SQL = f"""
@@ -57,7 +59,8 @@ FROM item_lines
 
 def cash_transaction_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of payments with their GL postings, deposit batch and open preload amount."""
-    return reloads.reload_cash_fact(spark, folder, Warehouse.scratch(spark).path("cash_fact"))
+    target = Warehouse.scratch(spark).path("cash_fact")
+    return reloads.reload_cash_fact(Upstream(spark, folder), target)
 
 
 CASH_TRANSACTION_FACT_SQL = f"""

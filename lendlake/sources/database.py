@@ -86,6 +86,12 @@ class Database:
         """The result of a query that the database runs, in its own dialect."""
         return self.read_table(f"({sql}) extracted", ranges)
 
+    def ranges(self, name: str, column: str, count: int = 50) -> ReadRanges | None:
+        """Ranges between the column's least and greatest value; None if it has no value."""
+        bounds = self.read_query(f"SELECT min({column}) AS lo, max({column}) AS hi FROM {name}")
+        lower, upper = bounds.first()
+        return None if lower is None else ReadRanges(column, lower, upper, count)
+
     def table(self, name: str, ranges: ReadRanges | None = None) -> DatabaseTable:
         """A table for a load to read from or write to."""
         return DatabaseTable(self, name, ranges)

@@ -29,6 +29,7 @@ _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     "tape_daily": (schemas.TAPE, ("as_of_date",)),
     "tape_backfilled_days": (declare(as_of_date=DATE), ()),
     "tape_monthly": (StructType([*declare(tape_month=DATE), *schemas.TAPE]), ("tape_month",)),
+    "tape_eligibility": (extend(schemas.TAPE, spv_eligible=TEXT), ("as_of_date",)),
     "tape_validated": (
         extend(schemas.TAPE, failed_rules=ArrayType(TEXT), verdict=TEXT),
         ("verdict",),

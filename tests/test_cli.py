@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from lendlake.cli import main
+from lendlake.cli import CHECK_FAILED, main
 from lendlake.queries.eligibility import CLIENT_ELIGIBILITY_SQL
 from lendlake.queries.ledger import CASH_TRANSACTION_FACT_SQL
 from lendlake.sources.database import Database
@@ -37,10 +37,10 @@ def stored(warehouse, name):
 def test_load_check_and_repair(lendlake, warehouse):
     assert lendlake("backfill", "--first-day", "2024-01-28", "--last-day", "2024-01-29") == 0
     assert lendlake("daily-load") == 0
-    assert lendlake("daily-load", now="2024-02-01T13:00") == 1
+    assert lendlake("daily-load", now="2024-02-01T13:00") == CHECK_FAILED
 
     work_list = warehouse.folder("exports", "mismatches")
-    assert lendlake("check-sales") == 1
+    assert lendlake("check-sales") == CHECK_FAILED
     assert lendlake("publish-contracts", "--number", 1, "--keys", work_list) == 0
     assert lendlake("repair-mismatches", "--day", DAY, "--keys", work_list) == 0
     assert lendlake("check-sales") == 0
@@ -56,9 +56,11 @@ def test_a_derived_day_and_the_tables_built_on_the_history(lendlake, warehouse):
     assert lendlake("daily-load", now="2024-01-30T13:00") == 0
     assert lendlake("daily-load", "--derive") == 0
     commands = ("reload-stage", "reconcile-and-repair", "monthly-load", "merge-clients")
-    for command in (*commands, "reload-never-pay"):
+    for command in (*commands, "reload-never-pay", "publish-eligibility"):
         assert lendlake(command) == 0
     assert set(bag(stored(warehouse, "tape_monthly"), "as_of_date")) == {(DAY,)}
+    flagged, day = warehouse.table("tape_eligibility"), warehouse.table("tape_daily")
+    assert bag(flagged.read().drop("spv_eligible")) == bag(day.read_partition(DAY))
     assert not stored(warehouse, "client_dimension").dropna(subset="account_name").isEmpty()
 
 

@@ -11,10 +11,12 @@ from lendlake.jobs.sale_check import check_sales
 from lendlake.operators.columns import literal_rows
 from lendlake.plans.contracts import changed_between, for_keys
 from lendlake.queries.defaults import RUN_DATE
+from lendlake.queries.ledger import CASH_TRANSACTION_FACT_SQL
 from lendlake.queries.reconciliation import SALE_POOL_VALIDATION_SQL
 from lendlake.schemas import ACCOUNTS, DATE, INT, LONG, declare
 from lendlake.sources.database import BY_CREATION_DATE, Database, ReadRanges
 from lendlake.sources.folders import read_table
+from lendlake.sources.upstream import Upstream
 from tests.support import assert_matches_sql, bag, data_folder, final_plan, frame
 
 
@@ -89,6 +91,15 @@ def test_a_reload_truncates_and_keeps_the_column_types(spark, database, accounts
     assert copy.schema["acctrefno"].dataType == INT
 
 
+def test_the_cash_fact_can_be_built_from_a_ledger_in_a_database(spark, database, tmp_path):
+    folder = data_folder("sf0.001")
+    store(database, "history", read_table(spark, folder, "loan_txns"))
+    source = Upstream(spark, folder, database, {"loan_txns": "history"})
+    assert source.read("loan_txns").rdd.getNumPartitions() == 50
+    fact = reloads.reload_cash_fact(source, str(tmp_path / "fact"))
+    assert_matches_sql(fact, CASH_TRANSACTION_FACT_SQL, folder)
+
+
 def test_a_failing_source_leaves_the_target_as_it_was(spark, database, accounts, tmp_path):
     target = str(tmp_path / "copy")
     reloads.reload_contracts(spark, database.table("accounts"), target)

@@ -93,6 +93,13 @@ def test_a_day_of_the_history_is_found_by_partition(spark, warehouse, rough):
     assert re.search(r"PartitionFilters: \[[^]]*= 2024-01-30", plan)
 
 
+def test_a_tape_bucketed_by_order_is_not_shuffled_for_order_histories(spark, rough, tmp_path):
+    writer = read_table(spark, rough, "tape_daily").write.bucketBy(4, "orderid")
+    writer.saveAsTable("bucketed_tape", path=str(tmp_path / "tape"))
+    for history in (tape.ownership_history, tape.latest_rows):
+        assert shuffles(final_plan(history(spark.table("bucketed_tape")))) == 0
+
+
 @pytest.mark.parametrize("name", ["latest_tape_row_per_order", "most_delinquent_preview"])
 def test_rows_are_thinned_out_before_they_are_ranked(spark, sample, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, sample, name))
