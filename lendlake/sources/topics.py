@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.schemas import LONG, TEXT, declare
+from lendlake.schemas import LONG, TEXT, TIMESTAMP, declare
 from lendlake.sources import storage
 from lendlake.sources.parquet import ParquetTable
 
@@ -42,6 +42,21 @@ def decode(messages: DataFrame, schema: StructType) -> DataFrame:
     return messages.select(F.inline(F.array(record))).toDF(*schema.names)
 
 
+def as_feed(records: DataFrame, max_partitions: int = 10_000) -> DataFrame:
+    """Rows of Spark's Kafka source, batch or stream, in the layout of the change feed.
+
+    A broker numbers messages per partition, so the partition is folded into the offset. That
+    keeps the order of a key's messages, which all lie in one partition.
+    """
+    local_time = F.col("timestamp").cast(TIMESTAMP)
+    return records.select(
+        (F.col("offset") * max_partitions + F.col("partition")).alias("msg_offset"),
+        F.convert_timezone(None, F.lit("UTC"), local_time).alias("arrived_at"),
+        F.col("key").cast(TEXT).alias("msg_key"),
+        F.col("value").cast(TEXT).alias("payload"),
+    )
+
+
 @dataclass(frozen=True)
 class Topic:
     """An append-only log of messages under ``folder/name``, in numbered publications."""

@@ -3,10 +3,13 @@
 import json
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from lendlake.cli import CHECK_FAILED, main
+from lendlake.commands import COMMANDS
+from lendlake.queries.catalogue import all_queries
 from lendlake.queries.eligibility import CLIENT_ELIGIBILITY_SQL
 from lendlake.queries.ledger import CASH_TRANSACTION_FACT_SQL
 from lendlake.sources.database import Database
@@ -115,3 +118,8 @@ def test_a_stream_works_off_its_inbox(spark, lendlake, warehouse, source, comman
     read_table(spark, source, feed).write.parquet(inbox)
     assert lendlake(command, "--inbox", inbox, "--checkpoint", checkpoint) == 0
     assert not stored(warehouse, table).isEmpty()
+
+
+def test_the_catalogue_lists_every_command_and_query():
+    text = (Path(__file__).parents[1] / "docs" / "catalogue.md").read_text()
+    assert [name for name in (*COMMANDS, *all_queries()) if f"| `{name}` |" not in text] == []

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from lendlake.jobs.reloads import load_documents, reload_table
 from lendlake.operators.columns import literal_rows
-from lendlake.plans.contracts import parse_changes
-from lendlake.schemas import CONTRACT_CHANGE, CONTRACTS, INT, TEXT, declare
+from lendlake.plans.contracts import change_records, parse_changes
+from lendlake.schemas import CONTRACT_ACTIVITY, CONTRACT_CHANGE, CONTRACTS, INT, TEXT, declare
 from lendlake.sources.exports import export_csv, read_export
 from lendlake.sources.keyed import KeyedTable, VersionedTable
 from lendlake.sources.parquet import ParquetTable
-from lendlake.sources.topics import decode
-from tests.support import bag, by_key, frame, stopped_at
+from lendlake.sources.topics import as_feed, decode, encode
+from tests.support import bag, by_key, frame, settings, stopped_at
 
 NOTES = declare(part=INT, note=TEXT)
 
@@ -153,6 +153,22 @@ def test_messages_decode_without_loss_and_are_published_once(spark, warehouse):
     assert bag(decode(topic.read(), CONTRACTS)) == bag(rows)
 
 
+def test_published_changes_come_back_from_a_broker_as_valid_feed_rows(spark):
+    contracts = frame(spark, CONTRACTS, {"orderid": "7", "soldamt": Decimal("1.10")})
+    messages = encode(change_records(contracts, frame(spark, CONTRACT_ACTIVITY)), "t", "orderid")
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        records = messages.selectExpr(
+            "binary(key) AS key",
+            "binary(value) AS value",
+            "explode(array(0, 1)) AS partition",
+            "5L AS offset",
+            "TIMESTAMP '2024-01-30 12:00:00Z' AS timestamp",
+        )
+        found = bag(parse_changes(as_feed(records)), "msg_offset", "arrived_at", "soldamt", "error")
+    noon = datetime(2024, 1, 30, 12)
+    assert found == Counter([(50_000, noon, 1.1, None), (50_001, noon, 1.1, None)])
+
+
 # Made-up documents, most of them broken on purpose, and why each is rejected.
 VALID = '"ORDERID": "7", "CDC_FIELD": "2024-01-30T02:10:00"'
 DOCUMENTS = {
