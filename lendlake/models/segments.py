@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from lendlake.session import checkpoint
 # Creation dates before the business began are placeholders.
 FIRST_REAL_DATE = date(2005, 1, 1)
 
+# A clustering that leaves at most this share of the variance is not worth another start.
+_TIGHT_SHARE = 1 / 3
+_MAX_STARTS = 4
+
 
 def borrower_segments(contracts: DataFrame, run_date: date, segments: int = 5) -> DataFrame:
     """Each borrower's profile with a k-means ``segment``, numbered from the most valuable.
@@ -39,8 +43,18 @@ def borrower_segments(contracts: DataFrame, run_date: date, segments: int = 5) -
         for value, mean, deviation in zip(raw, means, deviations, strict=True)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=0, tol=0.01).fit(points)
+    model = _cluster(points, segments, enough=_TIGHT_SHARE * count * len(scaled))
     values = [center[-1] for center in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=lambda cluster: -values[cluster])
     segment = F.array_position(F.lit(by_value), F.col("prediction")) - 1
     return model.transform(points).select(*profiles.columns, segment.cast("int").alias("segment"))
+
+
+def _cluster(points: DataFrame, segments: int, enough: float) -> KMeansModel:
+    """K-means can stop at a poor optimum, so it starts anew while its cost is above ``enough``."""
+    models = []
+    for seed in range(_MAX_STARTS):
+        models.append(KMeans(k=segments, seed=seed, tol=0.01).fit(points))
+        if models[-1].summary.trainingCost <= enough:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)

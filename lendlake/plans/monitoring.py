@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -21,13 +20,8 @@ from lendlake.functions.dates import (
 from lendlake.functions.logic import is_true
 from lendlake.functions.money import cents, total, total_or_null
 from lendlake.functions.text import preview
-from lendlake.operators.columns import literal_rows
 from lendlake.operators.sets import side_by_side, union_all
-from lendlake.plans.tape import snapshot_days
 from lendlake.rules import TAPE_KEY, LoadSchedule
-from lendlake.schemas import DATE, declare
-
-_ONE_DAY = timedelta(days=1)
 
 
 def preload_totals(preloads: DataFrame) -> DataFrame:
@@ -110,23 +104,25 @@ def calendar_gaps(
 
     From ``daily_from`` a snapshot is due for the eve of each load day; before, at month ends.
     """
-
-    def is_due(day: date) -> bool:
-        following = day + _ONE_DAY
-        return following.weekday() in schedule.weekdays if day >= daily_from else following.day == 1
-
-    present = snapshot_days(tape)
-    span = range((through - present[0]).days + 1) if present else ()
-    gaps = []
-    for day in filter(is_due, (present[0] + offset * _ONE_DAY for offset in span)):
-        position = bisect_left(present, day)
-        following = present[position] if position < len(present) else None
-        if following != day:
-            gaps.append((day, present[position - 1], following))
-
-    layout = declare(missing_date=DATE, previous_snapshot=DATE, next_snapshot=DATE)
+    # The calendar bounds the set of days, however large the tape is.
+    days = tape.select("as_of_date").distinct()
+    present = days.agg(F.sort_array(F.collect_list("as_of_date")).alias("previous_snapshot"))
+    following = F.slice("previous_snapshot", 2, F.size("previous_snapshot")).alias("next_snapshot")
+    neighbours = present.select(F.inline(F.arrays_zip("previous_snapshot", following)))
+
+    first = F.date_add("previous_snapshot", 1)
+    last = F.least(F.date_sub("next_snapshot", 1), F.lit(through))
+    day = F.col("missing_date")
+    is_due = F.when(day < daily_from, day == F.last_day(day)).otherwise(
+        F.weekday(F.date_add(day, 1)).isin(*schedule.weekdays)
+    )
     imported = preloads_per_snapshot(preloads).withColumnRenamed("as_of_date", "missing_date")
-    missing = literal_rows(tape.sparkSession, gaps, layout).join(imported, "missing_date", "left")
+    missing = (
+        neighbours.filter(first <= last)
+        .select(F.explode(F.sequence(first, last)).alias("missing_date"), "*")
+        .filter(is_due)
+        .join(imported, "missing_date", "left")
+    )
     return missing.withColumn("preload_rows", F.zeroifnull("preload_rows"))
 
 

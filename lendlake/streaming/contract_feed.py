@@ -102,6 +102,7 @@ def alert_on_sale_mismatches(
     """Keep in ``alerts`` the orders whose newest message disagrees with their rows on a tape day.
 
     The stream's state is the newest message of each order, so a late older one changes nothing.
+    An order is compared when a message for it comes, so another tape day needs a new checkpoint.
     """
     bounds = checkpoint_as_table(sale_field_bounds(tape_day))
     newest = (

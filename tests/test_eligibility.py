@@ -61,7 +61,12 @@ def test_ratios_and_flag(judged, case):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(
     "report",
-    [eligibility.client_eligibility, eligibility.client_flags, eligibility.pool_eligible_balance]
+    [
+        eligibility.client_eligibility,
+        eligibility.eligibility_spells,
+        eligibility.pool_eligible_balance,
+        eligibility.tape_with_eligibility,
+    ],
 )
 def test_an_undefined_ratio_fails_the_job(spark, report, ansi):
     tape = tape_of(spark, {"a": [order(60, 50), order(0, -50)]})

@@ -5,7 +5,7 @@ from lendlake.plans import monitoring, reconciliation
 from lendlake.plans.contracts import change_records, changed_between
 from lendlake.plans.tape import snapshot_diff
 from lendlake.rules import SALE_FIELDS
-from lendlake.schemas import CONTRACT_ACTIVITY, CONTRACT_STAGE, CONTRACTS, TAPE
+from lendlake.schemas import CONTRACT_ACTIVITY, CONTRACT_STAGE, CONTRACTS, PRELOADS, TAPE
 from tests.support import bag, by_key, frame
 
 DAY, RUN_DATE = date(2024, 1, 30), date(2024, 1, 31)
@@ -92,6 +92,20 @@ def test_only_exactly_yesterday_is_fresh(spark):
     assert bag(nothing, "days_behind", "is_fresh") == {(None, False): 3}
 
 
+def test_gaps_are_month_ends_at_first_then_load_eves_up_to_the_last_due_day(spark):
+    first, last = date(2023, 11, 15), date(2024, 1, 3)
+    tape = frame(spark, TAPE, {"as_of_date": first}, {"as_of_date": last})
+    preloads = frame(spark, PRELOADS, {"imp_date": date(2024, 1, 8)})
+    gaps = monitoring.calendar_gaps(tape, preloads, date(2024, 1, 7), daily_from=date(2024, 1, 2))
+    assert sorted(bag(gaps)) == [
+        (date(2023, 11, 30), first, last, 0),
+        (date(2023, 12, 31), first, last, 0),
+        (date(2024, 1, 2), first, last, 0),
+        (date(2024, 1, 4), last, None, 0),
+        (date(2024, 1, 7), last, None, 1),
+    ]
+
+
 def test_copies_conflict_when_a_value_merely_changes_columns(spark):
     tape = frame(
         spark,
