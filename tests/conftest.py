@@ -1,6 +1,6 @@
 import pytest
 
-from lendlake.session import build_session
+from lendlake.session import SMALL_DATA_SETTINGS, build_session
 from lendlake.warehouse import Warehouse
 from tests.rough_data import write_empty_copy, write_rough_copy
 from tests.support import data_folder
@@ -13,11 +13,10 @@ def spark(tmp_path_factory):
         "lendlake-tests",
         "local[*]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            **SMALL_DATA_SETTINGS,
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
