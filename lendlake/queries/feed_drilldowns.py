@@ -75,16 +75,21 @@ FROM preload_imports ORDER BY preloads DESC NULLS LAST, orderid, imp_date, recei
 
 
 def stage_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged contracts numbered from the last changed down, undated ones before all."""
-    stage = read_table(spark, folder, "contract_stage").select("orderid", "cdc_field")
-    order = [F.desc_nulls_first("cdc_field"), F.asc("orderid")]
-    return running_totals(stage, [], order, {"position": F.lit(1)}).orderBy("position")
+    """The staged contracts of each state, numbered from the last changed; undated ones first."""
+    stage = read_table(spark, folder, "contract_stage")
+    numbered = running_totals(
+        stage.select("contractstate", "orderid", "cdc_field"),
+        ["contractstate"],
+        [F.desc_nulls_first("cdc_field"), F.asc("orderid")],
+        {"position": F.lit(1)},
+    )
+    return numbered.orderBy(F.asc_nulls_last("contractstate"), "position")
 
 
 STAGE_CHANGE_LOG_SQL = """
-SELECT orderid, cdc_field,
-    row_number() OVER (ORDER BY cdc_field DESC NULLS FIRST, orderid) AS position
-FROM contract_stage ORDER BY position
+SELECT contractstate, orderid, cdc_field, row_number() OVER (
+    PARTITION BY contractstate ORDER BY cdc_field DESC NULLS FIRST, orderid) AS position
+FROM contract_stage ORDER BY contractstate NULLS LAST, position
 """
 
 

@@ -9,9 +9,11 @@ import pytest
 
 from lendlake.cli import CHECK_FAILED, main
 from lendlake.commands import COMMANDS
+from lendlake.jobs.extracts import CHANGE_TOPIC
 from lendlake.queries.catalogue import all_queries
 from lendlake.queries.eligibility import CLIENT_ELIGIBILITY_SQL
 from lendlake.queries.ledger import CASH_TRANSACTION_FACT_SQL
+from lendlake.queries.reconciliation import read_snapshot
 from lendlake.sources.database import Database
 from lendlake.sources.folders import read_table
 from tests.support import assert_matches_sql, bag, data_folder
@@ -82,6 +84,16 @@ def test_a_command_fills_its_table(lendlake, warehouse, command, table):
     assert not stored(warehouse, table).isEmpty()
 
 
+def test_published_contracts_load_back_as_documents(spark, lendlake, warehouse, source):
+    assert lendlake("publish-contracts", "--number", 1) == 0
+    staged = warehouse.folder("staged")
+    warehouse.topic(CHANGE_TOPIC).read().select("value").write.text(staged)
+    assert lendlake("load-documents", "--folder", staged) == 0
+    contracts = read_table(spark, source, "contract_master")
+    sale = ("orderid", "soldto", "solddate")
+    assert bag(stored(warehouse, "contract_documents"), *sale) == bag(contracts, *sale)
+
+
 def test_reloading_the_facts_again_leaves_the_same_rows(lendlake, warehouse, source):
     assert lendlake("reload-facts") == lendlake("reload-facts") == 0
     assert_matches_sql(stored(warehouse, "cash_fact"), CASH_TRANSACTION_FACT_SQL, source)
@@ -110,12 +122,19 @@ def test_a_query_takes_its_rules_from_the_options(spark, lendlake, source, tmp_p
     ("command", "feed", "table"),
     [
         ("stream-stage", "contract_feed", "contract_stage"),
+        ("stream-routing", "contract_feed", "contract_change_errors"),
+        ("stream-arrivals", "contract_feed", "feed_windows"),
+        ("stream-alerts", "contract_feed", "sale_alerts"),
+        ("stream-tape", "tape_daily", "tape_rejects"),
+        ("stream-eligibility", "tape_daily", "client_flags"),
         ("stream-preload-totals", "preload_imports", "preload_totals"),
+        ("stream-offsets", "loan_txns", "preload_offsets"),
     ],
 )
 def test_a_stream_works_off_its_inbox(spark, lendlake, warehouse, source, command, feed, table):
     inbox, checkpoint = warehouse.folder("inbox"), warehouse.folder("checkpoint")
     read_table(spark, source, feed).write.parquet(inbox)
+    warehouse.table("tape_daily").replace_partition(DAY, read_snapshot(spark, source))
     assert lendlake(command, "--inbox", inbox, "--checkpoint", checkpoint) == 0
     assert not stored(warehouse, table).isEmpty()
 

@@ -38,7 +38,7 @@ def scanned_columns(plan):
 
 
 def shuffles(plan):
-    return len(re.findall(r"\bExchange \w*[pP]artition", plan))
+    return len(re.findall(r"[+:]- Exchange ", plan))
 
 
 def with_hot_key(rows, column, value):
@@ -52,7 +52,7 @@ def test_eligibility_reads_six_columns_once(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("name", "scans", "most_shuffles"),
+    ("name", "scans", "shuffle_count"),
     [
         ("tape_with_eligibility", 1, 0),
         ("numeric_best_fit", 1, 0),
@@ -63,13 +63,15 @@ def test_eligibility_reads_six_columns_once(spark, sample):
         ("duplicate_load_check", 1, 2),
         ("pool_eligible_balance", 1, 3),
         ("vintage_loss_curves", 1, 3),
+        ("delinquency_aging", 1, 4),
+        ("client_concentration", 1, 5),
         ("count_parity", 3, 2),
     ],
 )
-def test_scans_and_shuffles(spark, sample, name, scans, most_shuffles):
+def test_scans_and_shuffles(spark, sample, name, scans, shuffle_count):
     plan = plan_of(spark, sample, name)
     assert len(scanned_columns(plan)) == scans
-    assert shuffles(plan) <= most_shuffles
+    assert shuffles(plan) == shuffle_count
 
 
 @pytest.mark.parametrize(
