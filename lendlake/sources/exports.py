@@ -27,7 +27,7 @@ def export_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 
     Only an export of more than ``rows_per_file`` rows is written as several files.
     """
-    storage.require_only_output(rows.sparkSession, folder)
+    storage.require_only_output(rows.sparkSession, folder, ["part-*.csv"])
     rows = checkpoint(rows)
     files = max(1, math.ceil(rows.count() / rows_per_file))
     ordered = rows.repartitionByRange(files, *rows.columns).sortWithinPartitions(*rows.columns)

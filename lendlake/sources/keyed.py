@@ -13,7 +13,7 @@ from lendlake.operators.columns import conform
 from lendlake.operators.dedupe import keep_latest
 from lendlake.schemas import INT, extend
 from lendlake.sources import storage
-from lendlake.sources.parquet import Combine, ParquetTable
+from lendlake.sources.parquet import BOOKKEEPING, Combine, ParquetTable
 
 
 def replace_by_key(keys: Sequence[str]) -> Combine:
@@ -76,7 +76,7 @@ class KeyedTable:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), self.buckets).cast(INT))
 
     def _require_same_buckets(self) -> None:
-        note = storage.join(self.path, "_buckets")
+        note = storage.join(self.path, BOOKKEEPING, "buckets")
         stored = storage.read_note(self.spark, note)
         if not stored:
             storage.write_note(self.spark, note, str(self.buckets))
@@ -124,7 +124,7 @@ class VersionedTable(KeyedTable):
 
     @property
     def _recent(self) -> ParquetTable:
-        return ParquetTable(self.spark, storage.join(self.path, "_recent", "rows"), self.schema)
+        return ParquetTable(self.spark, storage.join(self.path, BOOKKEEPING, "recent"), self.schema)
 
     def _newest(self, stored: DataFrame, recent: DataFrame) -> DataFrame:
         return keep_latest(stored.unionByName(recent), self.keys, self.version)

@@ -18,6 +18,9 @@ from lendlake.operators.columns import conform, literal_rows
 from lendlake.session import checkpoint
 from lendlake.sources import storage
 
+# A table's own notes and staged rows lie in this folder, which the underscore hides from readers.
+BOOKKEEPING = "_lendlake"
+
 PartitionValue = date | int
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -43,8 +46,8 @@ class ParquetTable:
     def for_rows(cls, rows: DataFrame, path: str) -> ParquetTable:
         """The unpartitioned table at ``path`` as it is defined there, else shaped like ``rows``."""
         spark = rows.sparkSession
-        storage.require_only_output(spark, path)
         new = cls(spark, path, rows.schema.toNullable())
+        new._require_only_table()
         if new.read().inputFiles():
             return cls(spark, path, spark.read.parquet(path).schema)
         return new
@@ -84,7 +87,7 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and keep the definition. ``rows`` must not be read from this table."""
-        storage.require_only_output(self.spark, self.path, self.partition_by)
+        self._require_only_table()
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
@@ -150,14 +153,18 @@ class ParquetTable:
             self._empty(value)
         storage.write_note(self.spark, self._note, "")
 
-    # Names that start with an underscore are invisible to readers of the table.
     @property
     def _staged(self) -> ParquetTable:
-        return ParquetTable(self.spark, storage.join(self.path, "_update", "rows"), self.schema)
+        return ParquetTable(self.spark, storage.join(self.path, BOOKKEEPING, "staged"), self.schema)
 
     @property
     def _note(self) -> str:
-        return storage.join(self.path, "_update", "partitions")
+        return storage.join(self.path, BOOKKEEPING, "swapping")
+
+    def _require_only_table(self) -> None:
+        partitions = [f"{column}=*" for column in self.partition_by[:1]]
+        own = ["part-*.parquet", BOOKKEEPING, *partitions]
+        storage.require_only_output(self.spark, self.path, own)
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         present = [path for path in paths if storage.exists(self.spark, path)]

@@ -8,6 +8,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# What Spark's writers leave beside the data.
+_WRITER_FILES = ("_SUCCESS", "_temporary", "__magic*", ".spark-staging-*", ".*.crc")
+
 
 def join(folder: str, *names: str) -> str:
     """``folder/name/...``, keeping a scheme such as ``s3a://`` intact."""
@@ -28,16 +31,16 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def require_only_output(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Raise if ``folder`` holds anything but what Spark writes, before a write replaces it."""
+def require_only_output(spark: SparkSession, folder: str, patterns: Sequence[str]) -> None:
+    """Before ``folder`` is replaced: raise if it holds more than output named like ``patterns``."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return
-    prefixes = ",".join(["part-", "_", ".", *(f"{column}=" for column in partition_by)])
+    any_pattern = "{" + ",".join([*patterns, *_WRITER_FILES]) + "}"
     literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    _, output = _locate(spark, join(literal_folder, f"{{{prefixes}}}*"))
+    _, output = _locate(spark, join(literal_folder, any_pattern))
     if len(file_system.globStatus(output) or ()) < len(file_system.listStatus(location)):
-        raise FileExistsError(f"{folder} holds files that no job wrote, so it is not replaced")
+        raise FileExistsError(f"{folder} holds other files than this output, so it is not replaced")
 
 
 def read_note(spark: SparkSession, path: str) -> str:

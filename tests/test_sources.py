@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -83,8 +84,12 @@ def test_an_upsert_rewrites_only_the_touched_bucket(spark, tmp_path):
     assert by_key(keyed.read(), "part", "note") == {**dict.fromkeys(range(40), "old"), 7: "new"}
     assert len(before - set(keyed.read().inputFiles())) == 1
 
+    resized, row = replace(keyed, buckets=5), literal_rows(spark, [(7, "newer")], NOTES)
     with pytest.raises(ValueError, match="has 4 buckets"):
-        KeyedTable(spark, keyed.path, NOTES, ("part",), buckets=5).upsert(keyed.read())
+        resized.upsert(row)
+    resized.overwrite(row)
+    resized.upsert(row)
+    assert bag(resized.read()) == bag(row)
 
 
 def test_small_batches_of_versions_leave_the_buckets_alone_until_they_add_up(spark, tmp_path):
@@ -132,6 +137,15 @@ def test_a_path_that_holds_something_else_is_not_replaced(spark, tmp_path, write
     assert (tmp_path / "team" / "minutes.txt").exists()
 
 
+def test_hidden_folders_and_other_kinds_of_output_are_not_replaced_either(spark, tmp_path):
+    rows = literal_rows(spark, [(1, "a")], NOTES)
+    reload_table(rows, str(tmp_path / "table"))
+    (tmp_path / "checkout" / ".history").mkdir(parents=True)
+    for write, target in ((export_csv, "table"), (reload_table, "checkout")):
+        with pytest.raises(FileExistsError):
+            write(rows, str(tmp_path / target))
+
+
 def test_messages_decode_without_loss_and_are_published_once(spark, warehouse):
     rows = frame(
         spark,
