@@ -72,7 +72,8 @@ def derive_tape_day(
     """One tape row for each contract that is open on ``day`` or closed shortly before it.
 
     :data:`DESCRIPTIVE_COLUMNS` are carried over from each order's last row in ``earlier_tape``,
-    and are null without one. Every input is reduced to one row per order before it is joined.
+    and are null without one. No source records buy-backs, so ``repurchased_in_month`` is null.
+    Every input is reduced to one row per order before it is joined.
     """
     existing = contracts.filter(~is_true(F.col("creationdate").cast("date") > day))
     day_preloads = preloads.filter(F.col("imp_date") == day + timedelta(days=1))

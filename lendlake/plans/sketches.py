@@ -15,10 +15,14 @@ from lendlake.schemas import LONG, TEXT, declare
 # A theta sketch of 2 ** 14 entries is exact up to that many values, then about 0.8% off.
 _THETA_BITS = 14
 
-# Sketches from all input partitions are merged in this many tasks before the final merge.
 _MERGE_LANES = 256
 
 
+def _lane() -> Column:
+    """Groups the input partitions, so that no single task has to merge the sketches of them all."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
+
 def distinct_counts(tape: DataFrame) -> DataFrame:
     """Rows against estimated distinct orders and borrowers, per day, per month and overall.
 
@@ -30,10 +34,13 @@ def distinct_counts(tape: DataFrame) -> DataFrame:
         # Hashed first, because the sketch would skip an empty text.
         return F.theta_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _THETA_BITS)
 
-    def estimate(name: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_BITS))
+    def merged(sketches: DataFrame, *keys: str) -> DataFrame:
+        return sketches.groupBy(*keys).agg(
+            F.sum("row_count").alias("row_count"),
+            *(F.theta_union_agg(name, _THETA_BITS).alias(name) for name in ("orders", "borrowers")),
+        )
 
-    days = tape.groupBy("as_of_date").agg(
+    lanes = tape.groupBy("as_of_date", _lane()).agg(
         F.count("*").alias("row_count"),
         sketch("orderid").alias("orders"),
         sketch("accountid").alias("borrowers"),
@@ -43,13 +50,15 @@ def distinct_counts(tape: DataFrame) -> DataFrame:
         F.lit("month"), month_of("as_of_date"),
         F.lit("all"), F.lit(None).cast("date"),
     )
-    dated = days.select("*", F.explode(periods).alias("grain", "period"))
+    dated = merged(lanes, "as_of_date").select("*", F.explode(periods).alias("grain", "period"))
     # An empty tape has its overall row too.
     no_rows = literal_rows(tape.sparkSession, [("all", 0)], declare(grain=TEXT, row_count=LONG))
-    return union_all([dated, no_rows]).groupBy("grain", "period").agg(
-        F.sum("row_count").alias("row_count"),
-        estimate("orders").alias("approx_orders"),
-        estimate("borrowers").alias("approx_borrowers"),
+    return merged(union_all([dated, no_rows]), "grain", "period").select(
+        "grain",
+        "period",
+        "row_count",
+        F.theta_sketch_estimate("orders").alias("approx_orders"),
+        F.theta_sketch_estimate("borrowers").alias("approx_borrowers"),
     )
 
 
@@ -69,7 +78,7 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """The non-null keys that flood a table: all with ``share`` of it, none with under half that."""
     # The sketch is off by at most 3.5 / tracked of all rows, well within a quarter of ``share``.
     tracked = F.lit(math.ceil(20 / share))
-    lanes = rows.filter(F.col(key).isNotNull()).groupBy(F.spark_partition_id() % _MERGE_LANES).agg(
+    lanes = rows.filter(F.col(key).isNotNull()).groupBy(_lane()).agg(
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias("sketch"),
     )

@@ -142,6 +142,16 @@ def test_reversal_outcomes(spark):
     )
 
 
+def test_an_item_on_very_many_accounts_makes_one_group_without_pairing_them(spark):
+    accounts = spark.range(90_000).toDF("acctrefno")
+    own_items = accounts.selectExpr("acctrefno AS collateral_id", "acctrefno")
+    shared_item = accounts.filter("acctrefno >= 60000").selectExpr("-1L", "acctrefno")
+    groups = ledger_audit.linked_account_groups(accounts, own_items.union(shared_item))
+    assert bag(groups.filter("group_accounts > 1").drop("acctrefno")) == {
+        (60_000, 30_000, 30_001): 30_000
+    }
+
+
 def test_an_unknown_account_connects_nothing(spark, accounts):
     through_unknown = links(spark, (7, 1), (7, 99), (8, 99), (8, 2), (8, 2))
     groups = ledger_audit.linked_account_groups(accounts, through_unknown)

@@ -109,6 +109,11 @@ def test_repeat_rows_across_chunks(spark):
     assert bag(repeat_rows(rows, F.col("times"), chunk=3)) == {(count,): count for count in times}
 
 
+def test_the_copies_of_a_single_row_are_made_by_many_tasks(spark, many_partitions):
+    sizes = partition_sizes(repeat_rows(spark.range(1), F.lit(100_000), chunk=1000))
+    assert sum(sizes) == 100_000 and max(sizes) < 25_000
+
+
 def test_keep_latest_keeps_one_whole_row_whatever_the_input_order(spark):
     versions = [("a", 2, 1), ("a", 2, 5), ("a", None, 9), ("a", 2, 5), (None, None, None)]
     for ordered in (versions, versions[::-1]):
