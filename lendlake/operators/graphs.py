@@ -20,9 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes. Nodes with only an edge to themselves get no row.
 
-    Each pass merges every node into whichever of itself and its neighbours has the least hash,
-    which shrinks any graph by a constant factor on average, so all passes together cost a small
-    multiple of the first (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    Each pass merges every node into the least of itself and its neighbours. Every other pass
+    compares hashes, which shrinks any graph by a constant factor on average, so all passes
+    together cost a small multiple of the first (randomised contraction; Bögeholz, Brand and Todor,
+    ICDE 2020). The rest compare the nodes themselves, which folds a star around its least node
+    at once.
     """
     merges = []
     edges = _simple_edges(edges)
@@ -45,7 +47,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node):
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node) if seed % 2 else F.col(node)
 
     lesser_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("offer"))

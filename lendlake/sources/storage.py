@@ -19,13 +19,13 @@ def join(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a folder and below it, 0 if there is no such folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return 0
     return file_system.getContentSummary(location).getLength()
@@ -33,19 +33,19 @@ def size(spark: SparkSession, path: str) -> int:
 
 def require_only_output(spark: SparkSession, folder: str, patterns: Sequence[str]) -> None:
     """Before ``folder`` is replaced: raise if it holds more than output named like ``patterns``."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return
     any_pattern = "{" + ",".join([*patterns, *_WRITER_FILES]) + "}"
     literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    _, output = _locate(spark, join(literal_folder, any_pattern))
+    _, output = locate(spark, join(literal_folder, any_pattern))
     if len(file_system.globStatus(output) or ()) < len(file_system.listStatus(location)):
         raise FileExistsError(f"{folder} holds other files than this output, so it is not replaced")
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file, empty if there is no such file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return ""
     with closing(file_system.open(location)) as stream:
@@ -54,11 +54,18 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(text.encode()))
 
 
-def _locate(spark: SparkSession, path: str):
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority spelled out, for readers other than Spark's."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
