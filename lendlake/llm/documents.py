@@ -16,7 +16,7 @@ KEY = ("doc_id", "text_hash")
 
 # Character classes of what lies between words.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
-ASCII_NON_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+ASCII_NON_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def keyed_texts(docs: DataFrame, *others: str) -> DataFrame:

@@ -204,13 +204,17 @@ def _gather(runs: DataFrame, *fields: str) -> DataFrame:
 def _find_anchors(rule: Repeats, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
     length = (rule.window + 1) // 2
-    least, spanned = words.grams(length), 1
+    grams = words.grams(length)
+    least, spanned = grams, 1
     while step := min(spanned, rule.window - length + 1 - spanned):
         least, spanned = np.minimum(least, np.roll(least, step)), spanned + step
 
     ends_window = words.positions >= rule.window - 1
     anchors, starts = least[ends_window], words.positions[ends_window] - (rule.window - 1)
-    first, windows = ragged.runs(ragged.changes(anchors) | (starts % rule.shard_windows == 0))
+    # A run also ends where its anchor occurs anew, so that no run holds two equal windows.
+    anew = grams[ends_window] == anchors
+    opens_piece = starts % rule.shard_windows == 0
+    first, windows = ragged.runs(ragged.changes(anchors) | anew | opens_piece)
     return {
         **_take(batch, ragged.owners(words.sizes)[ends_window][first], *KEY),
         "start": starts[first],
