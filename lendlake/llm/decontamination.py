@@ -43,15 +43,15 @@ def flag_contamination(docs: DataFrame, items: DataFrame, rule: Overlap = Overla
     no_items = F.array().cast(f"array<{items.schema['item_id'].dataType.simpleString()}>")
 
     def report(hits: Column) -> dict[str, Column]:
-        n_words = F.size(documents.split_words("text", ASCII_NON_ALPHANUMERIC))
         return {
-            "n_words": F.coalesce(hits["n_words"], n_words).cast("long"),
             "n_hit": F.coalesce(F.array_size(hits["positions"]), F.lit(0)).cast("long"),
             "item_ids": F.coalesce(hits["item_ids"], no_items),
             "contaminated": F.coalesce(hits["contaminated"], F.lit(False)),
         }
 
-    return documents.attach(docs, find_hits(docs, items, rule), report)
+    n_words = F.size(documents.split_words("text", ASCII_NON_ALPHANUMERIC)).cast("long")
+    counted = docs.withColumn("n_words", n_words)
+    return documents.attach(counted, find_hits(docs, items, rule), report)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Overlap = Overlap()) -> DataFrame:

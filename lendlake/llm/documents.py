@@ -46,10 +46,12 @@ def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _join(docs: DataFrame, findings: DataFrame, name: str, how: str, *also: str) -> DataFrame:
-    found = F.col(name)
+    """The hash gets a column first, so that a text which nobody selects is not shuffled."""
+    found, own_hash = F.col(name), unused_name(docs, "own_hash")
     same = [F.col(column).eqNullSafe(found[column]) for column in ("doc_id", *also)]
     packed = findings.select(F.struct("*").alias(name))
-    return docs.join(packed, [*same, F.xxhash64("text") == found["text_hash"]], how)
+    hashed = docs.withColumn(own_hash, F.xxhash64("text"))
+    return hashed.join(packed, [*same, F.col(own_hash) == found["text_hash"]], how).drop(own_hash)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -79,7 +79,7 @@ def find_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
     """
     texts = documents.keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        routed = documents.with_texts(_routes(texts, rule, scratch), texts)
+        routed = documents.with_texts(scratch.table(_routes(texts, rule, scratch)), texts)
         schema = f"{_RUN}, n_words int, shard long, is_reference boolean, tasks int, words binary"
         passages = scratch.table(map_batches(routed, partial(_cut_passages, rule), schema))
 
