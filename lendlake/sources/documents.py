@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from lendlake.functions.logic import any_of
-from lendlake.schemas import TEXT, declare
+from lendlake.functions.logic import any_of, is_true
+from lendlake.schemas import DOUBLE, TEXT, declare, extend
 from lendlake.sources.topics import JSON_LAYOUT
 
 _STRICT_JSON = {
@@ -34,24 +35,16 @@ def parse_documents(
     Documents name their fields in capitals; unknown fields are ignored. For a valid document
     ``error`` is null. For any other it says what is wrong, and every field is null.
     """
-    # ``from_json`` stops at the first closing brace. Wrapping the document and looking for a
-    # field behind it proves that nothing else followed.
-    wrapped = F.concat(F.lit('{"document":'), F.col(column), F.lit(',"closed":true}'))
-    envelope = declare(document=_as_sent(schema), closed=BooleanType(), unreadable=TEXT)
+    document = F.from_json(column, extend(_as_sent(schema), unreadable=TEXT), _STRICT_JSON)
+    reading = F.struct(document.alias("document"), _is_one_object(column).alias("whole"))
     # Spark would copy a plain expression into later filters and parse again for each of them.
-    parsed = rows.withColumn(
-        "_json", F.explode(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
-    )
+    parsed = rows.withColumn("_json", F.explode(F.array(reading)))
 
     values = {field.name: _value(field) for field in schema}
-    mistyped = F.col("_json.unreadable").isNotNull() | any_of(
-        ~F.schema_of_variant(_sent(field)).isin("STRING", "VOID")
-        for field in schema
-        if field.dataType == TEXT
-    )
+    mistyped = F.col("_json.document.unreadable").isNotNull() | any_of(map(_misfits, schema))
     error = (
         F.when(F.col(column).isNull() | (F.trim(column) == ""), "empty document")
-        .when(F.col("_json.closed").isNull() | F.col("_json.document").isNull(), "no JSON object")
+        .when(~F.col("_json.whole"), "no JSON object")
         .when(mistyped, "a field does not fit its type")
     )
     for name in required:
@@ -62,6 +55,29 @@ def parse_documents(
     return parsed.withColumn("error", error).select(*rows.columns, *fields, "error")
 
 
+def _is_one_object(column: str) -> Column:
+    """Whether the text is one JSON object and nothing more, which ``from_json`` does not check.
+
+    It is read as the first of two array elements. The second holds the text's own digest, so the
+    text can neither contain that element nor close the array early and still have it found.
+    """
+    seal = F.sha2(column, 256)
+    pair = F.concat(F.lit("["), F.col(column), F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(pair, ArrayType(declare(seal=TEXT)), _STRICT_JSON)
+
+    def is_sealed(parts: Column) -> Column:
+        return (F.size(parts) == 2) & F.get(parts, 0).isNotNull() & (F.get(parts, 1).seal == seal)
+
+    return is_true(F.exists(F.array(parsed), is_sealed))
+
+
+def _misfits(field: StructField) -> Column:
+    """What the parser lets through: any value in place of a text, and a number that overflows."""
+    if field.dataType == TEXT:
+        return ~F.schema_of_variant(_sent(field)).isin("STRING", "VOID")
+    return F.abs(_sent(field)) >= math.inf if field.dataType == DOUBLE else F.lit(False)
+
+
 def _as_sent(schema: StructType) -> StructType:
     """Text is read as a variant, because a string field would accept any JSON value."""
     return declare(

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.session import checkpoint
 from lendlake.sources import storage
 
-# One task writes one file, so an export beyond this size is split instead.
-ROWS_PER_FILE = 20_000_000
-
 # Standard CSV quoting, with text kept exactly: spaces, line breaks, and empty apart from null.
 _CSV_LAYOUT = {
     "header": True,
@@ -22,16 +17,17 @@ _CSV_LAYOUT = {
 }
 
 
-def export_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def export_csv(rows: DataFrame, folder: str, files: int = 1) -> None:
     """Replace the export in ``folder`` with one sorted CSV file that starts with a header.
 
-    Only an export of more than ``rows_per_file`` rows is written as several files.
+    The rows are computed in parallel first, so only the writing falls to one task, and a failure
+    in computing them leaves the last export. A caller may ask for several ``files`` instead.
     """
     storage.require_only_output(rows.sparkSession, folder, ["part-*.csv"])
     rows = checkpoint(rows)
-    files = max(1, math.ceil(rows.count() / rows_per_file))
     ordered = rows.repartitionByRange(files, *rows.columns).sortWithinPartitions(*rows.columns)
-    ordered.write.options(**_CSV_LAYOUT).mode("overwrite").csv(folder)
+    writer = ordered.write.options(**_CSV_LAYOUT, maxRecordsPerFile=0)
+    writer.mode("overwrite").csv(folder)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
