@@ -14,7 +14,7 @@ from lendlake.plans.contracts import change_records, changed_between, for_keys
 from lendlake.schemas import DATE, DOUBLE, INT, TEXT, declare
 from lendlake.session import checkpoint
 from lendlake.sources.parquet import ParquetTable
-from lendlake.sources.topics import Topic, decode
+from lendlake.sources.topics import FeedTopic, Topic, decode
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ POLL_MESSAGE = declare(
 
 
 def publish_changes(
-    contracts: DataFrame, activity: DataFrame, topic: Topic, publication: int = 1
+    contracts: DataFrame, activity: DataFrame, topic: Topic | FeedTopic, publication: int = 1
 ) -> DataFrame:
     """Publish one change message per contract; returns the records as decoded from the topic."""
     records = change_records(contracts, activity)
@@ -39,7 +39,7 @@ def republish_contracts(
     contracts: DataFrame,
     activity: DataFrame,
     keys: DataFrame | Collection[str],
-    topic: Topic,
+    topic: Topic | FeedTopic,
     publication: int = 1,
 ) -> DataFrame:
     """Publish only the listed contracts again, and check that a message arrived for each."""

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.columns import lowercase_columns
-from lendlake.plans import ledger
+from lendlake.plans import ledger, servicing
 from lendlake.plans.contracts import parse_changes
 from lendlake.rules import LedgerRules
 from lendlake.session import checkpoint, checkpoint_as_table
@@ -29,7 +30,7 @@ EXCLUDED_LAUNCH_TYPES = ("X", "U", "V", "T")
 def extract(spark: SparkSession, source: Location) -> DataFrame:
     """A source table with lower-case column names, read in parallel splits or ranges.
 
-    A database is read to the end at once, so that its outage cannot leave a target emptied.
+    A database is read to the end at once, so that later steps all see the same rows.
     """
     if isinstance(source, DatabaseTable):
         return checkpoint_as_table(source.read())
@@ -37,9 +38,12 @@ def extract(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def reload_table(rows: DataFrame, target: Location) -> DataFrame:
-    """Make ``rows`` the content of ``target``, matched by column name; returns it as read back."""
+    """Make ``rows`` the content of ``target``, matched by column name; returns it as read back.
+
+    If computing the rows fails, the target keeps its old ones.
+    """
     table = target if isinstance(target, DatabaseTable) else ParquetTable.for_rows(rows, target)
-    table.overwrite(rows)
+    table.reload(rows)
     return table.read()
 
 
@@ -68,7 +72,7 @@ def reload_accounts(
 
 def reload_stage(rows: DataFrame, stage: KeyedTable) -> None:
     """Start the contract stage from a full copy, which the change feed then keeps current."""
-    stage.overwrite(rows.withColumn("msg_offset", F.lit(None).cast("long")))
+    stage.reload(rows.withColumn("msg_offset", F.lit(None).cast("long")))
 
 
 def reload_item_fact(
@@ -87,6 +91,22 @@ def reload_cash_fact(
     return reload_table(ledger.cash_fact(*source.read_all(*names), rules), target)
 
 
+def reload_returns_fact(
+    source: Upstream, target: Location, rules: LedgerRules = LedgerRules()
+) -> DataFrame:
+    """Rebuild the table of returns from the ledger."""
+    names = ("loan_txns", "loan_collateral", "loan_accounts", "contract_master")
+    return reload_table(servicing.returns_fact(*source.read_all(*names), rules), target)
+
+
+def reload_settlement_fact(
+    source: Upstream, target: Location, day: date, rules: LedgerRules = LedgerRules()
+) -> DataFrame:
+    """Rebuild the table of instalments with the payments made up to ``day``."""
+    names = ("instalment_schedule", "loan_txns", "loan_accounts", "txn_codes")
+    return reload_table(servicing.settlement_fact(*source.read_all(*names), day, rules), target)
+
+
 @dataclass(frozen=True)
 class DocumentCounts:
     """What became of the documents of one load."""
@@ -98,8 +118,8 @@ class DocumentCounts:
 def load_documents(folder: str, target: ParquetTable, rejects: ParquetTable) -> DocumentCounts:
     """Load a folder of JSON contract documents, setting invalid ones aside with their raw text."""
     documents = checkpoint(parse_changes(read_document_lines(target.spark, folder)))
-    target.overwrite(documents.filter(F.col("error").isNull()))
-    rejects.overwrite(documents.filter(F.col("error").isNotNull()))
+    target.reload(documents.filter(F.col("error").isNull()))
+    rejects.reload(documents.filter(F.col("error").isNotNull()))
     counts = DocumentCounts(target.read().count(), rejects.read().count())
     log.info("loaded %d documents and rejected %d", counts.loaded, counts.rejected)
     return counts

@@ -2,7 +2,8 @@
 
 Adaptive execution splits a hot key by itself when both sides of a join come straight from a
 shuffle, so joins between stored tables need no help. It cannot do so when one side is an
-aggregate on the join key, and :func:`lookup` is for that case.
+aggregate on the join key. :func:`splittable` mends that in a plan that must stay lazy, and
+:func:`lookup` measures the aggregate first, so as not to shuffle the detail rows at all.
 """
 
 from __future__ import annotations
@@ -23,13 +24,12 @@ HOT_KEY_SHARE = 0.002
 COPIES_PER_CHUNK = 10_000
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    spread_by: Column | None = None,
-) -> DataFrame:
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """``aggregate`` behind a shuffle of its own, so that a later join may split its hot keys."""
+    return aggregate.hint("rebalance")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join detail ``rows`` to a derived ``table`` without piling a hot key into one task.
 
     The table is computed and measured first. If it is within the session's broadcast threshold,
@@ -38,23 +38,17 @@ def lookup(
     table = checkpoint(table)
     if _size_in_bytes(table) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how, spread_by)
+    return salted_join(rows, table, keys, how)
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    spread_by: Column | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over many tasks.
 
-    One pass over the key columns finds the hot keys. Their detail rows are dealt out by
-    ``spread_by`` and their ``table`` rows are copied to every share; other keys join as usual.
-    By default rows are dealt out by input partition, which also separates identical copies and
-    stays the same when a task is retried. Naming a column instead lets later filters reach the
-    scan.
+    One pass over the key columns finds the hot keys. Their detail rows are dealt out by input
+    partition, which separates identical copies and stays the same when a task is retried, and
+    their ``table`` rows are copied to every share. Other keys join as usual.
     """
     if how not in {"inner", "left", "left_semi", "left_anti"}:
         raise ValueError(f"a {how} join would return the salted copies")
@@ -63,8 +57,7 @@ def salted_join(
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     shares = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
 
-    spread = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
-    dealt = rows.withColumn("_salt", F.pmod(spread, shares).cast("int"))
+    dealt = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), shares).cast("int"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -78,13 +71,18 @@ def flag_presence(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
 def repeat_rows(rows: DataFrame, times: Column, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Emit each row ``times`` times, for ``times`` of at least 1.
 
-    This is the fan-out of a join whose other side was counted instead of joined. A large count
-    is cut into chunks, which are dealt out to all tasks before they are expanded.
+    This is the fan-out of a join whose other side was counted instead of joined. Ordinary rows
+    are expanded where they are. A count above ``chunk`` is cut into chunks, and only those are
+    dealt out to all tasks first.
     """
     counted = rows.withColumn("_times", times.cast("long"))
-    chunks = counted.withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), F.col("_times"), F.lit(chunk)))
-    ).repartition("_first", *rows.columns)
+    is_large = F.col("_times") > chunk
+    dealt = (
+        counted.filter(is_large)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), F.col("_times"), F.lit(chunk))))
+        .repartition("_first", *rows.columns)
+    )
+    chunks = counted.filter(~is_large).withColumn("_first", F.lit(1)).unionByName(dealt)
     last = F.least(F.col("_first") + (chunk - 1), F.col("_times"))
     copies = chunks.withColumn("_copy", F.explode(F.sequence(F.col("_first"), last)))
     return copies.select(*rows.columns)

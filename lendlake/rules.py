@@ -37,6 +37,8 @@ class CreditRules:
 class LedgerRules:
     """The codes and labels by which the loan ledger marks its kinds of transaction."""
 
+    invoice_code: int = 100
+    return_code: int = 120
     preload_code: int = 510
     offset_codes: tuple[int, ...] = (520, 522)
     payment_classification: str = "Payments"

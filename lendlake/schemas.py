@@ -99,6 +99,9 @@ CONTRACT_CHANGE = declare(
 
 CONTRACT_STAGE = extend(CONTRACT_CHANGE, loaded_at=TIMESTAMP)
 
+# As the warehouse keeps it. A row that no message wrote has no offset, and so loses a tie.
+VERSIONED_STAGE = extend(CONTRACT_STAGE, msg_offset=LONG)
+
 CONTRACT_FEED = declare(msg_offset=LONG, arrived_at=TIMESTAMP, msg_key=TEXT, payload=TEXT)
 
 CONTRACT_ACTIVITY = declare(orderid=TEXT, activity_type=TEXT, activity_date=DATE)
@@ -133,6 +136,24 @@ PAYMENT_BATCHES = declare(batch_no=LONG, batch_reference=TEXT, deposit_date=DATE
 
 SESSION_LOG = declare(pid=LONG, usename=TEXT, state=TEXT, query_start=TIMESTAMP, query=TEXT)
 
+PARTY_RECORDS = declare(
+    record_id=LONG, party_type=TEXT, party_id=TEXT, valid_from=DATE, account_name=TEXT,
+    client_grade=TEXT, industry=TEXT, backup_payment_client=TEXT, payfreq=TEXT, gracedays=INT,
+    channel=TEXT, pmttype=TEXT, order_type=TEXT, salary=DOUBLE, hiredate=DATE, empstatus=TEXT,
+    termstatus=TEXT, termdate=DATE, bankrupttype=TEXT,
+)
+
+INSTALMENTS = declare(instalment_id=LONG, orderid=TEXT, due_date=DATE, amount_due=AMOUNT)
+
+BUYBACKS = declare(
+    buyback_id=LONG, orderid=TEXT, buyback_date=DATE, bought_from=TEXT, buyback_amount=AMOUNT
+)
+
+EMPLOYEES = declare(
+    employee_id=LONG, contracthostid=TEXT, eligible_from=DATE, eligible_to=DATE, hiredate=DATE,
+    salary=DOUBLE, age_band=TEXT, work_site=TEXT, email_opt_in=TEXT, first_order_date=DATE,
+)
+
 SOURCE_TABLES = {
     "tape_daily": TAPE,
     "preload_imports": PRELOADS,
@@ -147,4 +168,8 @@ SOURCE_TABLES = {
     "gl_postings": GL_POSTINGS,
     "payment_batches": PAYMENT_BATCHES,
     "session_log": SESSION_LOG,
+    "party_records": PARTY_RECORDS,
+    "instalment_schedule": INSTALMENTS,
+    "contract_buybacks": BUYBACKS,
+    "eligible_employees": EMPLOYEES,
 }

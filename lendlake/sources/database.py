@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lendlake.operators.columns import lowercase_columns
+from lendlake.session import checkpoint_as_table
 
 
 @dataclass(frozen=True)
@@ -17,12 +18,23 @@ class ReadRanges:
     """Splits a table read into ``count`` parallel ranges of ``column``.
 
     The bounds only set the width of a range. Rows below, above or without a value are read too.
+    A bound that is left out is taken from the rows themselves.
     """
 
     column: str
-    lower: int | date | datetime
-    upper: int | date | datetime
-    count: int
+    lower: int | date | datetime | None = None
+    upper: int | date | datetime | None = None
+    count: int = 50
+
+    @classmethod
+    def from_json(cls, details: Mapping[str, str | int]) -> ReadRanges:
+        """Ranges from a settings file, which gives dates and times as ISO text."""
+        moments = {
+            name: (date if len(bound) <= len("YYYY-MM-DD") else datetime).fromisoformat(bound)
+            for name in ("lower", "upper")
+            if isinstance(bound := details.get(name), str)
+        }
+        return cls(**{**details, **moments})
 
     def conditions(self) -> list[str]:
         """One SQL condition per range; every row meets exactly one of them.
@@ -71,6 +83,8 @@ class Database:
 
         Without ``ranges`` one task reads everything, which suits small tables only.
         """
+        if ranges and None in (ranges.lower, ranges.upper):
+            ranges = self._with_bounds(name, ranges)
         properties = {"fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true"}
         if self.session_setup:
             properties["sessionInitStatement"] = self.session_setup
@@ -86,16 +100,17 @@ class Database:
         """The result of a query that the database runs, in its own dialect."""
         return self.read_table(f"({sql}) extracted", ranges)
 
-    def ranges(self, name: str, column: str, count: int = 50) -> ReadRanges | None:
-        """Ranges between the column's least and greatest value; None if it has no value."""
-        bounds = self.read_query(f"SELECT min({column}) AS lo, max({column}) AS hi FROM {name}")
-        lower, upper = bounds.first()
-        return None if lower is None else ReadRanges(column, lower, upper, count)
-
     def table(self, name: str, ranges: ReadRanges | None = None) -> DatabaseTable:
         """A table for a load to read from or write to."""
         return DatabaseTable(self, name, ranges)
 
+    def _with_bounds(self, name: str, ranges: ReadRanges) -> ReadRanges | None:
+        column = ranges.column
+        bounds = self.read_query(f"SELECT min({column}) AS lo, max({column}) AS hi FROM {name}")
+        found = dict(zip(("lower", "upper"), bounds.first(), strict=True))
+        missing = {end: value for end, value in found.items() if getattr(ranges, end) is None}
+        return None if None in missing.values() else replace(ranges, **missing)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -109,6 +124,11 @@ class DatabaseTable:
         """The table's current rows."""
         return self.database.read_table(self.name, self.ranges)
 
+    def read_day(self, column: str, day: date) -> DataFrame:
+        """The rows with ``day`` in ``column``; missing range bounds come from these rows alone."""
+        sql = f"SELECT * FROM {self.name} WHERE {column} = {_sql_literal(day)}"
+        return self.database.read_query(sql, self.ranges)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name, creating the table if need be."""
         self._writer(rows).mode("append").save()
@@ -117,5 +137,9 @@ class DatabaseTable:
         """Replace all rows by truncating, so that types, indexes and grants survive."""
         self._writer(rows).option("truncate", True).mode("overwrite").save()
 
+    def reload(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, but the rows are computed in full before any old row goes."""
+        self.overwrite(checkpoint_as_table(rows))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self.database.options, dbtable=self.name)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.schemas import SOURCE_TABLES
+from lendlake.rules import VERSION_ORDER
+from lendlake.schemas import SOURCE_TABLES, VERSIONED_STAGE
 from lendlake.sources import storage
+from lendlake.sources.keyed import with_recent_versions
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,10 +16,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a source table with its declared schema, so that no file is opened for planning."""
-    schema = SOURCE_TABLES[name]
+    """Read a source table with its declared schema, so that no file is opened for planning.
+
+    A warehouse can serve as a source folder. Its stage includes every batch that was upserted.
+    """
+    path, schema = table_path(folder, name), SOURCE_TABLES[name]
+    if name == "contract_stage":
+        stored = spark.read.schema(VERSIONED_STAGE).parquet(path).to(VERSIONED_STAGE)
+        return with_recent_versions(stored, path, ["orderid"], VERSION_ORDER).to(schema)
     # Spark moves partition columns to the end; ``to`` restores the declared order.
-    return spark.read.schema(schema).parquet(table_path(folder, name)).to(schema)
+    return spark.read.schema(schema).parquet(path).to(schema)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

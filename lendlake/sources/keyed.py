@@ -33,7 +33,7 @@ class KeyedTable:
     """A table whose rows lie in ``buckets`` partitions by a hash of their key.
 
     A change rewrites only the buckets that it touches. Their number is fixed until the table is
-    overwritten.
+    reloaded.
     """
 
     spark: SparkSession
@@ -44,11 +44,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._files.read().drop("bucket")
+        return self._current(self._files.read())
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have a key of ``rows``, from just the buckets of those keys."""
+        buckets = self._files.partitions_of(self._with_bucket(rows))
+        stored = self._current(self._files.read_partitions(buckets))
+        return stored.join(rows, list(self.keys), "left_semi")
+
+    def reload(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._files.overwrite(self._with_bucket(rows))
+        self._files.reload(self._with_bucket(rows))
         self._require_same_buckets()
 
     def merge(self, changes: DataFrame, combine: Combine) -> None:
@@ -71,6 +77,9 @@ class KeyedTable:
     def _files(self) -> ParquetTable:
         return ParquetTable(self.spark, self.path, extend(self.schema, bucket=INT), ("bucket",))
 
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored.drop("bucket")
+
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         key = (F.col(name).cast(self.schema[name].dataType) for name in self.keys)
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), self.buckets).cast(INT))
@@ -89,42 +98,88 @@ class VersionedTable(KeyedTable):
     """A keyed table that holds the greatest ``version`` of each key, fed in many small batches.
 
     Even a small batch touches every bucket, so rewriting them each time would cost the size of
-    the table. New versions are appended beside the buckets instead, and folded in once they have
-    reached the share ``fold_at`` of the table. Always read it through :meth:`read`, which sees
-    both.
+    the table. New versions are appended beside the buckets instead, and every reader of this
+    library sees them at once. :meth:`compact` moves them into the buckets and changes no answer.
     """
 
     version: tuple[str, ...]
-    fold_at: float = 0.1
-
-    def read(self) -> DataFrame:
-        """The newest row of each key."""
-        stored, recent = super().read(), self._recent.read()
-        return stored if recent.isEmpty() else self._newest(stored, recent)
 
     def add_versions(self, rows: DataFrame) -> None:
         """Offer ``rows``. One that is no newer than the table's row for its key has no effect."""
         self.recover()
         self._recent.append(keep_latest(conform(rows, self.schema), self.keys, self.version))
-        recent_size = storage.size(self.spark, self._recent.path)
-        if recent_size >= self.fold_at * (self._files.size() - recent_size):
-            self.fold()
 
-    def fold(self) -> None:
-        """Move the appended versions into the buckets. Folding them twice would do no harm."""
+    def compact(self) -> None:
+        """Move the appended versions into the buckets. Moving them twice would do no harm."""
+        self.recover()
         recent = self._recent.read()
         if not recent.isEmpty():
             super().merge(recent, self._newest)
             self._recent.clear()
 
+    def reload(self, rows: DataFrame) -> None:
+        """Replace all rows, the appended versions too."""
+        super().reload(rows)
+        self._declare_parts()
+
     def merge(self, changes: DataFrame, combine: Combine) -> None:
         """Change rows regardless of their version."""
-        self.fold()
+        self.compact()
         super().merge(changes, combine)
 
+    def create_view(self, name: str) -> None:
+        """Store a view in the catalog that gives SQL users the current rows whenever they ask."""
+        self._declare_parts()
+        columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
+        stored, recent = self._files.sql_name, self._recent.sql_name
+        newest_first = ", ".join(f"{column} DESC NULLS LAST" for column in self.version)
+        self.spark.sql(
+            f"""
+            CREATE OR REPLACE VIEW {name} AS
+            SELECT {columns} FROM {stored} LEFT ANTI JOIN {recent} USING ({keys})
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {newest_first}) AS age
+                FROM (SELECT {columns} FROM {stored} LEFT SEMI JOIN {recent} USING ({keys})
+                      UNION ALL SELECT {columns} FROM {recent}))
+            WHERE age = 1
+            """
+        )
+
     @property
     def _recent(self) -> ParquetTable:
-        return ParquetTable(self.spark, storage.join(self.path, BOOKKEEPING, "recent"), self.schema)
+        return ParquetTable(self.spark, _recent_path(self.path), self.schema)
+
+    def _declare_parts(self) -> None:
+        self._files.declare(0)
+        self._recent.declare()
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return with_recent_versions(super()._current(stored), self.path, self.keys, self.version)
 
     def _newest(self, stored: DataFrame, recent: DataFrame) -> DataFrame:
-        return keep_latest(stored.unionByName(recent), self.keys, self.version)
+        return _newest(stored, recent, self.keys, self.version)
+
+
+def with_recent_versions(
+    stored: DataFrame, path: str, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """``stored``, the visible rows at ``path``, as changed by any versions appended there."""
+    spark = stored.sparkSession
+    if not storage.exists(spark, _recent_path(path)):
+        return stored
+    recent = ParquetTable(spark, _recent_path(path), stored.schema).read()
+    return _newest(stored, recent, keys, version)
+
+
+def _newest(
+    stored: DataFrame, recent: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """Versions are compared only for the keys in ``recent``; all other rows pass by unsorted."""
+    contested = stored.join(recent, list(keys), "left_semi").unionByName(recent)
+    untouched = stored.join(recent, list(keys), "left_anti")
+    return untouched.unionByName(keep_latest(contested, keys, version)).select(*stored.columns)
+
+
+def _recent_path(path: str) -> str:
+    return storage.join(path, BOOKKEEPING, "recent")

@@ -1,11 +1,12 @@
 """Warehouse tables as plain Parquet folders, written by column name through Spark's writer.
 
-A table expects one writer at a time. Readers need nothing from this module.
+A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -48,10 +49,22 @@ class ParquetTable:
         spark = rows.sparkSession
         new = cls(spark, path, rows.schema.toNullable())
         new._require_only_table()
+        if storage.read_note(spark, new._reload_note):
+            return cls(spark, path, spark.read.parquet(new._reloaded.path).schema)
         if new.read().inputFiles():
             return cls(spark, path, spark.read.parquet(path).schema)
         return new
 
+    @property
+    def sql_name(self) -> str:
+        """The table as SQL names it; its files are listed anew for every statement."""
+        return f"parquet.`{storage.qualified(self.spark, self.path).replace('`', '``')}`"
+
+    def declare(self, partition: PartitionValue | None = None) -> None:
+        """Give a table without files an empty one, in ``partition``, to tell SQL its columns."""
+        if not self.read().inputFiles():
+            (self._partition(partition) if self.partition_by else self).clear()
+
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self._read([self.path])
@@ -72,10 +85,6 @@ class ParquetTable:
         """Whether the last :meth:`overwrite` ran to its end."""
         return storage.exists(self.spark, storage.join(self.path, "_SUCCESS"))
 
-    def size(self) -> int:
-        """The bytes in the table's folder, apart from the copy that the last update staged."""
-        return storage.size(self.spark, self.path) - storage.size(self.spark, self._staged.path)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows. A repeated call adds them again."""
         self.recover()
@@ -86,11 +95,23 @@ class ParquetTable:
         self.append(literal_rows(self.spark, values, self.schema).coalesce(1))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows and keep the definition. ``rows`` must not be read from this table."""
+        """Replace all rows in place, for tables that can be made again; see :meth:`reload`."""
         self._require_only_table()
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
+    def reload(self, rows: DataFrame) -> None:
+        """Replace all rows and keep the definition, without ever being left with neither.
+
+        The new rows are staged in full beside the table before any old row goes, and a note marks
+        the swap, so that :meth:`recover` can finish it if the job is stopped.
+        """
+        self._require_only_table()
+        self.recover()
+        self._reloaded.overwrite(rows)
+        storage.write_note(self.spark, self._reload_note, "all")
+        self.recover()
+
     def clear(self) -> None:
         """Leave the table without rows."""
         self.overwrite(literal_rows(self.spark, [], self.schema))
@@ -143,14 +164,20 @@ class ParquetTable:
         self.update(self.partitions_of(changes), lambda current: combine(current, changes))
 
     def recover(self) -> None:
-        """Finish an :meth:`update` that was stopped while it swapped its partitions."""
+        """Finish a :meth:`reload` or an :meth:`update` that was stopped during its swap."""
+        if storage.read_note(self.spark, self._reload_note):
+            self.overwrite(self._reloaded.read())
+            storage.write_note(self.spark, self._reload_note, "")
+            self._reloaded.clear()
         note = storage.read_note(self.spark, self._note)
         if not note:
             return
         rows, partitions = self._staged.read(), set(json.loads(note))
-        self._swap_in(rows, gather=len(partitions) > 1)
-        for value in partitions - set(map(str, self.partitions_of(rows))):
+        # The swap replaces only the innermost folders that get rows, so all others are emptied.
+        nested = len(self.partition_by) > 1
+        for value in partitions if nested else partitions - set(map(str, self.partitions_of(rows))):
             self._empty(value)
+        self._swap_in(rows, gather=len(partitions) > 1)
         storage.write_note(self.spark, self._note, "")
 
     @property
@@ -161,6 +188,19 @@ class ParquetTable:
     def _note(self) -> str:
         return storage.join(self.path, BOOKKEEPING, "swapping")
 
+    @property
+    def _reloaded(self) -> ParquetTable:
+        return ParquetTable(self.spark, self._beside("rows"), self.schema)
+
+    @property
+    def _reload_note(self) -> str:
+        return self._beside("swapping")
+
+    def _beside(self, name: str) -> str:
+        """A path in a hidden sibling folder, which outlasts the overwriting of the table's own."""
+        parent, table = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, f".{table}{BOOKKEEPING}", name)
+
     def _require_only_table(self) -> None:
         partitions = [f"{column}=*" for column in self.partition_by[:1]]
         own = ["part-*.parquet", BOOKKEEPING, *partitions]

@@ -23,14 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a folder and below it, 0 if there is no such folder."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return 0
-    return file_system.getContentSummary(location).getLength()
-
-
 def require_only_output(spark: SparkSession, folder: str, patterns: Sequence[str]) -> None:
     """Before ``folder`` is replaced: raise if it holds more than output named like ``patterns``."""
     file_system, location = locate(spark, folder)

@@ -7,14 +7,17 @@ Messages have the columns of Spark's Kafka connector (``topic``, ``key``, ``valu
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.schemas import LONG, TEXT, TIMESTAMP, declare
+from lendlake.functions.dates import timestamp_literal
+from lendlake.operators.sets import union_all
+from lendlake.schemas import CONTRACT_FEED, LONG, TEXT, TIMESTAMP, declare, extend
 from lendlake.sources import storage
-from lendlake.sources.parquet import ParquetTable
+from lendlake.sources.parquet import BOOKKEEPING, ParquetTable
 
 # Spark's default layout stops at milliseconds, which would lose part of a change time.
 JSON_LAYOUT = {
@@ -85,3 +88,39 @@ class Topic:
     def _log(self) -> ParquetTable:
         path = storage.join(self.folder, self.name)
         return ParquetTable(self.spark, path, _MESSAGES, ("publication",))
+
+
+@dataclass(frozen=True)
+class FeedTopic:
+    """The folder ``name`` from which the streams read the change feed, as a topic to publish on.
+
+    Messages arrive at ``now`` and are numbered behind all that are there, so like a table the
+    folder takes one writer at a time.
+    """
+
+    spark: SparkSession
+    name: str
+    now: datetime
+
+    def publish(self, rows: DataFrame, key: str, publication: int) -> DataFrame:
+        """Append one message per row; return them as they arrived, the payload as ``value``.
+
+        They get their offsets once, in an outbox, and a retry sends only those still missing.
+        """
+        feed = ParquetTable(self.spark, self.name, CONTRACT_FEED)
+        path = storage.join(self.name, BOOKKEEPING, "outbox")
+        schema = extend(CONTRACT_FEED, publication=LONG)
+        outbox = ParquetTable(self.spark, path, schema, ("publication",))
+
+        last = union_all([feed.read(), outbox.read()]).agg(F.max("msg_offset")).first()[0] or 0
+        messages = encode(rows, self.name, key).select(
+            (F.monotonically_increasing_id() + last + 1).alias("msg_offset"),
+            timestamp_literal(self.now).alias("arrived_at"),
+            F.col("key").alias("msg_key"),
+            F.col("value").alias("payload"),
+        )
+        outbox.write_partition_once(publication, messages)
+        sent = outbox.read_partition(publication)
+        feed.append(sent.join(feed.read(), "msg_offset", "left_anti"))
+        arrived = feed.read().join(sent, "msg_offset", "left_semi")
+        return arrived.withColumnRenamed("payload", "value")

@@ -20,7 +20,8 @@ _CASH_TOTALS = declare(
     transaction_date=DATE, transaction_code=INT, txn_count=LONG, amount=MONEY, late_count=LONG
 )
 _SALE = dict(soldto=TEXT, soldamt=DOUBLE, soldpool=TEXT)
-_ROUTING = dict(arrival_date=DATE, batch_id=LONG)
+_ROUTING = dict(arrival_slot=LONG, arrival_date=DATE, batch_id=LONG)
+_BY_ARRIVAL = ("arrival_date", "batch_id")
 
 _FEW_VALUES_PER_WRITE = frozenset({"batch_id", "verdict"})
 
@@ -49,11 +50,11 @@ _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     "contract_poll_marks": (declare(poll_no=INT, mark=TIMESTAMP), ()),
     "contract_changes": (
         extend(schemas.CONTRACT_CHANGE, msg_offset=LONG, arrived_at=TIMESTAMP, **_ROUTING),
-        tuple(_ROUTING),
+        _BY_ARRIVAL,
     ),
     "contract_change_errors": (
         extend(schemas.CONTRACT_FEED, error=TEXT, **_ROUTING),
-        tuple(_ROUTING),
+        _BY_ARRIVAL,
     ),
     "contract_stage_errors": (
         extend(schemas.CONTRACT_FEED, error=TEXT, batch_id=LONG),
@@ -61,7 +62,7 @@ _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     ),
     "feed_arrivals": (
         declare(window_start=TIMESTAMP, msg_offset=LONG, msg_key=TEXT, deliveries=LONG, **_ROUTING),
-        tuple(_ROUTING),
+        _BY_ARRIVAL,
     ),
     "feed_windows": (
         declare(
@@ -76,6 +77,13 @@ _TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
         ),
         ("as_of_date",),
     ),
+    "participation": (
+        declare(
+            contracthostid=TEXT, metric_month=DATE, eligible_count=LONG, participant_count=LONG,
+            first_time_buyers=LONG, joiners=LONG, leavers=LONG, participation_rate=DOUBLE,
+        ),
+        ("metric_month",),
+    ),
     "daily_cash": (_CASH_TOTALS, ()),
     "preload_offsets": (
         declare(
@@ -148,9 +156,8 @@ class Warehouse:
         return KeyedTable(self.spark, self.path(name), *_KEYED_TABLES[name], self.buckets)
 
     def stage(self) -> VersionedTable:
-        """The contract stage. A row that no message wrote has no offset, and so loses a tie."""
-        schema = extend(schemas.CONTRACT_STAGE, msg_offset=LONG)
-        path = self.path("contract_stage")
+        """The contract stage."""
+        path, schema = self.path("contract_stage"), schemas.VERSIONED_STAGE
         return VersionedTable(self.spark, path, schema, ("orderid",), self.buckets, VERSION_ORDER)
 
     def topic(self, name: str) -> Topic:

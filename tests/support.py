@@ -24,6 +24,8 @@ from lendlake.operators.columns import literal_rows
 
 def data_folder(name: str) -> str:
     """One of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -1,5 +1,6 @@
 """JDBC against the in-memory Derby database that Spark ships with; no server is involved."""
 
+import json
 import uuid
 from datetime import date, datetime
 
@@ -7,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.jobs import reloads
+from lendlake.jobs.database_loads import deliver_run
 from lendlake.jobs.sale_check import check_sales
 from lendlake.operators.columns import literal_rows
 from lendlake.plans.contracts import changed_between, for_keys
 from lendlake.queries.defaults import RUN_DATE
 from lendlake.queries.ledger import CASH_TRANSACTION_FACT_SQL
-from lendlake.queries.reconciliation import SALE_POOL_VALIDATION_SQL
+from lendlake.queries.reconciliation import SALE_POOL_VALIDATION_SQL, read_snapshot
 from lendlake.schemas import ACCOUNTS, DATE, INT, LONG, declare
 from lendlake.sources.database import BY_CREATION_DATE, Database, ReadRanges
 from lendlake.sources.folders import read_table
@@ -100,6 +102,37 @@ def test_the_cash_fact_can_be_built_from_a_ledger_in_a_database(spark, database,
     assert_matches_sql(fact, CASH_TRANSACTION_FACT_SQL, folder)
 
 
+@pytest.mark.parametrize(
+    ("ranges", "count"),
+    [({}, 50), ({"tape_daily": {"column": "hiredate", "upper": "2023-01-01", "count": 3}}, 3)],
+)
+def test_one_tape_day_is_read_in_several_ranges(spark, database, tmp_path, ranges, count):
+    folder, file = data_folder("sf0.001"), tmp_path / "database.json"
+    day = store(database, "tape", read_snapshot(spark, folder))
+    details = {"options": database.options, "tables": {"tape_daily": "tape"}, "ranges": ranges}
+    file.write_text(json.dumps(details))
+    source = Upstream.from_settings(spark, folder, file)
+    rows = source.read_day("tape_daily", "as_of_date", date(2024, 1, 30))
+    assert rows.rdd.getNumPartitions() == count and bag(rows) == bag(day)
+    assert max(bag(rows.select(F.spark_partition_id())).values()) < 0.7 * day.count()
+
+
+def test_a_partly_delivered_run_is_completed_without_doubling(spark, database):
+    folder = data_folder("sf0.001")
+    source, tape_day = Upstream(spark, folder), read_snapshot(spark, folder)
+    landed = source.read_day("preload_imports", "imp_date", RUN_DATE)
+    store(database, "p", landed.limit(0))
+    store(database, "t", tape_day.distinct().limit(20))
+    target = Upstream(spark, folder, database, {"preload_imports": "p", "tape_daily": "t"})
+
+    without_import = date(2024, 1, 10)
+    assert source.read_day("preload_imports", "imp_date", without_import).isEmpty()
+    for run_date in (without_import, RUN_DATE):
+        deliver_run(source, target, run_date)
+    assert bag(database.read_table("p")) == bag(landed)
+    assert bag(database.read_table("t")) == bag(tape_day)
+
+
 def test_a_failing_source_leaves_the_target_as_it_was(spark, database, accounts, tmp_path):
     target = str(tmp_path / "copy")
     reloads.reload_contracts(spark, database.table("accounts"), target)

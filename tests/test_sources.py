@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.jobs.reloads import load_documents, reload_table
+from lendlake.jobs.reloads import load_documents, reload_stage, reload_table
 from lendlake.operators.columns import literal_rows
 from lendlake.plans.contracts import change_records, parse_changes
 from lendlake.schemas import CONTRACT_ACTIVITY, CONTRACT_CHANGE, CONTRACTS, INT, TEXT, declare
 from lendlake.sources.exports import export_csv, read_export
+from lendlake.sources.folders import read_table
 from lendlake.sources.keyed import KeyedTable, VersionedTable
 from lendlake.sources.parquet import ParquetTable
 from lendlake.sources.topics import as_feed, decode, encode
@@ -78,7 +79,7 @@ def test_a_partition_is_written_once_unless_that_write_was_cut_off(spark, table)
 
 def test_an_upsert_rewrites_only_the_touched_bucket(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), NOTES, ("part",), buckets=4)
-    keyed.overwrite(literal_rows(spark, [(part, "old") for part in range(40)], NOTES))
+    keyed.reload(literal_rows(spark, [(part, "old") for part in range(40)], NOTES))
     before = set(keyed.read().inputFiles())
     keyed.upsert(literal_rows(spark, [(7, "new")], NOTES))
     assert by_key(keyed.read(), "part", "note") == {**dict.fromkeys(range(40), "old"), 7: "new"}
@@ -87,33 +88,42 @@ def test_an_upsert_rewrites_only_the_touched_bucket(spark, tmp_path):
     resized, row = replace(keyed, buckets=5), literal_rows(spark, [(7, "newer")], NOTES)
     with pytest.raises(ValueError, match="has 4 buckets"):
         resized.upsert(row)
-    resized.overwrite(row)
+    resized.reload(row)
     resized.upsert(row)
     assert bag(resized.read()) == bag(row)
 
 
-def test_small_batches_of_versions_leave_the_buckets_alone_until_they_add_up(spark, tmp_path):
-    def notes(parts, prefix):
-        text = F.concat(F.lit(prefix), F.sha1(F.col("id").cast("string")))
-        return spark.range(parts).select(F.col("id").alias("part"), text.alias("note"))
-
-    def prefixes(rows):
-        return bag(rows.select(F.col("note").substr(1, 1)))
+def test_versions_count_at_once_and_compacting_them_changes_no_answer(spark, tmp_path):
+    def notes(parts, note):
+        return spark.range(parts).select(F.col("id").alias("part"), F.lit(note).alias("note"))
 
     table = VersionedTable(spark, str(tmp_path / "versions"), NOTES, ("part",), 2, ("note",))
-    table.overwrite(notes(5000, "b"))
+    table.reload(notes(50, "b"))
     table.add_versions(notes(10, "c"))
-    table.add_versions(notes(20, "a"))
-    assert prefixes(table.read()) == {("c",): 10, ("b",): 4990}
-    assert prefixes(spark.read.parquet(table.path)) == {("b",): 5000}
+    table.add_versions(notes(60, "a"))
+    expected = {("c",): 10, ("b",): 40, ("a",): 10}
+    assert bag(table.read(), "note") == expected
 
+    with stopped_at(ParquetTable, "clear"):
+        table.compact()
+    assert bag(table.read(), "note") == bag(spark.read.parquet(table.path), "note") == expected
     table.upsert(notes(3, "0"))
-    assert prefixes(table.read()) == {("0",): 3, ("c",): 7, ("b",): 4990}
+    assert bag(table.read(), "note") == {**expected, ("0",): 3, ("c",): 7}
 
-    with stopped_at(ParquetTable, "clear"):
-        table.add_versions(notes(1000, "d"))
-    for rows in (table.read(), spark.read.parquet(table.path)):
-        assert prefixes(rows) == {("d",): 1000, ("b",): 4000}
+
+def test_every_reader_sees_one_row_upserted_into_a_large_stage(spark, warehouse, sample):
+    stage, rows = warehouse.stage(), read_table(spark, sample, "contract_stage")
+    stage.create_view("live_stage")
+    reload_stage(rows, stage)
+    buckets = sorted(spark.read.parquet(stage.path).inputFiles())
+    change = {"orderid": rows.first().orderid, "soldto": "new", "cdc_field": datetime(2030, 1, 1)}
+    stage.add_versions(frame(spark, stage.schema, change))
+
+    assert sorted(spark.read.parquet(stage.path).inputFiles()) == buckets
+    expected = {**by_key(rows, "orderid", "soldto"), change["orderid"]: "new"}
+    as_source = read_table(spark, warehouse.root, "contract_stage")
+    for seen in (stage.read(), as_source, spark.newSession().table("live_stage")):
+        assert by_key(seen, "orderid", "soldto") == expected
 
 
 def test_a_reload_keeps_the_stored_definition(spark, tmp_path):
@@ -127,6 +137,31 @@ def test_a_reload_keeps_the_stored_definition(spark, tmp_path):
     assert bag(spark.read.parquet(target)) == {(2, "new"): 1}
 
 
+def test_a_failing_reload_leaves_the_old_rows_and_definition(spark, tmp_path):
+    target = str(tmp_path / "target")
+    reload_table(literal_rows(spark, [(1, "old")], NOTES), target)
+    note = F.when(F.col("id") == 7, F.raise_error("bad row")).otherwise("new")
+    with pytest.raises(Exception, match="bad row"):
+        reload_table(spark.range(9).select(note.alias("note"), F.col("id").alias("part")), target)
+    assert spark.read.parquet(target).schema == NOTES
+    assert bag(spark.read.parquet(target)) == {(1, "old"): 1}
+
+
+def test_a_reload_stopped_in_mid_swap_is_finished_by_the_next_run(spark, tmp_path):
+    target = str(tmp_path / "target")
+    reload_table(literal_rows(spark, [(1, "old")], NOTES), target)
+    with stopped_at(ParquetTable, "overwrite", call=2):
+        reload_table(literal_rows(spark, [(2, "new")], NOTES), target)
+    # The worst moment: Spark has dropped the old files and written none.
+    with pytest.raises(Exception, match="cut off"):
+        ParquetTable(spark, target, NOTES).overwrite(
+            spark.range(1).selectExpr("id AS part", "raise_error('cut off') AS note")
+        )
+    with pytest.raises(ValueError, match="part"):
+        reload_table(spark.range(1), target)
+    assert bag(spark.read.parquet(target)) == {(2, "new"): 1}
+
+
 @pytest.mark.parametrize("write", [reload_table, export_csv])
 @pytest.mark.parametrize("target", ["", "team", "team/minutes.txt"])
 def test_a_path_that_holds_something_else_is_not_replaced(spark, tmp_path, write, target):
@@ -196,6 +231,11 @@ DOCUMENTS = {
     f"[{{{VALID}}}]": "no JSON object",
     f"{{{VALID}}} and more": "no JSON object",
     f"{{{VALID}}}}}": "no JSON object",
+    f'{{{VALID}}},"SOLDTO":"x"': "no JSON object",
+    f'{{{VALID}}},"closed":true}} junk': "no JSON object",
+    f'{{{VALID}}},{{"seal":"forged"}}] junk': "no JSON object",
+    f"{{{VALID}}},{{{VALID}}}": "no JSON object",
+    f'{{{VALID}, "SOLDAMT": 1e999}}': "a field does not fit its type",
     f'{{{VALID}, "SOLDAMT": "n/a"}}': "a field does not fit its type",
     f'{{{VALID}, "SOLDAMT": "NaN"}}': "a field does not fit its type",
     f'{{{VALID}, "SOLDDATE": "2024-02-30"}}': "a field does not fit its type",
@@ -247,8 +287,10 @@ def test_an_empty_export_replaces_the_last_one_with_a_header(spark, tmp_path):
     assert csv_texts(tmp_path) == ["orderid\n"]
 
 
-def test_a_large_export_is_split_and_not_cut(spark, tmp_path):
+@pytest.mark.parametrize(("options", "files"), [({}, 1), ({"files": 3}, 3)])
+def test_an_export_is_one_file_unless_the_caller_wants_more(spark, tmp_path, options, files):
     rows = spark.range(100).select(F.col("id").cast("string").alias("orderid"))
-    export_csv(rows, str(tmp_path), rows_per_file=40)
-    assert len(csv_texts(tmp_path)) == 3
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        export_csv(rows, str(tmp_path), **options)
+    assert len(csv_texts(tmp_path)) == files
     assert bag(read_export(spark, str(tmp_path), IDS)) == bag(rows)
