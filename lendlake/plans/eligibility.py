@@ -25,7 +25,7 @@ from lendlake.functions.money import (
     ratio_exceeds,
     total,
 )
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import splittable
 from lendlake.operators.spells import spells
 from lendlake.rules import CreditRules
 
@@ -95,14 +95,12 @@ def client_flags(tape: DataFrame, rules: CreditRules = CreditRules()) -> DataFra
 def tape_with_eligibility(tape: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Every tape row with its client's flag for that day; null for a row without a client.
 
-    The flags come from a scan of six columns, and only the ineligible clients are joined back.
-    The wide rows are not shuffled while those are few enough to broadcast, and are salted by
-    order once they are not.
+    Nothing is computed until the result is read, so flags and rows always come from the same tape,
+    and a filter on the day prunes both scans. The flags need six columns. Spark broadcasts them
+    while they are few, and otherwise splits the partitions of a hot client.
     """
-    ineligible = client_flags(tape, rules).filter(F.col("spv_eligible") == "No")
-    flag = F.when(F.col("contracthostid").isNotNull(), F.coalesce("spv_eligible", F.lit("Yes")))
-    flagged = lookup(tape, ineligible, CLIENT_DAY, spread_by=F.col("orderid"))
-    return flagged.select(*tape.columns, flag.alias("spv_eligible"))
+    flagged = tape.join(splittable(client_flags(tape, rules)), list(CLIENT_DAY), "left")
+    return flagged.select(*tape.columns, "spv_eligible")
 
 
 def pool_eligible_balance(tape: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:

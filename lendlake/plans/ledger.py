@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import compact_date
 from lendlake.functions.text import digits_only, parse_moment, parse_price, preview
-from lendlake.operators.joins import lookup, repeat_rows
+from lendlake.operators.joins import lookup, repeat_rows, splittable
 from lendlake.rules import LedgerRules
 from lendlake.schemas import AMOUNT
 
@@ -151,9 +151,16 @@ def with_offset_counts(
     rows: DataFrame, txns: DataFrame, rules: LedgerRules = LedgerRules()
 ) -> DataFrame:
     """Add ``offset_count`` and ``preload_amount``, which any offset, however small, makes 0."""
-    counts = offsets(txns, rules).groupBy(*OFFSET_KEY).agg(F.count("*").alias("offset_count"))
+    return _with_preload_amount(lookup(rows, _offset_counts(txns, rules), OFFSET_KEY))
+
+
+def _offset_counts(txns: DataFrame, rules: LedgerRules) -> DataFrame:
+    return offsets(txns, rules).groupBy(*OFFSET_KEY).agg(F.count("*").alias("offset_count"))
+
+
+def _with_preload_amount(rows: DataFrame) -> DataFrame:
     still_open = F.when(F.col("offset_count").isNull(), F.col("transaction_amount")).otherwise(0)
-    return lookup(rows, counts, OFFSET_KEY).withColumns(
+    return rows.withColumns(
         {
             "preload_amount": still_open.cast(AMOUNT),
             "offset_count": F.coalesce("offset_count", F.lit(0)),
@@ -173,7 +180,8 @@ def cash_fact(
 
     A transaction has a row for each combination of its postings and offsets, so summing its
     amount here over-counts. Offsets and repeated postings are counted before the joins and
-    multiplied out after them, which keeps that fan-out out of the join tasks.
+    multiplied out after them, which keeps that fan-out out of the join tasks. Offsets are matched
+    on the key columns alone, so the whole rows move three times: by account, batch and number.
     """
     distinct_postings = (
         postings.groupBy("transrefno", "transcode", "gl_credit_string", "gl_debit_string")
@@ -181,11 +189,13 @@ def cash_fact(
         .withColumn("gl_transrefno", F.col("transrefno"))
     )
     known_batches = batches.withColumn("known_batch_no", F.col("batch_no"))
-    facts = (
-        with_offset_counts(cash_rows(txns, codes, rules).select(*txns.columns), txns, rules)
-        .join(accounts.select("acctrefno", "loan_number"), "acctrefno")
+    cash = cash_rows(txns, codes, rules).select(*txns.columns)
+    offset = cash.join(splittable(_offset_counts(txns, rules)), list(OFFSET_KEY))
+    facts = _with_preload_amount(
+        cash.join(accounts.select("acctrefno", "loan_number"), "acctrefno")
         .join(known_batches, "batch_no", "left")
         .drop("batch_no")
+        .join(offset.select("transrefno", "offset_count"), "transrefno", "left")
         .join(distinct_postings, "transrefno", "left")
     )
     copies = F.greatest("offset_count", F.lit(1)) * F.coalesce("posting_copies", F.lit(1))

@@ -3,7 +3,9 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from lendlake.jobs.views import create_eligibility_view
 from lendlake.plans import eligibility
 from lendlake.queries.eligibility import ELIGIBILITY_VIEW, tape_with_eligibility
 from lendlake.rules import CreditRules
@@ -95,3 +97,40 @@ def test_the_view_holds_the_whole_tape_unchanged(spark, rough, threshold):
         view = spark.sql(f"SELECT * FROM {ELIGIBILITY_VIEW}")
         assert view.columns == [*TAPE.names, "spv_eligible"]
         assert bag(view, *TAPE.names) == bag(tape)
+
+
+def test_defining_the_report_reads_no_row(spark, sample):
+    tape = read_table(spark, sample, "tape_daily")
+    unreadable = tape.withColumn("spv", F.raise_error("a row was read").cast("double"))
+    assert "spv_eligible" in eligibility.tape_with_eligibility(unreadable).columns
+
+
+def test_a_day_inserted_after_the_report_was_defined_is_judged_too(spark, tmp_path):
+    tape_of(spark, {"a": [order(0, 1)]}).write.saveAsTable("grown_tape", path=str(tmp_path / "t"))
+    report = eligibility.tape_with_eligibility(spark.table("grown_tape"))
+    report.createOrReplaceTempView("grown_funding")
+    later = date(2024, 1, 31)
+    tape_of(spark, {"a": [order(200, 1, as_of_date=later)]}).write.insertInto("grown_tape")
+    flags = by_key(spark.table("grown_funding"), "as_of_date", "spv_eligible")
+    assert flags == {DAY: "Yes", later: "No"}
+
+
+def test_the_catalog_view_follows_every_load_in_another_session(spark, warehouse, rough):
+    rules = CreditRules(delinquency_limit=Decimal("0.1"), blocked_clients=("5", "it's\\"))
+    history, reader = warehouse.table("tape_daily"), spark.newSession()
+    create_eligibility_view(history, "funding", rules)
+    assert reader.table("funding").isEmpty()
+
+    edges = {
+        "it's\\": [order(0, 1)],
+        "at the limit": [order(60, 10), order(0, 90)],
+        "in credit": [order(60, -11), order(0, -89)],
+    }
+    for load in (read_table(spark, rough, "tape_daily"), tape_of(spark, edges)):
+        history.append(load)
+        expected = eligibility.tape_with_eligibility(history.read(), rules)
+        assert bag(reader.table("funding")) == bag(expected)
+
+    history.append(tape_of(spark, {"cancelled": [order(60, 5), order(0, -5)]}))
+    with pytest.raises(PySparkException, match="division by zero"):
+        reader.table("funding").collect()

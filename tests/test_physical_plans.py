@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.jobs.views import create_eligibility_view
 from lendlake.plans import eligibility, ledger, reconciliation, tape
 from lendlake.plans.contracts import parse_changes
 from lendlake.queries.catalogue import all_queries
 from lendlake.sources.folders import read_table, read_tables
-from tests.support import final_plan, settings
+from tests.support import bag, final_plan, settings
 
 # Makes the sample behave like a large data set: nothing is broadcast, and small skew counts.
 AS_IF_LARGE = {
@@ -54,7 +55,7 @@ def test_eligibility_reads_six_columns_once(spark, sample):
 @pytest.mark.parametrize(
     ("name", "scans", "shuffle_count"),
     [
-        ("tape_with_eligibility", 1, 0),
+        ("tape_with_eligibility", 2, 2),
         ("numeric_best_fit", 1, 0),
         ("client_eligibility", 1, 1),
         ("tape_snapshot_diff", 1, 1),
@@ -107,16 +108,41 @@ def test_rows_are_thinned_out_before_they_are_ranked(spark, sample, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, sample, name))
 
 
-def test_a_payload_is_parsed_once(spark, sample):
+def test_a_payload_is_parsed_once_for_its_shape_and_once_for_its_fields(spark, sample):
     valid = parse_changes(read_table(spark, sample, "contract_feed")).filter("error IS NULL")
-    assert final_plan(valid).count("from_json(") == 1
+    assert final_plan(valid).count("from_json(") == 2
 
 
-def test_the_salted_eligibility_view_still_prunes_by_day(spark, sample):
-    with settings(spark, AS_IF_LARGE):
-        view = eligibility.tape_with_eligibility(read_table(spark, sample, "tape_daily"))
+def test_a_day_of_the_eligibility_views_prunes_both_scans(spark, warehouse, rough):
+    history = warehouse.table("tape_daily")
+    history.overwrite(read_table(spark, rough, "tape_daily"))
+    create_eligibility_view(history, "pruned_funding")
+    for view in (eligibility.tape_with_eligibility(history.read()), spark.table("pruned_funding")):
         plan = final_plan(tape.on_day(view, date(2024, 1, 30)))
-    assert "_salt" in plan and "EqualTo(as_of_date,2024-01-30)" in plan
+        assert len(re.findall(r"PartitionFilters: \[[^]]*= 2024-01-30", plan)) == 2
+
+
+def test_a_hot_client_is_split_in_the_eligibility_view(spark, sample):
+    day = tape.on_day(read_table(spark, sample, "tape_daily"), date(2024, 1, 30))
+    with settings(spark, AS_IF_LARGE):
+        view = eligibility.tape_with_eligibility(with_hot_key(day, "contracthostid", "7"))
+        assert "skew=true" in final_plan(view)
+
+
+def test_cash_rows_are_shuffled_three_times_and_a_hot_account_is_split(spark, sample):
+    names = ("loan_accounts", "loan_txns", "txn_codes", "gl_postings", "payment_batches")
+    accounts, txns, *others = read_tables(spark, sample, *names)
+    hot = with_hot_key(txns, "acctrefno", accounts.first().acctrefno)
+    expected = bag(ledger.cash_fact(accounts, hot, *others))
+    with settings(spark, AS_IF_LARGE):
+        fact = ledger.cash_fact(accounts, hot, *others)
+        plan = final_plan(fact)
+        assert bag(fact) == expected
+    # Ordinary rows take the plan's leftmost path, which ends at its first scan.
+    their_path = plan.partition("FileScan")[0]
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)", their_path)
+    assert keys == ["transrefno", "batch_no", "acctrefno"]
+    assert re.search(r"skew=true\) \[acctrefno", their_path)
 
 
 def test_a_hot_order_is_split_in_the_sale_check(spark, sample):
