@@ -51,6 +51,13 @@ def staged_load(rows: DataFrame, stage: ParquetTable, target: ParquetTable, load
     return count
 
 
+def require_credit_standing(day_rows: DataFrame) -> None:
+    """Refuse a day on which no row could count as performing, so that no client could be late."""
+    judged = day_rows.dropna(subset=["empstatus", "pcpddays"])
+    if judged.isEmpty() and not day_rows.isEmpty():
+        raise CheckFailed("no row has an employment status and days past due; nothing is published")
+
+
 def publish_day(view: DataFrame, history: ParquetTable, day: date, guard: DataFrame) -> bool:
     """Make the view's rows of ``day`` that day of the history, unless ``guard`` has no rows."""
     if guard.isEmpty():

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.logic import is_true
 from lendlake.functions.money import cents, cents_or_zero, total, zero
 from lendlake.operators.dedupe import keep_latest
+from lendlake.operators.joins import splittable
 from lendlake.plans.accounting import account_orders, balance_effect
 from lendlake.plans.contracts import change_time
 from lendlake.plans.ledger import with_codes
@@ -27,11 +28,28 @@ SOURCES = (
     "preload_imports",
 )
 
+# The tables that describe an order further, in the order in which they follow the day.
+DESCRIBING_SOURCES = ("tape_daily", "party_records", "contract_buybacks")
+
+# Each type of party: the tape column that names it, and the columns that its record gives.
+_PARTIES = {
+    "CLIENT": (
+        "contracthostid",
+        ("account_name", "client_grade", "industry", "backup_payment_client", "gracedays"),
+    ),
+    "BORROWER": (
+        "orderid",
+        (
+            "channel", "pmttype", "order_type", "salary", "hiredate", "empstatus", "termstatus",
+            "termdate", "bankrupttype",
+        ),
+    ),
+}
+
 # What neither the contracts nor the ledger know: the employer, the borrower's job, the channel.
 DESCRIPTIVE_COLUMNS = (
-    "account_name", "client_grade", "industry", "channel", "backup_payment_client", "salary",
-    "salary_range", "pmttype", "tenure", "bankrupttype", "termstatus", "termdate", "empstatus",
-    "hiredate", "modification_flg", "exclusionreason", "gracedays", "order_type",
+    *(name for _, names in _PARTIES.values() for name in names),
+    "salary_range", "tenure", "modification_flg", "exclusionreason",
 )
 
 # Pay cycles by their number of paydays in a year.
@@ -67,12 +85,15 @@ def derive_tape_day(
     preloads: DataFrame,
     day: date,
     earlier_tape: DataFrame | None = None,
+    parties: DataFrame | None = None,
+    buybacks: DataFrame | None = None,
     rules: TapeRules = TapeRules(),
 ) -> DataFrame:
     """One tape row for each contract that is open on ``day`` or closed shortly before it.
 
-    :data:`DESCRIPTIVE_COLUMNS` are carried over from each order's last row in ``earlier_tape``,
-    and are null without one. No source records buy-backs, so ``repurchased_in_month`` is null.
+    :data:`DESCRIPTIVE_COLUMNS` come from the client's and the borrower's record in ``parties``
+    that was valid on the day. Those that no record gives are carried over from the order's own
+    last row in ``earlier_tape``, however old. ``repurchased_in_month`` is null without ``buybacks``.
     Every input is reduced to one row per order before it is joined.
     """
     existing = contracts.filter(~is_true(F.col("creationdate").cast("date") > day))
@@ -97,8 +118,27 @@ def derive_tape_day(
         described = known.select("orderid", "as_of_date", *DESCRIPTIVE_COLUMNS)
         latest = keep_latest(described, ["orderid"], ["as_of_date"]).drop("as_of_date")
         rows = rows.join(latest, "orderid", "left")
-    unknown = dict.fromkeys(set(TAPE.names) - set(rows.columns), F.lit(None))
-    return rows.withColumns(unknown).select(*(F.col(f.name).cast(f.dataType) for f in TAPE))
+    if buybacks is not None:
+        in_month = buybacks.filter(F.col("buyback_date").between(day.replace(day=1), day))
+        paid = in_month.groupBy("orderid").agg(total("buyback_amount").alias("bought_back"))
+        rows = rows.join(paid, "orderid", "left")
+        rows = rows.withColumn("repurchased_in_month", cents_or_zero("bought_back"))
+    rows = rows.withColumns({name: F.lit(None) for name in TAPE.names if name not in rows.columns})
+    if parties is not None:
+        rows = _with_party_records(rows, parties, day)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in TAPE))
+
+
+def _with_party_records(rows: DataFrame, parties: DataFrame, day: date) -> DataFrame:
+    """A party's latest record up to ``day`` replaces all the columns that it gives."""
+    for kind, (key, names) in _PARTIES.items():
+        versions = parties.filter((F.col("party_type") == kind) & (F.col("valid_from") <= day))
+        latest = F.max_by(F.struct(*names), F.struct("valid_from", "record_id")).alias("record")
+        records = versions.groupBy(F.col("party_id").alias(key)).agg(latest)
+        known = F.coalesce("record", F.struct(*names))
+        joined = rows.join(splittable(records), key, "left")
+        rows = joined.withColumns({name: known[name] for name in names}).drop("record")
+    return rows
 
 
 def _ledger_position(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.jobs import tape_loads
 from lendlake.plans import tape
-from lendlake.plans.derivation import SOURCES, derive_tape_day
+from lendlake.plans.derivation import DESCRIBING_SOURCES, SOURCES, derive_tape_day
 from lendlake.queries.defaults import REPORT_COLUMNS, RUN_DATE
 from lendlake.queries.sql_parts import MERGED, REPORT_COLUMN_LIST, cents, month
 from lendlake.rules import snapshot_day
@@ -97,7 +97,9 @@ FROM numbered GROUP BY orderid, soldto, soldpool, run
 
 def daily_tape_derivation(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The run's snapshot, derived from contracts, ledger and preloads, as ``derived_tape_day``."""
-    derived = derive_tape_day(*read_tables(spark, folder, *SOURCES), snapshot_day(run_date))
+    sources = read_tables(spark, folder, *SOURCES)
+    describing = read_tables(spark, folder, *DESCRIBING_SOURCES)
+    derived = derive_tape_day(*sources, snapshot_day(run_date), *describing)
     derived.createOrReplaceTempView(DERIVED_DAY_VIEW)
     return spark.table(DERIVED_DAY_VIEW)
 

@@ -2,15 +2,20 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake import schemas
+from lendlake.jobs.errors import CheckFailed
+from lendlake.jobs.tape_loads import require_credit_standing
 from lendlake.operators.dedupe import keep_latest
 from lendlake.plans.derivation import derive_tape_day
+from lendlake.plans.eligibility import client_flags
 from lendlake.plans.tape import failures_per_day, with_failed_rules
 from lendlake.queries.reconciliation import read_snapshot
 from lendlake.queries.tape import daily_tape_derivation
+from lendlake.session import checkpoint
 from lendlake.sources.folders import read_table
-from tests.support import bag, frame
+from tests.support import bag, data_folder, frame
 
 
 @pytest.fixture
@@ -76,3 +81,39 @@ def test_a_derived_day_agrees_with_the_published_one(spark, sample):
     assert len(both) > 0.95 * max(len(derived), len(published))
     for column in ("balance", "cash_applied_total", "preloads", "spv", "status", "eligible"):
         assert (derived[column][both] == published[column][both]).mean() > 0.9, column
+
+
+def test_a_derived_day_is_whole_and_bars_the_clients_that_the_published_one_bars(spark):
+    folder = data_folder("sf0.1")
+    derived = checkpoint(daily_tape_derivation(spark, folder))
+    assert all(derived.agg(*map(F.count, derived.columns)).first())
+    found, barred = (
+        set(bag(client_flags(rows).filter("spv_eligible = 'No'"), "contracthostid"))
+        for rows in (derived, read_snapshot(spark, folder))
+    )
+    # A few clients are on the tape alone, and no source could bring them into a derived day.
+    barred &= set(bag(read_table(spark, folder, "contract_master"), "contracthostid"))
+    assert len(found & barred) > 0.85 * max(len(barred), len(found))
+
+
+def test_the_valid_party_record_wins_over_the_carried_row(spark, derive):
+    earlier = {"as_of_date": date(2023, 9, 30), "bankrupttype": "old", "salary_range": "carried"}
+    versions = [(1, 2, "draft"), (2, 2, "corrected"), (3, 1, "older"), (4, 31, "future")]
+    parties = (
+        {"record_id": number, "valid_from": date(2024, 1, day), "empstatus": status}
+        for number, day, status in versions
+    )
+    bought = ({"buyback_date": day} for day in (date(2023, 12, 31), *[date(2024, 1, 1)] * 2))
+    derived = derive(
+        date(2024, 1, 30),
+        frame(spark, schemas.TAPE, earlier, orderid="o"),
+        frame(spark, schemas.PARTY_RECORDS, *parties, party_type="BORROWER", party_id="o"),
+        frame(spark, schemas.BUYBACKS, *bought, orderid="o", buyback_amount=Decimal(5)),
+    )
+    found = bag(derived, "empstatus", "bankrupttype", "salary_range", "repurchased_in_month")
+    assert found == {("corrected", None, "carried", 10): 1}
+
+
+def test_a_day_without_any_employment_status_is_refused(derive):
+    with pytest.raises(CheckFailed, match="employment status"):
+        require_credit_standing(derive(date(2024, 1, 30)))
