@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +16,27 @@ def write_batch(table: ParquetTable, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
 
-def earlier_rows(table: ParquetTable, batch: DataFrame, batch_id: int) -> DataFrame:
+def earlier_rows(
+    table: ParquetTable, batch: DataFrame, batch_id: int, slot: str | None = None
+) -> DataFrame:
     """What earlier batches wrote to the partitions that ``batch`` falls into.
 
+    ``slot`` names a column that divides each day into a few stretches of time. Only those that
+    the batch touches are read, and the files of all others are skipped by their statistics.
     The batch's own rows from a failed attempt are left out, so a replay decides as it did.
     """
-    return table.read_partitions(table.partitions_of(batch)).filter(F.col("batch_id") < batch_id)
+    rows = table.read_partitions(table.partitions_of(batch)).filter(F.col("batch_id") < batch_id)
+    if slot is None:
+        return rows
+    return rows.filter(F.col(slot).isin([row[0] for row in batch.select(slot).distinct().collect()]))
+
+
+def compact_days(table: ParquetTable, days: Sequence[date]) -> None:
+    """Merge the batch folders of each day. Run it while the table's stream is stopped.
+
+    The newest batch keeps its own folder, because the stream may still replay it.
+    """
+    newest = table.read_partitions(days).agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        merged = F.when(F.col("batch_id") == newest, newest).otherwise(-1)
+        table.update(days, lambda rows: rows.withColumn("batch_id", merged))

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendlake.functions.dates import timestamp_literal
 from lendlake.jobs.extracts import POLL_MESSAGE
 from lendlake.operators.sets import union_all
 from lendlake.plans.contracts import parse_changes
 from lendlake.plans.reconciliation import differs_from_bounds, sale_field_bounds
 from lendlake.rules import SALE_FIELDS, VERSION_ORDER
 from lendlake.session import checkpoint, checkpoint_as_table
-from lendlake.sources.keyed import KeyedTable, VersionedTable
+from lendlake.sources.keyed import KeyedTable, VersionedTable, replace_by_key
 from lendlake.sources.parquet import ParquetTable
 from lendlake.sources.topics import decode
 from lendlake.streaming.batches import earlier_rows, write_batch
 from lendlake.streaming.runtime import StreamRun
 
+_SLOT_MINUTES = 15
+
 
 def upsert_stage(
     feed: DataFrame, stage: VersionedTable, errors: ParquetTable, run: StreamRun
@@ -44,14 +47,15 @@ def route_messages(
 ) -> StreamingQuery:
     """Write each message once: typed to ``good``, or with its raw payload to ``errors``.
 
-    A replay has its original's arrival time, so only those days of the outputs are searched for
-    it, and no state grows with the feed.
+    A replay has its original's arrival time, so only those quarters of an hour are searched for
+    it in the outputs, and no state grows with the feed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = checkpoint(_with_arrival_date(batch.distinct(), "arrived_at"))
+        messages = checkpoint(_with_arrival_slot(batch.distinct(), "arrived_at"))
         seen = union_all(
-            earlier_rows(table, messages, batch_id).select("msg_offset") for table in (good, errors)
+            earlier_rows(table, messages, batch_id, "arrival_slot").select("msg_offset")
+            for table in (good, errors)
         )
         new = checkpoint(parse_changes(messages.join(seen, "msg_offset", "left_anti")))
         write_batch(good, new.filter(F.col("error").isNull()), batch_id)
@@ -70,7 +74,7 @@ def count_arrivals(
     """Keep the deliveries, distinct messages and distinct keys of each window in ``windows``.
 
     Exact distinct counts need every offset, however late a replay comes. They are kept in
-    ``arrivals`` instead of in stream state, and only the days that a batch touches are recounted.
+    ``arrivals`` instead of in stream state, and a batch recounts only the windows that it touches.
     """
     window = F.window("arrived_at", f"{length // timedelta(seconds=1)} seconds")
 
@@ -80,18 +84,19 @@ def count_arrivals(
             .agg(F.count("*").alias("deliveries"))
             .withColumn("window_start", F.col("window.start"))
         )
-        new = checkpoint(_with_arrival_date(deliveries.drop("window"), "window_start"))
+        new = checkpoint(_with_arrival_slot(deliveries.drop("window"), "window_start"))
         write_batch(arrivals, new, batch_id)
         counts = (
-            union_all([earlier_rows(arrivals, new, batch_id), new])
+            union_all([earlier_rows(arrivals, new, batch_id, "arrival_slot"), new])
             .groupBy("arrival_date", "window_start")
             .agg(
                 F.sum("deliveries").alias("deliveries"),
                 F.count_distinct("msg_offset").alias("messages"),
                 F.count_distinct("msg_key").alias("key_count"),
             )
+            .withColumn("window_end", F.col("window_start") + length)
         )
-        windows.replace_partitions(counts.withColumn("window_end", F.col("window_start") + length))
+        windows.merge(counts, replace_by_key(["window_start"]))
 
     return run.each_batch(feed, write)
 
@@ -103,6 +108,7 @@ def alert_on_sale_mismatches(
 
     The stream's state is the newest message of each order, so a late older one changes nothing.
     An order is compared when a message for it comes, so another tape day needs a new checkpoint.
+    Only alerts that are raised, changed or cleared are written.
     """
     bounds = checkpoint_as_table(sale_field_bounds(tape_day))
     newest = (
@@ -113,12 +119,21 @@ def alert_on_sale_mismatches(
         .select("orderid", "message.*")
     )
 
-    def raise_or_clear(standing: DataFrame, updated: DataFrame) -> DataFrame:
-        raised = updated.join(bounds, "orderid").filter(differs_from_bounds())
-        untouched = standing.join(updated, "orderid", "left_anti")
-        return untouched.unionByName(raised.select(*standing.columns))
+    def apply(standing: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = standing.join(changes, "orderid", "left_anti")
+        return untouched.unionByName(changes.filter("raised").drop("raised"))
+
+    def write(batch: DataFrame, _: int) -> None:
+        updated = checkpoint(batch)
+        standing = alerts.read_keys(updated)
+        due = updated.join(bounds, "orderid").filter(differs_from_bounds()).select(*standing.columns)
+        raised = due.subtract(standing).withColumn("raised", F.lit(True))
+        cleared = standing.join(due, "orderid", "left_anti").withColumn("raised", F.lit(False))
+        alerts.merge(raised.unionByName(cleared), apply)
 
-    return run.each_batch(newest, lambda batch, _: alerts.merge(batch, raise_or_clear), "update")
+    # What stands is read before each merge, so a merge that was cut off must be finished first.
+    alerts.recover()
+    return run.each_batch(newest, write, "update")
 
 
 def consume_full_polls(messages: DataFrame, latest: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -136,5 +151,9 @@ def consume_full_polls(messages: DataFrame, latest: KeyedTable, run: StreamRun)
     return run.each_batch(contracts, lambda batch, _: latest.upsert(batch), "update")
 
 
-def _with_arrival_date(rows: DataFrame, moment: str) -> DataFrame:
-    return rows.withColumn("arrival_date", F.col(moment).cast("date"))
+def _with_arrival_slot(rows: DataFrame, moment: str) -> DataFrame:
+    """Add the day and a numbered stretch of it; Parquet cannot skip by a zone-less timestamp."""
+    minutes = F.timestamp_diff("MINUTE", timestamp_literal(datetime(1970, 1, 1)), moment)
+    return rows.withColumns(
+        {"arrival_date": F.col(moment).cast("date"), "arrival_slot": F.floor(minutes / _SLOT_MINUTES)}
+    )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lendlake.plans import ledger
 from lendlake.plans.monitoring import preload_totals
 from lendlake.rules import LedgerRules
+from lendlake.sources import storage
 from lendlake.sources.parquet import ParquetTable
 from lendlake.streaming.runtime import StreamRun
 
@@ -22,19 +27,25 @@ def track_preload_totals(
     )
 
 
-def offset_pairs(txns: DataFrame, spread: int = 1, rules: LedgerRules = LedgerRules()) -> DataFrame:
+def offset_pairs(
+    txns: DataFrame,
+    hot_accounts: Sequence[int] = (),
+    spread: int = 1,
+    rules: LedgerRules = LedgerRules(),
+) -> DataFrame:
     """Each preload with each offset of the same account and reference number.
 
-    A stream join cannot split a hot key while it runs, so every key is spread over a grid of
-    ``spread`` by ``spread`` cells. A preload is copied along one row and an offset along one
-    column, and so each pair meets in exactly one cell.
+    A stream join cannot split a hot key while it runs, so each key of the ``hot_accounts`` is
+    spread over a grid of ``spread`` by ``spread`` cells. A preload is copied along one row and an
+    offset along one column, and so each pair meets in exactly one cell. Other keys have one cell.
     """
+    sides = F.when(F.col("acctrefno").isin(list(hot_accounts)), spread).otherwise(1)
 
     def side(rows: DataFrame, name: str, fixed: str, copied: str) -> DataFrame:
         return rows.select(
             *ledger.OFFSET_KEY,
-            F.pmod(F.xxhash64("transrefno"), spread).cast("int").alias(fixed),
-            F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(copied),
+            F.pmod(F.xxhash64("transrefno"), sides).cast("int").alias(fixed),
+            F.explode(F.sequence(F.lit(0), sides - 1)).alias(copied),
             F.col("transrefno").alias(f"{name}_transrefno"),
             F.col("transaction_amount").alias(f"{name}_amt"),
             F.col("transaction_date").alias(f"{name}_date"),
@@ -56,11 +67,19 @@ def match_offsets(
     txns: DataFrame,
     pairs: ParquetTable,
     run: StreamRun,
-    spread: int = 4,
+    hot_accounts: Sequence[int] = (),
     rules: LedgerRules = LedgerRules(),
 ) -> StreamingQuery:
     """Append each preload and offset pair to ``pairs`` once, whichever of the two comes first.
 
-    Any time may pass between them, so both stay in the join's state, ``spread`` times each.
+    Any time may pass between them, so both stay in the join's state, once each. Rows of the
+    ``hot_accounts`` are spread over about as many cells as the state has partitions. That layout
+    is part of the state, so the first run stores it with the checkpoint and later runs keep it.
     """
-    return run.append_to(offset_pairs(txns, spread, rules), pairs.path)
+    spark, note = txns.sparkSession, storage.join(run.checkpoint, "hot-accounts.json")
+    if not storage.read_note(spark, note):
+        partitions = run.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = {"hot_accounts": sorted(hot_accounts), "spread": math.ceil(partitions**0.5)}
+        storage.write_note(spark, note, json.dumps(layout))
+    layout = json.loads(storage.read_note(spark, note))
+    return run.append_to(offset_pairs(txns, **layout, rules=rules), pairs.path)

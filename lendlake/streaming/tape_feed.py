@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.money import cents_or_zero
-from lendlake.operators.joins import lookup
 from lendlake.plans.eligibility import CLIENT_DAY, exposure, provisional_flag, settled
 from lendlake.rules import TAPE_KEY, CreditRules
-from lendlake.session import checkpoint
+from lendlake.session import checkpoint, checkpoint_as_table
 from lendlake.sources.keyed import replace_by_key
 from lendlake.sources.parquet import ParquetTable
 from lendlake.streaming.batches import earlier_rows, write_batch
@@ -28,10 +27,11 @@ def ingest_tape(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Identical copies need a number to tell them apart, and it must not change afterwards.
-        rows = checkpoint(batch.withColumn("row_id", F.monotonically_increasing_id()))
+        rows = checkpoint_as_table(batch.withColumn("row_id", F.monotonically_increasing_id()))
         firsts = checkpoint(rows.groupBy(*TAPE_KEY).agg(F.min("row_id").alias("row_id")))
         accepted = firsts.join(earlier_rows(history, firsts, batch_id), list(TAPE_KEY), "left_anti")
-        marked = lookup(rows, accepted.select("row_id", F.lit(True).alias("accepted")), ["row_id"])
+        marks = accepted.select("row_id", F.lit(True).alias("accepted"))
+        marked = checkpoint(rows.join(marks, "row_id", "left"))
         write_batch(history, marked.filter(F.col("accepted").isNotNull()), batch_id)
         write_batch(rejects, marked.filter(F.col("accepted").isNull()), batch_id)
 

@@ -4,6 +4,8 @@ import json
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -12,8 +14,9 @@ from lendlake import schemas
 from lendlake.jobs.extracts import publish_full_poll
 from lendlake.jobs.reloads import reload_stage
 from lendlake.streaming import contract_feed, preload_feed, tape_feed
+from lendlake.streaming.batches import compact_days, earlier_rows
 from lendlake.streaming.runtime import StreamRun, stream_folder
-from tests.support import Stopped, bag, by_key, frame
+from tests.support import Stopped, bag, by_key, final_plan, frame
 
 DAY = date(2024, 1, 30)
 
@@ -57,6 +60,15 @@ def message(offset, orderid="a", changed=1, arrived=datetime(2024, 1, 30), **fie
     return {"msg_offset": offset, "arrived_at": arrived, "msg_key": orderid, "payload": payload}
 
 
+def broken_messages(orderid):
+    """Made-up messages that would be the order's newest, if they were not spoilt on purpose."""
+    newest = message(90, orderid, 28, SOLDTO="broken")
+    whole = newest["payload"]
+    payloads = [whole + ',"SOLDTO":"x"', whole + ',"closed":true} junk']
+    payloads.append(whole[:-1] + ',"SOLDAMT":1e999}')
+    return [{**newest, "msg_offset": n, "payload": text} for n, text in enumerate(payloads, 90)]
+
+
 def test_the_stage_keeps_the_newest_version(spark, warehouse, feeder):
     stage, errors = warehouse.stage(), warehouse.table("contract_stage_errors")
     changed = {"newer": datetime(2024, 1, 9), "tied": datetime(2024, 1, 5), "undated": None}
@@ -68,6 +80,7 @@ def test_the_stage_keeps_the_newest_version(spark, warehouse, feeder):
         *(message(n, orderid, 5, SOLDTO="feed") for n, orderid in enumerate(changed)),
         message(20, "new", 5, SOLDTO="highest offset"),
         message(21, "new", None, SOLDTO="invalid"),
+        *broken_messages("newer"),
     )
     deliver(message(19, "new", 5, SOLDTO="lower offset"), message(22, "new", 4, SOLDTO="older"))
     assert bag(stage.read(), "orderid", "soldto", "soldpool") == Counter(
@@ -78,7 +91,7 @@ def test_the_stage_keeps_the_newest_version(spark, warehouse, feeder):
             ("new", "highest offset", None),
         ]
     )
-    assert bag(errors.read(), "msg_offset") == {(21,): 1}
+    assert bag(errors.read(), "msg_offset") == {(21,): 1, (90,): 1, (91,): 1, (92,): 1}
 
 
 def test_each_message_is_routed_once(warehouse, feeder):
@@ -103,6 +116,60 @@ def test_late_and_replayed_messages_count_in_their_own_window(warehouse, feeder)
     assert bag(tables[-1].read()) == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "names"),
+    [
+        (contract_feed.count_arrivals, ("feed_arrivals", "feed_windows")),
+        (contract_feed.route_messages, ("contract_changes", "contract_change_errors")),
+    ],
+)
+def test_a_small_batch_reads_only_the_windows_that_it_touches(spark, warehouse, feeder, job, names):
+    looked_up, plans = Counter(), []
+
+    def watched(*arguments):
+        rows = earlier_rows(*arguments)
+        looked_up.update(row.msg_offset for row in rows.collect())
+        plans.append(final_plan(rows))
+        return rows
+
+    deliver = feeder(schemas.CONTRACT_FEED, job, *map(warehouse.table, names))
+    deliver(*(message(hour, arrived=datetime(2024, 1, 30, hour)) for hour in range(24)))
+    with patch.object(contract_feed, "earlier_rows", watched):
+        deliver(message(99, arrived=datetime(2024, 1, 30, 7, 5)))
+    assert set(looked_up) == {7}
+    assert "EqualTo(arrival_slot" in plans[0]
+
+
+def test_compacting_a_day_changes_no_count_even_before_a_replay(spark, warehouse):
+    arrivals, windows = warehouse.table("feed_arrivals"), warehouse.table("feed_windows")
+    inbox, checkpoint = warehouse.folder("inbox"), warehouse.folder("checkpoint")
+
+    def count(run, *offsets):
+        for offset in offsets:
+            frame(spark, schemas.CONTRACT_FEED, message(offset)).write.mode("append").parquet(inbox)
+        feed = stream_folder(spark, inbox, schemas.CONTRACT_FEED, files_per_batch=1)
+        contract_feed.count_arrivals(feed, arrivals, windows, run(checkpoint)).awaitTermination()
+
+    count(StreamRun, 1, 2)
+    with pytest.raises(StreamingQueryException, match="was stopped"):
+        count(StoppingRun, 1)
+    compact_days(arrivals, [DAY])
+    count(StreamRun)
+    assert len(list(Path(arrivals.path).glob("*/batch_id=*"))) == 2
+    assert bag(windows.read(), "deliveries", "messages") == {(3, 2): 1}
+
+
+def test_a_batch_that_changes_no_alert_writes_nothing(spark, warehouse, feeder):
+    tape = frame(spark, schemas.TAPE, {"orderid": "a"}, {"orderid": "b"}, soldto="x")
+    alerts = warehouse.keyed("sale_alerts")
+    deliver = feeder(schemas.CONTRACT_FEED, contract_feed.alert_on_sale_mismatches, tape, alerts)
+    deliver(message(1, "a", 2, SOLDTO="other"))
+    files = sorted(Path(alerts.path).rglob("*"))
+    deliver(message(2, "a", 1, SOLDTO="x"), message(3, "b", SOLDTO="x"), *broken_messages("b"))
+    assert sorted(Path(alerts.path).rglob("*")) == files
+    assert by_key(alerts.read(), "orderid", "msg_offset") == {"a": 1}
+
+
 def test_a_newer_message_clears_an_alert_and_an_older_one_does_not_bring_it_back(
     spark, warehouse, feeder
 ):
@@ -165,7 +232,8 @@ def test_preload_totals_count_repeats_but_not_replays(warehouse, feeder):
     assert bag(totals.read(), "imp_date", "cnt", "preload_amt") == expected
 
 
-def test_offsets_match_whichever_side_comes_first(spark, warehouse):
+@pytest.mark.parametrize(("hot_accounts", "copies"), [([7], 1), ([1], 2)])
+def test_offsets_match_whichever_side_comes_first(spark, warehouse, hot_accounts, copies):
     def preload(number, key="r"):
         return {"transrefno": number, "transaction_code": 510, "transaction_reference_no": key}
 
@@ -183,7 +251,10 @@ def test_offsets_match_whichever_side_comes_first(spark, warehouse):
         txns = frame(spark, schemas.TRANSACTIONS, *rows, acctrefno=1, reversal_transrefno=0)
         txns.write.mode("append").parquet(inbox)
         stream = stream_folder(spark, inbox, schemas.TRANSACTIONS)
-        preload_feed.match_offsets(stream, pairs, run).awaitTermination()
+        query = preload_feed.match_offsets(stream, pairs, run, hot_accounts)
+        query.awaitTermination()
+        hot_accounts = []
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4 * copies
     expected = Counter([(3, 1), (3, 5), (6, 1), (6, 5)])
     assert bag(pairs.read(), "preload_transrefno", "offset_transrefno") == expected
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
