@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.dates import months_apart
+from lendlake.functions.dates import month_of, months_apart
 from lendlake.functions.logic import is_true
 from lendlake.operators.joins import lookup
 from lendlake.session import checkpoint
@@ -16,39 +14,47 @@ from lendlake.session import checkpoint
 PRIOR_MONTHS = 1000
 
 
-def score_prospects(
-    employees: DataFrame, orders: DataFrame, first_month: date, lookback_months: int = 12
-) -> DataFrame:
-    """Score everyone without an order before ``first_month``, for that month and for a year.
+def score_prospects(employees: DataFrame, orders: DataFrame, lookback_months: int = 12) -> DataFrame:
+    """Score everyone who has no order yet at the start of each month, for it and for a year.
 
     ``employees`` has ``employee_id``, ``segment`` and ``spending_power``; ``orders`` has
-    ``employee_id`` and ``ordered_on``. No order from ``first_month`` on is read.
+    ``employee_id`` and ``ordered_on``. ``score_month`` runs from the month after the first order to
+    the month after the newest, which lists today's prospects. A month's scores use only earlier
+    orders, so past months show how well the model would have done.
 
     This is a discrete survival model. A group's monthly rate is its first orders divided by the
     months that its members spent without one, drawn toward the overall rate where data is thin.
     """
-    start = F.lit(first_month)
-    first_orders = (
-        orders.filter(F.col("ordered_on") < start)
-        .groupBy("employee_id")
-        .agg(months_apart(F.min("ordered_on"), start).alias("months_ago"))
-    )
-    people = employees.join(first_orders, "employee_id", "left").withColumn("group", _group())
-    groups = checkpoint(
-        people.filter(~is_true(F.col("months_ago") > lookback_months))
-        .groupBy("group")
+    span = orders.agg(month_of(F.min("ordered_on")), month_of(F.max("ordered_on"))).first()
+    earliest, newest = (F.lit(month).cast("date") for month in span)
+    step = F.expr("INTERVAL 1 MONTH")
+    score_months = F.sequence(earliest + step, newest + step, step)
+    firsts = orders.groupBy("employee_id").agg(month_of(F.min("ordered_on")).alias("first_month"))
+    people = checkpoint(employees.join(firsts, "employee_id", "left").withColumn("group", _group()))
+
+    months_ago = months_apart("first_month", "score_month")
+    has_ordered = is_true(months_ago > 0)
+    watched = F.least(months_apart(earliest, "score_month"), F.lit(lookback_months))
+    waited = F.when(has_ordered, watched + 1 - months_ago).otherwise(watched)
+    groups = (
+        people.groupBy("group", "first_month")
+        .count()
+        .withColumn("score_month", F.explode(score_months))
+        .filter(waited > 0)
+        .groupBy("group", "score_month")
         .agg(
-            F.count("months_ago").alias("first_orders"),
-            F.sum(lookback_months + 1 - F.coalesce("months_ago", F.lit(1))).alias("months_waited"),
+            F.sum(F.col("count") * has_ordered.cast("int")).alias("first_orders"),
+            F.sum(F.col("count") * waited).alias("months_waited"),
         )
     )
-    overall = groups.agg(F.try_divide(F.sum("first_orders"), F.sum("months_waited"))).first()[0]
-    rate = (F.col("first_orders") + PRIOR_MONTHS * (overall or 0.0)) / (
-        F.col("months_waited") + PRIOR_MONTHS
-    )
-    rates = groups.select("group", rate.alias("monthly_propensity"))
-    prospects = lookup(people.filter(F.col("months_ago").isNull()), rates, ["group"])
-    return prospects.select(
+    month = Window.partitionBy("score_month")
+    overall = F.sum("first_orders").over(month) / F.sum("months_waited").over(month)
+    rate = (F.col("first_orders") + PRIOR_MONTHS * overall) / (F.col("months_waited") + PRIOR_MONTHS)
+    rates = groups.select("group", "score_month", rate.alias("monthly_propensity"))
+
+    prospects = people.withColumn("score_month", F.explode(score_months)).filter(~has_ordered)
+    return lookup(prospects, rates, ["group", "score_month"]).select(
+        "score_month",
         "employee_id",
         "segment",
         "monthly_propensity",

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -161,11 +162,13 @@ def test_propensities_recover_the_rates_of_held_out_months(spark):
         for month in range(24)
         if generator.random() < rates[segment]
     ]
-    scores = propensity.score_prospects(
+    history = propensity.score_prospects(
         literal_rows(spark, staff, declare(employee_id=LONG, segment=TEXT, spending_power=DOUBLE)),
         literal_rows(spark, orders, declare(employee_id=LONG, ordered_on=DATE)),
-        date(2023, 1, 1),
-    ).collect()
+    )
+    scores = history.filter(history.score_month == date(2023, 1, 1)).collect()
+    current = history.filter(history.score_month >= date(2024, 1, 1))
+    assert bag(current, "employee_id") == {(n,): 1 for n in set(range(8000)) - dict(orders).keys()}
 
     buyers = {year: {who for who, day in orders if day.year == year} for year in (2022, 2023)}
     assert {row.employee_id for row in scores} == set(range(8000)) - buyers[2022]
@@ -205,6 +208,23 @@ def test_feedback_is_scored_on_held_out_texts_and_sorted_by_subject(spark):
     assert all(len(found_subjects) == 1 for found_subjects in subjects_of_topic.values())
 
 
+def test_a_word_outside_the_commonest_thousands_moves_a_score(spark):
+    # Made-up feedback: 6,859 filler words are each in half of the texts, the opinion in a quarter.
+    filler = " ".join(map("".join, product("abcdefghijklmnopqrs", repeat=3)))
+    rows = [
+        (n, filler * (n % 2) + " superb" * (n < 10), None if n % 10 < 2 else 10 * (n < 10))
+        for n in range(40)
+    ]
+    found = feedback.analyse_feedback(literal_rows(spark, rows, FEEDBACK), topics=2).collect()
+    assert {row.feedback_id for row in found if row.advocacy > 0.5} == set(range(10))
+
+
+def test_a_single_text_among_thousands_gets_its_own_topic(spark):
+    rows = [(n, "parcel late", None) for n in range(5000)] + [(-1, "login broken", None)]
+    found = feedback.analyse_feedback(literal_rows(spark, rows, FEEDBACK), topics=2)
+    assert {"login", "broken"} <= set(by_key(found, "feedback_id", "topic_words")[-1].split(", "))
+
+
 @pytest.mark.parametrize("rating", [None, 0, 10])
 @pytest.mark.parametrize("texts", [[], [None], ["one text", "another", "third"]])
 def test_feedback_with_little_to_learn_from(spark, texts, rating):
