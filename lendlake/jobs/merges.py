@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +13,32 @@ from lendlake.functions.money import total
 from lendlake.operators.dedupe import merge_repeats
 from lendlake.operators.spells import spells
 from lendlake.plans import ledger
+from lendlake.plans.participation import monthly_participation
 from lendlake.rules import LedgerRules
+from lendlake.session import checkpoint
 from lendlake.sources.keyed import KeyedTable
 from lendlake.sources.parquet import ParquetTable
 
+log = logging.getLogger(__name__)
+
 CLIENT_ATTRIBUTES = ("account_name", "client_grade", "industry")
 
 
-def merge_client_days(tape: DataFrame, dimension: KeyedTable) -> None:
+def merge_client_days(tape: DataFrame, dimension: KeyedTable) -> int:
     """Merge tape days into the client dimension, closing the versions that have changed.
 
     A client's days up to its last merged one are ignored, so merging a day twice is harmless.
-    A correction to such a day needs a rebuild.
+    A correction or backfill of such a day needs a rebuild, so their number is logged and returned.
     """
     known = tape.filter(F.col("contracthostid").isNotNull())
-    days = merge_repeats(known, ["contracthostid", "as_of_date"], CLIENT_ATTRIBUTES)
+    days = checkpoint(merge_repeats(known, ["contracthostid", "as_of_date"], CLIENT_ATTRIBUTES))
+    dimension.recover()
+    current = dimension.read_keys(days).filter("is_current")
+    ignored = days.join(current, "contracthostid").filter("as_of_date <= last_seen").count()
+    if ignored:
+        log.warning("%d client days are no later than the last merged and were ignored", ignored)
     dimension.merge(days, _extend_versions)
+    return ignored
 
 
 def _extend_versions(versions: DataFrame, days: DataFrame) -> DataFrame:
@@ -72,3 +85,10 @@ def merge_daily_cash(
             F.sum("late_count").alias("late_count"),
         )
     )
+
+
+def load_participation(employees: DataFrame, table: ParquetTable, first: date, last: date) -> None:
+    """Replace the months from that of ``first`` to that of ``last``, and leave all others."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    months = [date(number // 12, number % 12 + 1, 1) for number in numbers]
+    table.update(months, lambda _: monthly_participation(employees, months))

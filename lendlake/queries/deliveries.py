@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.functions.logic import is_true
 from lendlake.plans.eligibility import pool_eligible_balance
-from lendlake.queries.defaults import CREDIT_RULES
+from lendlake.queries.defaults import CREDIT_RULES, RUN_DATE
 from lendlake.queries.monitoring import PRELOAD_CONTROL_TOTALS_SQL, preload_control_totals
 from lendlake.queries.sql_parts import FLAGS, total
 from lendlake.rules import CreditRules
@@ -15,10 +18,13 @@ from lendlake.sources.topics import decode
 from lendlake.warehouse import Warehouse
 
 
-def preload_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Append all imports, repeats included, to a preload table partitioned by import date."""
+def preload_archive(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Append the earlier imports and then the run date's arrivals, repeats too, to an archive."""
     archive = Warehouse.scratch(spark).table("preload_imports")
-    archive.append(read_table(spark, folder, "preload_imports"))
+    preloads = read_table(spark, folder, "preload_imports")
+    earlier = is_true(preloads.received_at.cast("date") < run_date)
+    for arrived in (earlier, ~earlier):
+        archive.append(preloads.filter(arrived))
     return archive.read()
 
 

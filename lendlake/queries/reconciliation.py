@@ -95,25 +95,49 @@ SALE_CHECK_TOTALS_SQL = "UNION ALL".join(
 
 
 def buyer_sale_totals(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
-    """What each buyer paid for the snapshot's rows, by the tape and by the system of record."""
+    """What each buyer paid for the snapshot's orders, by the tape and by the system of record.
+
+    Each side counts an order once, under the buyer that it names itself. Of an order's differing
+    copies on the tape, the one with the highest price counts.
+    """
     check_sales(*read_tables(spark, folder, "tape_daily", "contract_master"), run_date)
     return spark.sql(
         f"""
-        SELECT tape.soldto, count(*) AS row_count,
-            cast(sum(cast(tape.soldamt AS DECIMAL(28, 2))) AS DECIMAL(28, 2)) AS tape_amt,
-            cast(sum(cast(source.soldamt AS DECIMAL(28, 2))) AS DECIMAL(28, 2)) AS source_amt
-        FROM {TAPE_VIEW} tape JOIN {SOURCE_VIEW} source USING (orderid)
-        GROUP BY tape.soldto
+        WITH taped AS (
+            SELECT max(struct(soldamt, soldto)) AS sale FROM {TAPE_VIEW} GROUP BY orderid
+        ),
+        sales AS (
+            SELECT true AS on_tape, sale.soldto, cast(sale.soldamt AS DECIMAL(28, 2)) AS price
+            FROM taped
+            UNION ALL
+            SELECT false, soldto, cast(soldamt AS DECIMAL(28, 2))
+            FROM {SOURCE_VIEW} LEFT SEMI JOIN {TAPE_VIEW} USING (orderid)
+        )
+        SELECT soldto, count_if(on_tape) AS tape_orders,
+            cast(sum(price) FILTER (WHERE on_tape) AS DECIMAL(28, 2)) AS tape_amt,
+            count_if(NOT on_tape) AS source_orders,
+            cast(sum(price) FILTER (WHERE NOT on_tape) AS DECIMAL(28, 2)) AS source_amt
+        FROM sales GROUP BY soldto
         """
     )
 
 
 BUYER_SALE_TOTALS_SQL = f"""
-WITH {TAPE_DAY}
-SELECT t.soldto, count(*) AS row_count,
-    sum(t.soldamt::VARCHAR::DECIMAL(28, 2))::DECIMAL(28, 2) AS tape_amt,
-    sum(s.soldamt)::DECIMAL(28, 2) AS source_amt
-FROM tape_day t JOIN contract_master s USING (orderid) GROUP BY ALL
+WITH {TAPE_DAY},
+by_tape AS (
+    SELECT soldto, count(*) AS orders, sum(soldamt::VARCHAR::DECIMAL(28, 2)) AS amount
+    FROM (SELECT DISTINCT ON (orderid) * FROM tape_day
+          ORDER BY orderid, soldamt DESC NULLS LAST, soldto DESC NULLS LAST)
+    GROUP BY ALL
+),
+by_source AS (
+    SELECT soldto, count(*) AS orders, sum(soldamt) AS amount
+    FROM contract_master SEMI JOIN tape_day USING (orderid) GROUP BY ALL
+)
+SELECT coalesce(t.soldto, s.soldto) AS soldto,
+    coalesce(t.orders, 0) AS tape_orders, t.amount::DECIMAL(28, 2) AS tape_amt,
+    coalesce(s.orders, 0) AS source_orders, s.amount::DECIMAL(28, 2) AS source_amt
+FROM by_tape t FULL JOIN by_source s ON t.soldto IS NOT DISTINCT FROM s.soldto
 """
 
 

@@ -21,8 +21,13 @@ _TABLES = {
     "loan_txns": (["transrefno", "acctrefno", "transaction_code"], ["acctrefno", "batch_no"]),
     "gl_postings": (["transrefno"], ["transrefno"]),
     "payment_batches": (["batch_no"], []),
+    "instalment_schedule": (["instalment_id", "orderid"], ["orderid"]),
+    "eligible_employees": (["employee_id"], ["contracthostid"]),
+}
+_UNIQUE = {
+    "contract_master", "contract_stage", "loan_accounts", "loan_txns", "payment_batches",
+    "instalment_schedule", "eligible_employees",
 }
-_UNIQUE = {"contract_master", "contract_stage", "loan_accounts", "loan_txns", "payment_batches"}
 
 # Rows that agree on these columns are always copies of each other.
 _COPIES_BY = {"contract_feed": ["msg_offset"], "loan_collateral": ["collateral_id", "acctrefno"]}

@@ -160,11 +160,11 @@ def test_client_versions_are_closed_once_however_often_days_are_merged(spark, wa
 
     def merge(*grades):
         rows = ({"as_of_date": january(day), "client_grade": grade} for day, grade in grades)
-        merges.merge_client_days(frame(spark, schemas.TAPE, *rows, contracthostid="c"), dimension)
+        tape = frame(spark, schemas.TAPE, *rows, contracthostid="c")
+        return merges.merge_client_days(tape, dimension)
 
     early, late = [(1, "A"), (2, "A"), (3, None)], [(5, None), (6, "A")]
-    for days in (early, late, late, early):
-        merge(*days)
+    assert [merge(*days) for days in (early, late, late, early)] == [0, 0, 2, 3]
     assert bag(dimension.read(), "client_grade", "valid_from", "valid_to", "is_current") == Counter(
         [
             ("A", january(1), january(3), False),
