@@ -6,7 +6,6 @@ The exit status is 0 on success and 3 when a check on the data fails. Any comman
 from __future__ import annotations
 
 import argparse
-import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -19,7 +18,6 @@ from lendlake.commands import COMMANDS, Run
 from lendlake.jobs.errors import CheckFailed
 from lendlake.rules import CreditRules
 from lendlake.session import build_session
-from lendlake.sources.database import Database
 from lendlake.sources.upstream import Upstream
 from lendlake.warehouse import Warehouse
 
@@ -68,12 +66,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _prepare(spark: SparkSession, arguments: argparse.Namespace) -> Run:
-    database, database_names = None, {}
+    source = Upstream(spark, arguments.source)
     if arguments.database:
-        details = json.loads(arguments.database.read_text())
-        database_names = details.pop("tables")
-        database = Database(spark, **details)
-    source = Upstream(spark, arguments.source, database, database_names)
+        source = Upstream.from_settings(spark, arguments.source, arguments.database)
 
     now = arguments.now or datetime.now(timezone.utc)
     if now.tzinfo:

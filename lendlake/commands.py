@@ -6,23 +6,27 @@ import inspect
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlake.jobs import extracts, merges, reloads, repairs, sale_check, tape_loads
+from lendlake.jobs import extracts, merges, reloads, repairs, sale_check, tape_loads, views
+from lendlake.jobs.database_loads import deliver_run
 from lendlake.jobs.errors import CheckFailed
 from lendlake.plans.derivation import SOURCES, derive_tape_day
 from lendlake.plans.eligibility import tape_with_eligibility
 from lendlake.plans.portfolio import never_pay_orders
-from lendlake.plans.tape import snapshot_days
 from lendlake.queries.catalogue import all_queries
 from lendlake.rules import CreditRules, snapshot_day
 from lendlake.schemas import SOURCE_TABLES
+from lendlake.session import checkpoint_as_table
 from lendlake.sources.parquet import ParquetTable
+from lendlake.sources.topics import FeedTopic
 from lendlake.sources.upstream import Upstream
 from lendlake.streaming import contract_feed, preload_feed, tape_feed
+from lendlake.streaming.batches import compact_days
 from lendlake.streaming.runtime import StreamRun, stream_folder
 from lendlake.warehouse import Warehouse
 
@@ -85,16 +89,16 @@ def _command(**options: dict) -> Callable:
     return register
 
 
-def _stream_command(source_table: str) -> Callable:
+def _stream_command(source_table: str, **options: dict) -> Callable:
     """Register a function that starts a stream of ``source_table`` rows."""
 
     def register(start: Callable) -> Callable:
-        def action(run: Run, inbox: str, checkpoint: str, interval: str | None) -> None:
+        def action(run: Run, inbox: str, checkpoint: str, interval: str | None, **own) -> None:
             rows = stream_folder(run.spark, inbox, SOURCE_TABLES[source_table])
-            start(run, rows, StreamRun(checkpoint, interval)).awaitTermination()
+            start(run, rows, StreamRun(checkpoint, interval), **own).awaitTermination()
 
         action.__name__, action.__doc__ = start.__name__, start.__doc__
-        return _command(**_STREAM)(action)
+        return _command(**_STREAM, **options)(action)
 
     return register
 
@@ -102,16 +106,28 @@ def _stream_command(source_table: str) -> Callable:
 @_command(derive={"action": "store_true", "help": "derive the day instead of copying it"})
 def daily_load(run: Run, derive: bool) -> None:
     """Land today's preloads and publish yesterday's tape; fails while the history is stale."""
-    view = _derived_day(run) if derive else run.source.read("tape_daily")
+    view = _derived_day(run) if derive else run.source.read_day("tape_daily", "as_of_date", run.day)
     tables = run.tables("preload_stage", "preload_imports", "tape_daily")
-    preloads = run.source.read("preload_imports")
+    preloads = run.source.read_day("preload_imports", "imp_date", run.now.date())
     tape_loads.require_fresh(tape_loads.load_daily_tape(run.now, preloads, view, *tables))
 
 
 def _derived_day(run: Run) -> DataFrame:
-    earlier = [day for day in snapshot_days(run.history.read()) if day < run.day]
-    last_snapshot = run.history.read_partitions(earlier[-1:])
-    return derive_tape_day(*run.source.read_all(*SOURCES), run.day, last_snapshot)
+    """Sale fields come from the warehouse's own stage, once it has been loaded."""
+    sources = dict(zip(SOURCES, run.source.read_all(*SOURCES), strict=True))
+    if not (stage := run.warehouse.stage().read()).isEmpty():
+        sources["contract_stage"] = stage
+    describing = [run.history.read(), *run.source.read_all("party_records", "contract_buybacks")]
+    rows = checkpoint_as_table(derive_tape_day(*sources.values(), run.day, *describing))
+    tape_loads.require_credit_standing(rows)
+    return rows
+
+
+@_command(target={"type": Path, "required": True, "help": "JSON file laid out as for --database"})
+def database_load(run: Run, target: Path) -> None:
+    """Deliver today's preloads and yesterday's tape to the tables of a warehouse database."""
+    tables = Upstream.from_settings(run.spark, run.warehouse.root, target)
+    deliver_run(run.source, tables, run.now.date())
 
 
 @_command(first_day=_DAY, last_day=_DAY)
@@ -136,6 +152,22 @@ def publish_eligibility(run: Run, since: date | None) -> None:
     run.warehouse.table("tape_eligibility").replace_partitions(flagged, gather=since is not None)
 
 
+@_command(schema={"default": "default", "help": "catalog schema for them (default: %(default)s)"})
+def create_views(run: Run, schema: str) -> None:
+    """Store live views of the flagged tape and of the contract stage in the catalog."""
+    views.create_eligibility_view(run.history, f"{schema}.tape_with_eligibility", run.rules)
+    run.warehouse.stage().create_view(f"{schema}.contract_stage")
+
+
+@_command(day=_DAY)
+def compact(run: Run, day: date | None) -> None:
+    """Merge the small files that the stopped streams left: the stage's, and yesterday's others."""
+    run.warehouse.stage().compact()
+    names = ("contract_changes", "contract_change_errors", "feed_arrivals", "tape_streamed")
+    for table in run.tables(*names):
+        compact_days(table, [day or run.day])
+
+
 @_command(number=_NUMBER)
 def load_preloads(run: Run, number: int) -> None:
     """Append the source's preloads as one numbered load, by way of the staging table."""
@@ -178,6 +210,25 @@ def reload_facts(run: Run) -> None:
     reloads.reload_cash_fact(run.source, run.warehouse.path("cash_fact"))
 
 
+@_command()
+def reload_returns(run: Run) -> None:
+    """Rebuild the table of returns, each traced to its item, invoice, order and client."""
+    reloads.reload_returns_fact(run.source, run.warehouse.path("returns_fact"))
+
+
+@_command()
+def reload_settlements(run: Run) -> None:
+    """Rebuild the table of what was paid and open on each instalment as of yesterday."""
+    reloads.reload_settlement_fact(run.source, run.warehouse.path("settlement_fact"), run.day)
+
+
+@_command(since=_DAY)
+def load_participation(run: Run, since: date | None) -> None:
+    """Store each client's monthly participation; by default only the current month's."""
+    employees, table = run.source.read("eligible_employees"), run.warehouse.table("participation")
+    merges.load_participation(employees, table, since or run.day, run.day)
+
+
 @_command()
 def reload_never_pay(run: Run) -> None:
     """Rebuild the table of orders that never paid."""
@@ -191,11 +242,16 @@ def load_documents(run: Run, folder: str) -> None:
     reloads.load_documents(folder, *run.tables("contract_documents", "contract_document_rejects"))
 
 
-@_command(number=_NUMBER, keys={"help": "folder of an exported work list (default: all contracts)"})
-def publish_contracts(run: Run, number: int, keys: str | None) -> None:
+@_command(
+    number=_NUMBER,
+    keys={"help": "folder of an exported work list (default: all contracts)"},
+    inbox={"help": "the feed folder that the streams read (default: the warehouse's own topic)"},
+)
+def publish_contracts(run: Run, number: int, keys: str | None, inbox: str | None) -> None:
     """Publish contracts as one numbered set of change messages."""
     inputs = run.source.read_all("contract_master", "contract_activity")
-    topic = run.warehouse.topic(extracts.CHANGE_TOPIC)
+    own_topic = run.warehouse.topic(extracts.CHANGE_TOPIC)
+    topic = FeedTopic(run.spark, inbox, run.now) if inbox else own_topic
     if keys:
         listed = sale_check.read_work_list(run.spark, keys)
         extracts.republish_contracts(*inputs, listed, topic, number)
@@ -329,7 +385,13 @@ def stream_preload_totals(run: Run, preloads: DataFrame, stream: StreamRun) -> S
     return preload_feed.track_preload_totals(preloads, totals, stream)
 
 
-@_stream_command("loan_txns")
-def stream_offsets(run: Run, txns: DataFrame, stream: StreamRun) -> StreamingQuery:
+@_stream_command(
+    "loan_txns",
+    hot_accounts={"type": int, "nargs": "*", "default": [], "help": "to spread; first run only"},
+)
+def stream_offsets(
+    run: Run, txns: DataFrame, stream: StreamRun, hot_accounts: list[int]
+) -> StreamingQuery:
     """Match preloads with their offsets."""
-    return preload_feed.match_offsets(txns, run.warehouse.table("preload_offsets"), stream)
+    pairs = run.warehouse.table("preload_offsets")
+    return preload_feed.match_offsets(txns, pairs, stream, hot_accounts)

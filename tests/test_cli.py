@@ -6,10 +6,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.cli import CHECK_FAILED, main
 from lendlake.commands import COMMANDS
 from lendlake.jobs.extracts import CHANGE_TOPIC
+from lendlake.jobs.reloads import reload_stage
+from lendlake.jobs.sale_check import read_work_list
+from lendlake.plans.contracts import change_time
 from lendlake.queries.catalogue import all_queries
 from lendlake.queries.eligibility import CLIENT_ELIGIBILITY_SQL
 from lendlake.queries.ledger import CASH_TRANSACTION_FACT_SQL
@@ -57,6 +61,35 @@ def test_load_check_and_repair(lendlake, warehouse):
     assert set(bag(history.read_partition(DAY), "orderid").values()) == {1}
 
 
+def test_a_republished_sale_reaches_the_stage(spark, lendlake, warehouse, source):
+    inbox, work_list = warehouse.folder("inbox"), warehouse.folder("exports", "mismatches")
+    contracts, sale = read_table(spark, source, "contract_master"), ("orderid", "soldto", "soldpool")
+    stale = {"soldto": F.lit("stale"), "cdc_field": change_time(), "loaded_at": change_time()}
+    reload_stage(contracts.withColumns(stale), warehouse.stage())
+    warehouse.table("tape_daily").replace_partition(DAY, read_snapshot(spark, source))
+
+    assert lendlake("check-sales") == CHECK_FAILED
+    publish = ("publish-contracts", "--number", 1, "--keys", work_list, "--inbox", inbox)
+    assert lendlake(*publish) == lendlake(*publish) == 0
+    assert lendlake("stream-stage", "--inbox", inbox, "--checkpoint", warehouse.folder("at")) == 0
+
+    listed = read_work_list(spark, work_list)
+    assert spark.read.parquet(inbox).count() == listed.count() > 0
+    for command in ("create-views", "compact"):
+        assert lendlake(command) == 0
+        corrected = spark.table("default.contract_stage").filter("soldto IS DISTINCT FROM 'stale'")
+        assert bag(corrected, *sale) == bag(contracts.join(listed, "orderid"), *sale)
+
+
+def test_a_derived_order_that_skipped_a_day_keeps_its_attributes(spark, lendlake, warehouse, source):
+    rows, history = read_snapshot(spark, source), warehouse.table("tape_daily")
+    history.replace_partition(date(2024, 1, 28), rows.withColumn("salary_range", F.lit("kept")))
+    history.replace_partition(date(2024, 1, 29), rows.withColumn("orderid", F.lit("another")))
+    assert lendlake("daily-load", "--derive") == 0
+    derived = history.read_partition(DAY).join(rows, "orderid", "left_semi")
+    assert set(bag(derived, "salary_range")) == {("kept",)}
+
+
 def test_a_derived_day_and_the_tables_built_on_the_history(lendlake, warehouse):
     assert lendlake("daily-load", now="2024-01-30T13:00") == 0
     assert lendlake("daily-load", "--derive") == 0
@@ -76,6 +109,9 @@ def test_a_derived_day_and_the_tables_built_on_the_history(lendlake, warehouse):
         ("validate-tape", "tape_failures"),
         ("poll-contracts", "contract_polls"),
         ("merge-cash", "daily_cash"),
+        ("reload-returns", "returns_fact"),
+        ("reload-settlements", "settlement_fact"),
+        ("load-participation", "participation"),
         ("load-preloads --number 1", "preload_loads"),
     ],
 )
@@ -121,7 +157,7 @@ def test_a_query_takes_its_rules_from_the_options(spark, lendlake, source, tmp_p
 @pytest.mark.parametrize(
     ("command", "feed", "table"),
     [
-        ("stream-stage", "contract_feed", "contract_stage"),
+        ("stream-stage", "contract_feed", "contract_stage_errors"),
         ("stream-routing", "contract_feed", "contract_change_errors"),
         ("stream-arrivals", "contract_feed", "feed_windows"),
         ("stream-alerts", "contract_feed", "sale_alerts"),
