@@ -14,7 +14,9 @@ from lendlake.session import checkpoint
 PRIOR_MONTHS = 1000
 
 
-def score_prospects(employees: DataFrame, orders: DataFrame, lookback_months: int = 12) -> DataFrame:
+def score_prospects(
+    employees: DataFrame, orders: DataFrame, lookback_months: int = 12
+) -> DataFrame:
     """Score everyone who has no order yet at the start of each month, for it and for a year.
 
     ``employees`` has ``employee_id``, ``segment`` and ``spending_power``; ``orders`` has
@@ -49,7 +51,8 @@ def score_prospects(employees: DataFrame, orders: DataFrame, lookback_months: in
     )
     month = Window.partitionBy("score_month")
     overall = F.sum("first_orders").over(month) / F.sum("months_waited").over(month)
-    rate = (F.col("first_orders") + PRIOR_MONTHS * overall) / (F.col("months_waited") + PRIOR_MONTHS)
+    expected_orders = F.col("first_orders") + PRIOR_MONTHS * overall
+    rate = expected_orders / (F.col("months_waited") + PRIOR_MONTHS)
     rates = groups.select("group", "score_month", rate.alias("monthly_propensity"))
 
     prospects = people.withColumn("score_month", F.explode(score_months)).filter(~has_ordered)

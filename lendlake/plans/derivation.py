@@ -93,7 +93,7 @@ def derive_tape_day(
 
     :data:`DESCRIPTIVE_COLUMNS` come from the client's and the borrower's record in ``parties``
     that was valid on the day. Those that no record gives are carried over from the order's own
-    last row in ``earlier_tape``, however old. ``repurchased_in_month`` is null without ``buybacks``.
+    last row in ``earlier_tape``, however old. ``repurchased_in_month`` needs ``buybacks``.
     Every input is reduced to one row per order before it is joined.
     """
     existing = contracts.filter(~is_true(F.col("creationdate").cast("date") > day))

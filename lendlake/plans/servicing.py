@@ -102,7 +102,8 @@ def settlement_fact(
 
 def _lasting_cash(paid: DataFrame) -> DataFrame:
     """Per order, for each day with a payment: the cash below which it never fell again."""
-    daily = paid.groupBy("orderid", "transaction_date").agg(total("transaction_amount").alias("paid"))
+    amount = total("transaction_amount").alias("paid")
+    daily = paid.groupBy("orderid", "transaction_date").agg(amount)
     order = Window.partitionBy("orderid")
     return (
         daily.withColumn("so_far", F.sum("paid").over(order.orderBy("transaction_date")))

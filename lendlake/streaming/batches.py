@@ -28,7 +28,8 @@ def earlier_rows(
     rows = table.read_partitions(table.partitions_of(batch)).filter(F.col("batch_id") < batch_id)
     if slot is None:
         return rows
-    return rows.filter(F.col(slot).isin([row[0] for row in batch.select(slot).distinct().collect()]))
+    touched = [row[slot] for row in batch.select(slot).distinct().collect()]
+    return rows.filter(F.col(slot).isin(touched))
 
 
 def compact_days(table: ParquetTable, days: Sequence[date]) -> None:

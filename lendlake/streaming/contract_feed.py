@@ -126,7 +126,8 @@ def alert_on_sale_mismatches(
     def write(batch: DataFrame, _: int) -> None:
         updated = checkpoint(batch)
         standing = alerts.read_keys(updated)
-        due = updated.join(bounds, "orderid").filter(differs_from_bounds()).select(*standing.columns)
+        differing = updated.join(bounds, "orderid").filter(differs_from_bounds())
+        due = differing.select(*standing.columns)
         raised = due.subtract(standing).withColumn("raised", F.lit(True))
         cleared = standing.join(due, "orderid", "left_anti").withColumn("raised", F.lit(False))
         alerts.merge(raised.unionByName(cleared), apply)
@@ -154,6 +155,5 @@ def consume_full_polls(messages: DataFrame, latest: KeyedTable, run: StreamRun)
 def _with_arrival_slot(rows: DataFrame, moment: str) -> DataFrame:
     """Add the day and a numbered stretch of it; Parquet cannot skip by a zone-less timestamp."""
     minutes = F.timestamp_diff("MINUTE", timestamp_literal(datetime(1970, 1, 1)), moment)
-    return rows.withColumns(
-        {"arrival_date": F.col(moment).cast("date"), "arrival_slot": F.floor(minutes / _SLOT_MINUTES)}
-    )
+    day, slot = F.col(moment).cast("date"), F.floor(minutes / _SLOT_MINUTES)
+    return rows.withColumns({"arrival_date": day, "arrival_slot": slot})

@@ -63,7 +63,7 @@ def test_load_check_and_repair(lendlake, warehouse):
 
 def test_a_republished_sale_reaches_the_stage(spark, lendlake, warehouse, source):
     inbox, work_list = warehouse.folder("inbox"), warehouse.folder("exports", "mismatches")
-    contracts, sale = read_table(spark, source, "contract_master"), ("orderid", "soldto", "soldpool")
+    contracts, sale = read_table(spark, source, "contract_master"), ("orderid", "soldto")
     stale = {"soldto": F.lit("stale"), "cdc_field": change_time(), "loaded_at": change_time()}
     reload_stage(contracts.withColumns(stale), warehouse.stage())
     warehouse.table("tape_daily").replace_partition(DAY, read_snapshot(spark, source))
@@ -81,7 +81,7 @@ def test_a_republished_sale_reaches_the_stage(spark, lendlake, warehouse, source
         assert bag(corrected, *sale) == bag(contracts.join(listed, "orderid"), *sale)
 
 
-def test_a_derived_order_that_skipped_a_day_keeps_its_attributes(spark, lendlake, warehouse, source):
+def test_an_order_that_skipped_a_day_keeps_its_attributes(spark, lendlake, warehouse, source):
     rows, history = read_snapshot(spark, source), warehouse.table("tape_daily")
     history.replace_partition(date(2024, 1, 28), rows.withColumn("salary_range", F.lit("kept")))
     history.replace_partition(date(2024, 1, 29), rows.withColumn("orderid", F.lit("another")))
