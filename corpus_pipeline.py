@@ -52,13 +52,14 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ``ids``, their ``decoded`` text and ``n_tokens``.
+    """Replace each text by its ``ids``, ``n_tokens`` and the digest ``decoded_sha256``.
 
-    Columns of these names are replaced. A null or empty text has no tokens.
+    Columns of these names, or named ``decoded``, give way. A null or empty text has no tokens.
     """
     tokenizer = bpe.Tokenizer.from_file(queries.tokenizer_path(queries.WORD_TOKENIZER))
     encoded = bpe.encode(docs, tokenizer, round_trip=True)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(summary).drop("decoded")
 
 
 STAGES = [

@@ -38,7 +38,8 @@ _ROW_BYTES = 512
 
 def find_archives(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
     """The ``archive`` paths in and below a folder. For our own archives, prefer their manifest."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    files = spark.read.format("binaryFile").options(**options)
     return files.load(folder).select(F.col("path").alias("archive"))
 
 

@@ -26,7 +26,9 @@ from lendlake.operators.joins import lookup
 from lendlake.sources import storage
 
 _WARC_NAME = "data.warc.gz"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _PAGE_LIST_HEAD = {"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}
 
 
@@ -149,4 +151,5 @@ def _record(page: dict, stamp: str) -> tuple[bytes, dict]:
     }
     record = warc.format_record(headers, _HTTP_HEAD % len(payload) + (b"" if revisit else payload))
     mime = "warc/revisit" if revisit else "text/html"
-    return record, {"url": url, "mime": mime, "status": 200, "digest": digest, "filename": _WARC_NAME}
+    entry = {"url": url, "mime": mime, "status": 200, "digest": digest, "filename": _WARC_NAME}
+    return record, entry

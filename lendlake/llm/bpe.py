@@ -56,7 +56,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace ``ids`` by their ``text``. Null and unknown ids are skipped; no ids give no text."""
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-    return replace_column(rows, "ids", lambda ids: {"text": shared.value.decode(ids)}, "text string")
+
+    def convert(ids: pa.Array) -> Columns:
+        return {"text": shared.value.decode(ids)}
+
+    return replace_column(rows, "ids", convert, "text string")
 
 
 class Tokenizer:
@@ -114,7 +118,8 @@ class Tokenizer:
             for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
         ]
         ids, counts = ragged.unpack(pa.array(encoded, pa.binary()).take(chunks.indices), np.int32)
-        return ragged.to_lists(ids, np.diff(ragged.offsets(counts)[np.searchsorted(starts, bounds)]))
+        first_chunks = np.searchsorted(starts, bounds)
+        return ragged.to_lists(ids, np.diff(ragged.offsets(counts)[first_chunks]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -264,6 +269,7 @@ _SYMBOL_BYTES = _symbol_bytes()
 def _require_supported(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
+    decoder = settings["decoder"]
     endings = {"", model.get("end_of_word_suffix") or ""}
     needs = {
         "a BPE model": model.get("type") == "BPE",
@@ -272,8 +278,10 @@ def _require_supported(settings: dict) -> None:
         ),
         "byte-level pieces without an added space": last_step.get("type") == "ByteLevel"
         and not last_step["add_prefix_space"],
-        "a token for every byte": all(s + e in model["vocab"] for s in _SYMBOL_BYTES for e in endings),
-        "a byte-level decoder or none": (settings["decoder"] or last_step).get("type") == "ByteLevel",
+        "a token for every byte": all(
+            symbol + ending in model["vocab"] for symbol in _SYMBOL_BYTES for ending in endings
+        ),
+        "a byte-level decoder or none": not decoder or decoder["type"] == "ByteLevel",
         "added tokens that are plain words": not any(
             " " in token["content"]
             or any(map(token.get, ("single_word", "lstrip", "rstrip", "normalized")))

@@ -61,7 +61,7 @@ def score_documents(
         "n_tokens",
         (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + math.log10(ends + 0.5) - F.col("n_tokens") * log_total).alias("base_score"),
+        base_score.alias("base_score"),
         ((F.col("marginal") + model.log_end) / math.log(10)).alias("score"),
     )
 
@@ -79,7 +79,7 @@ def _count_words(rows: DataFrame) -> DataFrame:
         }
 
     counted = map_batches(rows.drop("doc_id"), count, "word binary, frequency long, count long")
-    return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("frequency", "count")))
+    return counted.groupBy("word").sum("frequency", "count").toDF(*counted.columns)
 
 
 def _expected_counts(words: DataFrame, model: SubwordModel) -> np.ndarray:
@@ -108,4 +108,5 @@ def _weigh_words(words: DataFrame, model: SubwordModel) -> DataFrame:
 
 def _keys(texts: pa.Array) -> count_joins.Keys:
     words = Words(texts, lower=True)
-    return count_joins.Keys(words.hashes.view(np.int64), ragged.owners(words.sizes), words.sizes + 1)
+    keys = words.hashes.view(np.int64)
+    return count_joins.Keys(keys, ragged.owners(words.sizes), words.sizes + 1)

@@ -125,7 +125,9 @@ def _prefixes(nodes: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:
     )
     prefix = F.slice(F.sort_array("lists"), 1, F.size("lists") - (method.min_matches - 1))
     return shared.select("node", prefix.alias("lists")).select(
-        "node", F.col("lists.posting").alias("prefix"), F.array_distinct("lists.home").alias("homes")
+        "node",
+        F.col("lists.posting").alias("prefix"),
+        F.array_distinct("lists.home").alias("homes"),
     )
 
 
@@ -266,7 +268,8 @@ class _ShingleSets:
 
     def similar(self, probe: int, others: np.ndarray, similarity: Fraction) -> np.ndarray:
         """Those of the ``others`` whose Jaccard similarity with ``probe`` reaches the limit."""
-        own, sizes = self._numbers[self._starts[probe] : self._starts[probe + 1]], self._sizes[others]
+        own = self._numbers[self._starts[probe] : self._starts[probe + 1]]
+        sizes = self._sizes[others]
         self._marked[own] = True
         found = self._marked[self._numbers[ragged.ranges(self._starts[others], sizes)]]
         self._marked[own] = False

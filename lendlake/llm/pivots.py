@@ -49,7 +49,7 @@ class PivotIndex:
 
 
 def find_near_duplicates(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
-    """For each row (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+    """For each ``embedding``: its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows linked directly, copies and repeated rows included. A
     component is all that links connect, and is named by its least id; the rows with that id are
@@ -123,7 +123,8 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
         "pivot", F.explode(F.slice("permutation", 1, index.posted))
     )
     # One row for each pivot, so at most ``max_pivots``.
-    lists = postings.groupBy("pivot").agg(F.ceil(F.count("*") / index.block_vectors).alias("blocks"))
+    blocks = F.ceil(F.count("*") / index.block_vectors).alias("blocks")
+    lists = postings.groupBy("pivot").agg(blocks)
     block = F.pmod(F.xxhash64("node"), "blocks")
     return clusters.into_tiles(postings.join(F.broadcast(lists), "pivot"), block, F.col("blocks"))
 

@@ -119,11 +119,12 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([words[n : n + 3] FOR n IN range(1, greatest(len(words) - 2, 2))])
-           AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([words[n : n + 3] FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS size
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 links AS (
     SELECT a, b
     FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
@@ -251,7 +252,8 @@ _PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x6
 
 BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
-items AS (SELECT item_id, {_PLAIN_WORDS_SQL} AS words, least(len(words), 13) AS size FROM benchmark),
+items AS (
+    SELECT item_id, {_PLAIN_WORDS_SQL} AS words, least(len(words), 13) AS size FROM benchmark),
 windows AS (
     SELECT item_id, size,
            unnest([words[n : n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS gram

@@ -62,7 +62,7 @@ class Repeats:
 def remove_repeats(
     docs: DataFrame, rule: Repeats = Repeats(), drop_emptied: bool = False
 ) -> DataFrame:
-    """``docs`` without their repeated spans; with ``drop_emptied``, without rows that were all such.
+    """``docs`` without their repeated spans; ``drop_emptied`` drops rows that lose every word.
 
     The white space of what stays is kept, and ``n_chars``, if present, is recounted.
     """
@@ -97,7 +97,8 @@ def _routes(texts: DataFrame, rule: Repeats, scratch: Scratch) -> DataFrame:
     runs = scratch.table(map_batches(texts, partial(_find_anchors, rule), f"{_RUN}, anchor long"))
 
     def shard_at(place: Column) -> Column:
-        return F.xxhash64(place["id"], place["text_hash"], F.floor(place["start"] / rule.shard_windows))
+        piece = F.floor(place["start"] / rule.shard_windows)
+        return F.xxhash64(place["id"], place["text_hash"], piece)
 
     shards = _first_places(runs, "anchor").select(
         "anchor",
@@ -119,10 +120,11 @@ def _match(passages: DataFrame, rule: Repeats) -> DataFrame:
         matched = [shared.value[shard].matching_statistics(words) for shard, words in pairs]
         return _findings(rule, batch, matched)
 
-    is_reference = F.col("is_reference")
-    in_place = F.col("shard").isin(*automata) & ~is_reference
-    own_task = F.array(F.pmod(F.xxhash64(*KEY, "start"), "tasks").cast("int"))
-    tasks = F.when(is_reference, F.sequence(F.lit(0), F.col("tasks") - 1)).otherwise(own_task)
+    is_reference, is_broadcast = F.col("is_reference"), F.col("shard").isin(*automata)
+    in_place = is_broadcast & ~is_reference
+    count = F.when(is_broadcast, 1).otherwise(F.col("tasks"))
+    own_task = F.array(F.pmod(F.xxhash64(*KEY, "start"), count).cast("int"))
+    tasks = F.when(is_reference, F.sequence(F.lit(0), count - 1)).otherwise(own_task)
     sent = (
         passages.filter(~in_place)
         .withColumn("task", F.explode(tasks))

@@ -54,7 +54,9 @@ def list_members(file: pa.NativeFile) -> list[Member]:
         if flags & _ENCRYPTED:
             raise ValueError(f"{name} is encrypted")
         wide = _zip64_values(extra)
-        _, length, header = (next(wide) if n == _SEE_ZIP64 else n for n in (unpacked, length, header))
+        _, length, header = (
+            next(wide) if value == _SEE_ZIP64 else value for value in (unpacked, length, header)
+        )
         # The local header repeats the name, and its extra field may differ from the directory's.
         fixed = _LOCAL_HEADER[1].size
         variable = sum(_parse(_LOCAL_HEADER, open_range(file, header, fixed)))
@@ -67,7 +69,8 @@ def open_range(file: pa.NativeFile, offset: int, length: int, method: int = STOR
     if method not in (STORED, DEFLATED):
         raise ValueError(f"ZIP compression method {method} is not supported")
     end = offset + length
-    blocks = (file.read_at(min(_READ_BYTES, end - at), at) for at in range(offset, end, _READ_BYTES))
+    starts = range(offset, end, _READ_BYTES)
+    blocks = (file.read_at(min(_READ_BYTES, end - start), start) for start in starts)
     return io.BufferedReader(_BlockStream(_inflate(blocks) if method == DEFLATED else blocks))
 
 

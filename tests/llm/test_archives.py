@@ -21,7 +21,7 @@ PAGES = "page_id long, url string, html string"
 
 def foreign_record(url, body):
     """A record as another crawler might write it, made up for the tests."""
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: {url}\r\nNote: on\r\n two lines\r\n"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: {url}\r\nNote: two\r\n lines\r\n"
     return f"{head}Content-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
 
 

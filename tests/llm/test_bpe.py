@@ -69,7 +69,7 @@ def test_backtracking_equals_merging_for_any_vocabulary(choices, piece):
 
 def test_documents_survive_a_round_trip(spark):
     tokenizer, _ = both(BYTE_TOKENIZER)
-    rows = [(1, " Ça  va?\n"), (1, " Ça  va?\n"), (None, ""), (2, None), (3, " ".join(prose(1, 10**6)))]
+    rows = [(1, " Ça  va?\n")] * 2 + [(None, ""), (2, None), (3, " ".join(prose(1, 10**6)))]
     encoded = bpe.encode(documents(spark, rows).withColumn("IDS", F.lit(0)), tokenizer)
     decoded = bpe.decode(encoded, tokenizer).collect()
     assert Counter((r.doc_id, r.text) for r in decoded) == Counter((n, t or "") for n, t in rows)

@@ -13,7 +13,7 @@ from lendlake.llm.likelihood import score_documents
 from tests.llm.corpus import documents, words_of
 
 MODEL = SubwordModel.from_scores(
-    {b" ": -2, b"a": -1, b"b": -2, b" a": -1.5, b"ab": -3, b"aba": -2.5, b" bb": -4, "é".encode(): -3}
+    {b" ": -2, b"a": -1, b"b": -2, b" a": -1, b"ab": -3, b"aba": -2, b" bb": -4, "é".encode(): -3}
 )
 
 
@@ -42,11 +42,12 @@ def test_the_lattice_sums_over_every_segmentation(words):
     lattice = Lattice(MODEL, pa.array(words))
     totals = [sum(p for p, _ in segmentations(MODEL, f" {word}".encode())) for word in words]
     assert lattice.log_probabilities() == pytest.approx(np.log(totals))
-    assert lattice.expected_counts(np.ones(len(words))) == pytest.approx(expected_counts(MODEL, words))
+    counts = lattice.expected_counts(np.ones(len(words)))
+    assert counts == pytest.approx(expected_counts(MODEL, words))
 
 
 def test_scores_are_those_of_enumerating_whole_documents(spark):
-    rows = [(1, "Aba ab\n bb"), (2, "ab é ab"), (2, "ab é ab"), (3, None), (None, "b"), (8, "ab zÉ")]
+    rows = [(1, "Aba ab\n bb"), *[(2, "ab é ab")] * 2, (3, None), (None, "b"), (8, "ab zÉ")]
     training = [words_of(text, lower=True) for doc_id, text in rows if doc_id != 8]
     counts = Counter(token for words in training for token in [*words, " end"])
     model = MODEL.reweighted(expected_counts(MODEL, sum(training, [])), len(training))

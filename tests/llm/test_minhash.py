@@ -12,7 +12,8 @@ from tests.support import bag
 def compared_in_pairs(rows, length):
     def shingles(text):
         words = words_of(text, lower=True)
-        return {tuple(words[n : n + length]) for n in range(max(len(words) - length + 1, 1)) if words}
+        starts = range(max(len(words) - length + 1, 1)) if words else ()
+        return {tuple(words[start : start + length]) for start in starts}
 
     sets = dict(enumerate(shingles(text) for _, text in rows))
     links = [

@@ -44,7 +44,8 @@ def test_fewer_rows_than_shards_get_a_shard_each(spark, tmp_path):
 
 
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
-    grid = table(spark, "x long, y string", [(x**4, f"{y:02}") for x in range(32) for y in range(32)])
+    points = [(x**4, f"{y:02}") for x in range(32) for y in range(32)]
+    grid = table(spark, "x long, y string", points)
     written = write_shards(grid, str(tmp_path / "out"), ["x", "y"], 16)
     bounds = shard_bounds(written, ["x", "y"]).collect()
     for name, value in (("x", 5**4), ("y", "20")):

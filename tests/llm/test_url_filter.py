@@ -35,7 +35,7 @@ def test_the_automaton_finds_the_first_matching_glob(padding, globs, texts):
 def test_the_longest_fitting_rule_decides(spark):
     long = "/en/" + "x" * 20_000
     cases = [
-        ("https://Blog.EXAMPLE.net/en/a?b#c", "blog.example.net", "/en/a", "example.net/en/", "allow"),
+        ("https://M.EXAMPLE.net/en/a?b#c", "m.example.net", "/en/a", "example.net/en/", "allow"),
         ("http://example.net" + long, "example.net", long, "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
