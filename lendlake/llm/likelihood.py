@@ -55,6 +55,7 @@ def score_documents(
         sums = count_joins.sum_weights(rows, _keys, table, ["known", "base", "marginal"], hot_words)
 
     log_total = math.log10(tokens + 0.5 * (distinct + 1))
+    base_score = F.col("base") + math.log10(ends + 0.5) - F.col("n_tokens") * log_total
     return sums.select(
         "doc_id",
         "held_out",
