@@ -12,7 +12,7 @@ import json
 import math
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Callable, Hashable
 from pathlib import Path
 
 import ahocorasick
@@ -91,8 +91,7 @@ class Tokenizer:
         self._opens_word[[*_WHITE_SPACE_LEADS, *(t.encode()[0] for t in self._special)]] = False
 
         self._decoder = OffsetTable(model["vocab"] | self._special, bool(settings["decoder"]))
-        self._remembered_chunk = lru_cache(_CACHE_ENTRIES)(self._encode_chunk)
-        self._remembered_piece = lru_cache(_CACHE_ENTRIES)(self._encode_piece)
+        self._chunks, self._pieces = _Memo(self._encode_chunk), _Memo(self._encode_piece)
 
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
@@ -112,9 +111,8 @@ class Tokenizer:
         starts, lengths = ragged.runs(cuts)
         chunks = ragged.pack(data, lengths).dictionary_encode()
 
-        remembered, fresh = self._remembered_chunk, self._encode_chunk
         encoded = [
-            remembered(chunk) if len(chunk) <= _CACHED_BYTES else fresh(chunk)
+            self._chunks[chunk] if len(chunk) <= _CACHED_BYTES else self._encode_chunk(chunk)
             for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
         ]
         ids, counts = ragged.unpack(pa.array(encoded, pa.binary()).take(chunks.indices), np.int32)
@@ -126,13 +124,13 @@ class Tokenizer:
         return self._decoder.decode(ids)
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        encode_piece = self._remembered_piece if len(chunk) <= _CACHED_BYTES else self._encode_piece
+        pieces = self._pieces if len(chunk) <= _CACHED_BYTES else _Memo(self._encode_piece)
         encoded = []
         for part in self._at_special.split(chunk.decode(errors="replace")):
             if part in self._special:
                 encoded.append(array("i", [self._special[part]]))
             else:
-                encoded += [encode_piece(piece) for piece, _ in self._split(self._normalise(part))]
+                encoded += [pieces[piece] for piece, _ in self._split(self._normalise(part))]
         return b"".join(encoded)
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -151,7 +149,7 @@ class BacktrackingEncoder:
             (vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)
         }
         # The table of compatible pairs would have billions of cells, so it is filled on demand.
-        self._compatible = lru_cache(_CACHE_ENTRIES)(self._stay_apart)
+        self._compatible = _Memo(lambda cell: self._stay_apart(*divmod(cell, size)))
 
         spellings = self._spell_reachable_tokens(vocabulary, merges)
         self._matcher = ahocorasick.Automaton()
@@ -168,7 +166,7 @@ class BacktrackingEncoder:
         """The tokens of one non-empty piece, all of whose symbols are in the vocabulary."""
         longest = self._longest_matches(_mark_word_end(piece) if self._word_end else piece)
         lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._compatible
-        size = len(piece)
+        size, columns = len(piece), len(lengths)
         dead_ends = bytearray(size + 1)
         tokens, position, token = [], 0, longest[0]
         while True:
@@ -178,7 +176,7 @@ class BacktrackingEncoder:
                 position -= lengths[token]
             else:
                 end = position + lengths[token]
-                if not dead_ends[end] and (not tokens or compatible(tokens[-1], token)):
+                if not dead_ends[end] and (not tokens or compatible[tokens[-1] * columns + token]):
                     tokens.append(token)
                     if end == size:
                         return tokens
@@ -252,6 +250,20 @@ class OffsetTable:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
 
 
+class _Memo(dict):
+    """A bounded table of results. Frequent keys are met early, so the younger half makes room."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: Hashable):
+        if len(self) >= _CACHE_ENTRIES:
+            for _ in range(_CACHE_ENTRIES // 2):
+                self.popitem()
+        value = self[key] = self._compute(key)
+        return value
+
+
 def _mark_word_end(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
 
