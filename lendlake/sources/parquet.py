@@ -104,10 +104,14 @@ class ParquetTable:
         """Replace all rows and keep the definition, without ever being left with neither.
 
         The new rows are staged in full beside the table before any old row goes, and a note marks
-        the swap, so that :meth:`recover` can finish it if the job is stopped.
+        the swap, so that :meth:`recover` can finish it if the job is stopped. A first load has
+        nothing to lose and is written directly.
         """
         self._require_only_table()
         self.recover()
+        if not storage.exists(self.spark, self.path):
+            self.overwrite(rows)
+            return
         self._reloaded.overwrite(rows)
         storage.write_note(self.spark, self._reload_note, "all")
         self.recover()
