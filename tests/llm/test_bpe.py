@@ -51,6 +51,11 @@ def test_very_long_words_are_encoded_exactly(name):
     assert_like_the_library(name, ["a" * 50_001, letters, "!" * 9999, "ab" * 20_000])
 
 
+def test_every_latin_character_is_split_as_the_library_does():
+    texts = [f"a{c}b {c}{c} 1{c}. '{c} {c}'S" for c in map(chr, range(0x180))]
+    assert_like_the_library(WORD_TOKENIZER, texts)
+
+
 @given(st.lists(st.tuples(st.integers(0), st.integers(0))), st.text("ab", min_size=1, max_size=40))
 def test_backtracking_equals_merging_for_any_vocabulary(choices, piece):
     tokens, merges = ["a", "b"], []

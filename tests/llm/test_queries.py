@@ -73,7 +73,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, library, tmp_path):
 
     question = text(100, 15)
     texts = {n: text(n) for n in range(20)}
-    texts |= {n: f"{text(n)} rare{n}" for n in range(20, 60)}
+    # Rare words in the trusted documents put the cutoff well above the plain ones.
+    texts |= {n: " ".join([*prose(-n, 10, vocabulary=10**9), text(n)]) for n in range(20, 60)}
     planted = {
         60: text(60).upper(),
         61: None,
