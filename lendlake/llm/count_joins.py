@@ -21,7 +21,7 @@ from lendlake.llm import ragged
 from lendlake.llm.batches import Columns, replace_column
 from lendlake.llm.scratch import Scratch, store
 
-HOT_KEYS = 1 << 19
+HOT_KEYS = 1 << 20
 
 # The Bloom filter has at most this many 64-bit cells. A key sets four bits of one cell.
 _FILTER_CELLS = 1 << 20
@@ -46,8 +46,9 @@ def sum_weights(
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and the sum of each of the ``weights`` over its keys.
 
-    ``table`` is stored, and has a unique ``key`` and its ``frequency``. Keys that it lacks weigh
-    nothing. Set ``sparse`` if most are such, so that they are discarded before the shuffle.
+    ``table`` is stored, and has a unique, evenly spread ``key`` and a whole number ``frequency``
+    that ranks the keys. Keys that it lacks weigh nothing. Set ``sparse`` if most are such, so that
+    they are discarded before the shuffle.
     """
     context = docs.sparkSession.sparkContext
     head = context.broadcast(_commonest(table, weights, hot_keys))
@@ -82,11 +83,16 @@ def sum_weights(
 
 
 def _commonest(table: DataFrame, weights: Sequence[str], limit: int) -> tuple[pd.Index, dict]:
-    """At most ``limit`` keys and their weights, followed by a zero that serves all other keys."""
-    levels = table.groupBy("frequency").count().orderBy(F.desc("frequency")).limit(limit + 1)
-    frequencies, counts = (column.to_numpy() for column in levels.toArrow().columns)
-    too_rare = int(frequencies[np.cumsum(counts) > limit].max(initial=-1))
-    head = table.filter(F.col("frequency") > too_rare).select("key", *weights).toArrow()
+    """About ``limit`` keys and their weights, followed by a zero that serves all other keys."""
+    levels = table.groupBy("frequency").count().orderBy(F.desc("frequency"))
+    chosen, room = F.lit(True), limit
+    for frequency, size in levels.take(limit + 1):
+        if size > room:
+            drawn = (F.col("frequency") == frequency) & (F.pmod("key", size) < room)
+            chosen = (F.col("frequency") > frequency) | drawn
+            break
+        room -= size
+    head = table.filter(chosen).select("key", *weights).toArrow()
     values = {name: np.append(head[name].to_numpy(), 0.0) for name in weights}
     return pd.Index(head["key"].to_numpy()), values
 

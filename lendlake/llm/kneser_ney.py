@@ -77,18 +77,21 @@ def train(docs: DataFrame, order: int = 3) -> KneserNey:
                 own = own.join(lower, "suffix")
             else:
                 own = own.withColumn("lower", F.lit(uniform))
-            levels.append(scratch.table(_interpolate(own.join(own_contexts, "context"))))
+            levels.append(scratch.table(_interpolate(own.join(own_contexts, ["n", "context"]))))
 
         root = contexts.filter(F.col("n") == 1).first()
         as_contexts = contexts.filter(F.col("n") > 1).select(
             F.col("context").alias("key"),
             F.col("total").alias("frequency"),
+            (F.col("n") - 1).alias("n"),
             F.log("backoff").alias("weight"),
         )
+        # Of equally frequent n-grams, the shorter ones are likelier to be met again.
+        rank = (F.col("frequency") + 1) * order - F.col("n")
         weights = (
             union_all([*levels, as_contexts])
             .groupBy("key")
-            .agg(F.max("frequency").alias("frequency"), F.sum("weight").alias("weight"))
+            .agg(F.max(rank).alias("frequency"), F.sum("weight").alias("weight"))
         )
         return KneserNey(order, store(weights), math.log(root.backoff * uniform) if root else 0.0)
 
@@ -143,7 +146,8 @@ def _interpolate(grams: DataFrame) -> DataFrame:
     backed_off = F.col("backoff") * F.col("lower")
     probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
     gain = F.log(probability / backed_off)
-    return grams.select("key", "frequency", probability.alias("probability"), gain.alias("weight"))
+    estimates = probability.alias("probability"), gain.alias("weight")
+    return grams.select("key", "n", "frequency", *estimates)
 
 
 def _keys(texts: pa.Array, order: int) -> count_joins.Keys:
