@@ -62,10 +62,9 @@ def train(docs: DataFrame, order: int = 3) -> KneserNey:
         rarity = F.least("count", F.lit(5))
         spectrum = {(n, c): size for n, c, size in grams.groupBy("n", rarity).count().collect()}
         grams = grams.withColumn("discount", _discount(spectrum, order))
-        backoff = F.sum("discount") / F.sum("count")
-        contexts = scratch.table(
-            grams.groupBy("n", "context").agg(F.sum("count").alias("total"), backoff.alias("backoff"))
-        )
+        total = F.sum("count")
+        backoff = (F.sum("discount") / total).alias("backoff")
+        contexts = scratch.table(grams.groupBy("n", "context").agg(total.alias("total"), backoff))
 
         # Below the unigrams lies an even share for each word and one for all unseen words.
         uniform = 1 / (1 + sum(size for (n, _), size in spectrum.items() if n == 1))
@@ -109,8 +108,10 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
 def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Columns:
         grams, positions, _ = _gram_matrix(batch["text"], order)
-        ends, columns = np.nonzero((positions[:, None] >= np.arange(order)) & (positions > 0)[:, None])
-        keys, first, frequency = np.unique(grams[ends, columns], return_index=True, return_counts=True)
+        # The start mark is only ever a context, and is not counted by itself.
+        ends, columns = np.nonzero(positions[:, None] >= np.arange(order).clip(1))
+        found = grams[ends, columns]
+        keys, first, frequency = np.unique(found, return_index=True, return_counts=True)
         ends, n = ends[first], columns[first] + 1
         return {
             "key": keys,
@@ -122,7 +123,7 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
 
     schema = "key long, n int, context long, suffix long, frequency long"
     counted = map_batches(docs.select("text"), count, schema)
-    return counted.groupBy("key", "n", "context", "suffix").agg(F.sum("frequency").alias("frequency"))
+    return counted.groupBy("key", "n", "context", "suffix").sum("frequency").toDF(*counted.columns)
 
 
 def _adjust_counts(grams: DataFrame) -> DataFrame:
