@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendlake.llm import warc, zip_directory
-from lendlake.llm.batches import BATCH_BYTES, expose_package
+from lendlake.llm.batches import BATCH_BYTES, prepare_workers
 from lendlake.llm.scratch import store
 
 INDEX = "archive string, url string, mime string, offset long, length long, method int"
@@ -141,7 +141,7 @@ def _map_archives(
     rows: DataFrame, read: Callable[[pa.NativeFile, Iterable[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Open each archive once for its run of ``rows``, and pass on what ``read`` finds there."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm import warc, zip_directory
-from lendlake.llm.batches import expose_package
+from lendlake.llm.batches import prepare_workers
 from lendlake.llm.scratch import store
 from lendlake.operators.joins import lookup
 from lendlake.sources import storage
@@ -52,7 +52,7 @@ def write_archives(
     percent-encoded. Other columns are ignored, and an empty table gives no archives.
     """
     spark = pages.sparkSession
-    expose_package(spark)
+    prepare_workers(spark)
     folder = storage.qualified(spark, folder)
     captured = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc)
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 # Working arrays take tens of times the room of their input, so batches are cut to about this size.
 BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -22,13 +23,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str | StructType
 ) -> DataFrame:
     """Replace each batch of ``rows`` by the columns that ``function`` makes of it."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1))
+            step = batch.num_rows // max(1, round(batch.nbytes / BATCH_BYTES)) + 1
             for start in range(0, batch.num_rows, step):
                 yield pa.RecordBatch.from_pydict(function(batch.slice(start, step)), layout)
 
@@ -49,11 +50,13 @@ def replace_column(
     return map_batches(others, extend, StructType([*carried, *added]))
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers that share this machine's files import the package from where it lies.
+def prepare_workers(spark: SparkSession) -> None:
+    """Ask for small batches, unless the session sets their size, and show workers the package.
 
-    Workers on other machines get it from ``--py-files`` or from their own installation.
+    Those that share this machine's files import it from where it lies. Workers on other
+    machines get it from ``--py-files`` or from their own installation.
     """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, f"{BATCH_BYTES}b"))
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

@@ -13,6 +13,7 @@ import math
 import re
 from array import array
 from collections.abc import Callable, Hashable
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -71,38 +72,60 @@ class Tokenizer:
     """
 
     def __init__(self, definition: str):
+        _require_supported(json.loads(definition))
         self._definition = definition
-        settings = json.loads(definition)
-        _require_supported(settings)
+
+    @classmethod
+    def from_file(cls, path: str) -> Tokenizer:
+        """Load a definition from this machine's disk."""
+        return cls(Path(path).read_text(encoding="utf-8"))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return self._encoder.encode(texts)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        return self._decoder.decode(ids)
+
+    def __getstate__(self) -> dict:
+        """Only the definition travels; each process builds the tables that it uses."""
+        return {"_definition": self._definition}
+
+    @cached_property
+    def _encoder(self) -> _TextEncoder:
+        return _TextEncoder(json.loads(self._definition))
+
+    @cached_property
+    def _decoder(self) -> OffsetTable:
+        settings = json.loads(self._definition)
+        vocabulary = settings["model"]["vocab"] | _special_tokens(settings)
+        return OffsetTable(vocabulary, restore_bytes=bool(settings["decoder"]))
+
+
+class _TextEncoder:
+    """Cuts texts into chunks before their spaces, and encodes each distinct chunk only once."""
+
+    def __init__(self, settings: dict):
         model = settings["model"]
         self._encoder = BacktrackingEncoder(
             model["vocab"],
             [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]],
             model.get("end_of_word_suffix") or "",
         )
-        library = tokenizers.Tokenizer.from_str(definition)
+        without_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        library = tokenizers.Tokenizer.from_str(json.dumps(settings | without_model))
         self._normalise = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
 
-        self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        self._special = _special_tokens(settings)
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_WHITE_SPACE_LEADS, *(t.encode()[0] for t in self._special)]] = False
-
-        self._decoder = OffsetTable(model["vocab"] | self._special, bool(settings["decoder"]))
         self._chunks, self._pieces = _Memo(self._encode_chunk), _Memo(self._encode_piece)
 
-    @classmethod
-    def from_file(cls, path: str) -> Tokenizer:
-        """Load a definition from this machine's disk."""
-        return cls(Path(path).read_text(encoding="utf-8"))
-
-    def __reduce__(self):
-        return Tokenizer, (self._definition,)
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, which is cut into chunks that are each encoded only once."""
         data, sizes = ragged.unpack(texts)
         bounds = ragged.offsets(sizes)
         cuts = np.zeros(len(data), bool)
@@ -119,10 +142,6 @@ class Tokenizer:
         first_chunks = np.searchsorted(starts, bounds)
         return ragged.to_lists(ids, np.diff(ragged.offsets(counts)[first_chunks]))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        return self._decoder.decode(ids)
-
     def _encode_chunk(self, chunk: bytes) -> bytes:
         pieces = self._pieces if len(chunk) <= _CACHED_BYTES else _Memo(self._encode_piece)
         encoded = []
@@ -264,6 +283,10 @@ class _Memo(dict):
         return value
 
 
+def _special_tokens(settings: dict) -> dict[str, int]:
+    return {token["content"]: token["id"] for token in settings["added_tokens"]}
+
+
 def _mark_word_end(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + _WORD_END_SHIFT)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.batches import Columns, expose_package
+from lendlake.llm.batches import Columns, prepare_workers
 from lendlake.llm.scratch import Scratch, store
 
 
@@ -52,7 +52,7 @@ def search_tiles(
     tiles: DataFrame, keys: Sequence[str], search: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Run ``search`` on the rows of each tile of each group, those of the higher block first."""
-    expose_package(tiles.sparkSession)
+    prepare_workers(tiles.sparkSession)
 
     def run(tile: pa.Table) -> pa.Table:
         ordered = tile.sort_by([("block", "descending"), ("node", "ascending")])
