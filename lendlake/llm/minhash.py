@@ -78,7 +78,8 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     sketches = replace_column(texts, "text", partial(_sketch, method), schema)
     with Scratch(docs.sparkSession) as scratch:
         members, nodes = clusters.collapse_copies(sketches, "signature", scratch)
-        candidates = _with_sets(_prefixes(nodes, method, scratch), members, texts, method)
+        prefixes = scratch.table(_prefixes(nodes, method, scratch))
+        candidates = _with_sets(prefixes, members, texts, method)
         candidates = scratch.table(candidates.withColumn("component", F.col("node")))
         members = members.withColumn("component", F.col("node"))
 
