@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import math
 import re
+import string
 from array import array
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 from functools import cached_property
 from pathlib import Path
 
@@ -26,8 +27,8 @@ from pyspark.sql import DataFrame
 from lendlake.llm import ragged
 from lendlake.llm.batches import Columns, replace_column
 
-# Each worker remembers this many chunks, pieces and token pairs; longer chunks are not remembered.
-_CACHE_ENTRIES = 1 << 18
+# Each worker remembers this many chunks and token pairs; longer chunks are not remembered.
+_CACHE_ENTRIES = 1 << 19
 _CACHED_BYTES = 48
 
 # Added to the code of a word's last symbol, in vocabularies that tell it from the others.
@@ -36,6 +37,10 @@ _WORD_END_SHIFT = 0x1000
 # The first bytes, in UTF-8, of all white space characters.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
+# The small letters of Latin-1, and a word made of them.
+_SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_PLAIN_WORD = re.compile(f" [{_SMALL_LETTERS}]+")
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
     """Replace ``text`` by its token ``ids``; with ``round_trip``, add what they decode to as well.
@@ -67,8 +72,9 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 class Tokenizer:
     """A byte-level BPE tokenizer, as defined by a JSON file of the ``tokenizers`` library.
 
-    That library normalises text and splits it into pieces; the encoding is done here. No piece
-    may run on across a space into the next word, which holds for the usual split patterns.
+    That library normalises text and splits it into pieces; the encoding is done here. As with the
+    usual split patterns, a word's letters must lie in one piece, which ends with the last of them
+    and starts no earlier than the space before.
     """
 
     def __init__(self, definition: str):
@@ -104,7 +110,7 @@ class Tokenizer:
 
 
 class _TextEncoder:
-    """Cuts texts into chunks before their spaces, and encodes each distinct chunk only once."""
+    """Cuts texts into chunks that no piece can span, and encodes each distinct chunk only once."""
 
     def __init__(self, settings: dict):
         model = settings["model"]
@@ -123,13 +129,21 @@ class _TextEncoder:
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_WHITE_SPACE_LEADS, *(t.encode()[0] for t in self._special)]] = False
-        self._chunks, self._pieces = _Memo(self._encode_chunk), _Memo(self._encode_piece)
+        self._ends_word = _word_ends(self._special)
+        self._chunks = _Memo(self._encode_chunk)
+
+        # If plain words come through unchanged, with or without their space, they skip the library.
+        probe = f" {_SMALL_LETTERS}"
+        outcomes = {(_spell(probe.encode()[start:]),): start for start in (0, 1)}
+        self._plain_start = outcomes.get(tuple(self._pieces(probe)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, sizes = ragged.unpack(texts)
         bounds = ragged.offsets(sizes)
         cuts = np.zeros(len(data), bool)
-        cuts[:-1] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        cuts[spaces] = self._opens_word[data[spaces + 1]]
+        cuts[1:] |= self._ends_word[data[:-1], data[1:]]
         cuts[bounds[:-1][sizes > 0]] = True
         starts, lengths = ragged.runs(cuts)
         chunks = ragged.pack(data, lengths).dictionary_encode()
@@ -143,17 +157,20 @@ class _TextEncoder:
         return ragged.to_lists(ids, np.diff(ragged.offsets(counts)[first_chunks]))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        pieces = self._pieces if len(chunk) <= _CACHED_BYTES else _Memo(self._encode_piece)
-        encoded = []
-        for part in self._at_special.split(chunk.decode(errors="replace")):
+        text = chunk.decode(errors="replace")
+        if self._plain_start is not None and _PLAIN_WORD.fullmatch(text):
+            return array("i", self._encoder.encode(_spell(chunk[self._plain_start :]))).tobytes()
+        ids = array("i")
+        for part in self._at_special.split(text):
             if part in self._special:
-                encoded.append(array("i", [self._special[part]]))
+                ids.append(self._special[part])
             else:
-                encoded += [pieces[piece] for piece, _ in self._split(self._normalise(part))]
-        return b"".join(encoded)
+                for piece in self._pieces(part):
+                    ids.extend(self._encoder.encode(piece))
+        return ids.tobytes()
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", self._encoder.encode(piece)).tobytes()
+    def _pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self._split(self._normalise(text))]
 
 
 class BacktrackingEncoder:
@@ -171,44 +188,44 @@ class BacktrackingEncoder:
         self._compatible = _Memo(lambda cell: self._stay_apart(*divmod(cell, size)))
 
         spellings = self._spell_reachable_tokens(vocabulary, merges)
-        self._matcher = ahocorasick.Automaton()
+        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self._lengths, self._next_shorter = [0] * size, [-1] * size
         for token, spelling in spellings.items():
-            self._matcher.add_word(spelling, (token, len(spelling) - 1))
+            self._matcher.add_word(spelling[::-1], token)
             self._lengths[token] = len(spelling)
         self._matcher.make_automaton()
         for token, spelling in spellings.items():
             if len(spelling) > 1:
-                self._next_shorter[token] = self._longest_matches(spelling[:-1])[0]
+                self._next_shorter[token] = self._longest_matches(spelling[:-1])[len(spelling) - 2]
 
     def encode(self, piece: str) -> list[int]:
         """The tokens of one non-empty piece, all of whose symbols are in the vocabulary."""
         longest = self._longest_matches(_mark_word_end(piece) if self._word_end else piece)
         lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._compatible
-        size, columns = len(piece), len(lengths)
-        dead_ends = bytearray(size + 1)
-        tokens, position, token = [], 0, longest[0]
+        columns, dead_ends = len(lengths), set()
+        tokens, place = [], len(piece) - 1
+        token = longest[place]
         while True:
             if token < 0:
-                dead_ends[position] = True
+                dead_ends.add(place)
                 token = tokens.pop()
-                position -= lengths[token]
-            else:
-                end = position + lengths[token]
-                if not dead_ends[end] and (not tokens or compatible[tokens[-1] * columns + token]):
-                    tokens.append(token)
-                    if end == size:
-                        return tokens
-                    position, token = end, longest[end]
-                    continue
+                place += lengths[token]
+            elif (after := place - lengths[token]) not in dead_ends and (
+                not tokens or compatible[tokens[-1] * columns + token]
+            ):
+                tokens.append(token)
+                if after < 0:
+                    return tokens
+                place, token = after, longest[after]
+                continue
             token = next_shorter[token]
 
-    def _longest_matches(self, symbols: str) -> list[int]:
-        """The longest token that starts at each symbol; matches come in the order of their ends."""
-        longest = [-1] * len(symbols)
-        for last, (token, reach) in self._matcher.iter(symbols):
-            longest[last - reach] = token
-        return longest
+    def _longest_matches(self, symbols: str) -> dict[int, int]:
+        """The longest token that starts at each place, where places count from the last symbol.
+
+        The automaton reads backwards, so it reports the tokens of each start, longest first.
+        """
+        return dict(reversed([*self._matcher.iter(symbols[::-1])]))
 
     def _stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
         """Whether no merge would cross between two tokens, found by undoing theirs in turn."""
@@ -283,6 +300,20 @@ class _Memo(dict):
         return value
 
 
+def _word_ends(special_tokens: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether they are a letter and a mark that surely ends its word."""
+    marks = (string.punctuation + string.whitespace).replace("'", "")
+    ends = np.zeros((256, 256), bool)
+    ends[np.ix_([*string.ascii_letters.encode()], [*marks.encode()])] = True
+    for token in map(str.encode, special_tokens):
+        ends[[*token[:-1]], [*token[1:]]] = False
+    return ends
+
+
+def _spell(data: bytes) -> str:
+    return data.decode("latin-1").translate(_BYTE_SYMBOLS)
+
+
 def _special_tokens(settings: dict) -> dict[str, int]:
     return {token["content"]: token["id"] for token in settings["added_tokens"]}
 
@@ -299,6 +330,7 @@ def _symbol_bytes() -> dict[str, int]:
 
 
 _SYMBOL_BYTES = _symbol_bytes()
+_BYTE_SYMBOLS = "".join(sorted(_SYMBOL_BYTES, key=_SYMBOL_BYTES.get))
 
 
 def _require_supported(settings: dict) -> None:

@@ -51,9 +51,10 @@ def test_very_long_words_are_encoded_exactly(name):
     assert_like_the_library(name, ["a" * 50_001, letters, "!" * 9999, "ab" * 20_000])
 
 
-def test_every_latin_character_is_split_as_the_library_does():
-    texts = [f"a{c}b {c}{c} 1{c}. '{c} {c}'S" for c in map(chr, range(0x180))]
-    assert_like_the_library(WORD_TOKENIZER, texts)
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_every_latin_character_is_split_as_the_library_does(name):
+    texts = [f"a{c}b {c}{c} 1{c}. '{c} {c}'S a{c}{c} a{c}\n\nb" for c in map(chr, range(0x180))]
+    assert_like_the_library(name, texts)
 
 
 @given(st.lists(st.tuples(st.integers(0), st.integers(0))), st.text("ab", min_size=1, max_size=40))
