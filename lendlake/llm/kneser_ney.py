@@ -47,7 +47,8 @@ class KneserNey:
 
     def perplexities(self, docs: DataFrame, hot_keys: int = count_joins.HOT_KEYS) -> DataFrame:
         """Replace ``text`` by its ``n_tokens`` and ``perplexity``; a null text is an empty one."""
-        packed = docs.select(F.struct(*docs.drop("text")).alias("others"), "text")
+        others = F.struct("*").dropFields("text", "n_tokens", "perplexity")
+        packed = docs.select(others.alias("others"), "text")
         keys_of = partial(_keys, order=self.order)
         sums = count_joins.sum_weights(packed, keys_of, self.weights, ["weight"], hot_keys, True)
         perplexity = F.exp(-self.log_unknown - F.col("weight") / F.col("n_tokens"))
