@@ -41,13 +41,17 @@ def replace_column(
 ) -> DataFrame:
     """Replace ``column`` by those that ``function`` makes of it, which also replace namesakes."""
     added = StructType.fromDDL(schema)
-    others = rows.drop(*(name for name in added.names if name != column))
-    carried = others.drop(column).schema
+    rows = rows.drop(*(name for name in added.names if name != column))
+    others = rows.drop(column).columns
+    # The other columns travel under numbers, since Spark cannot hand over a name with a dot.
+    names = (f"_{place}" if name in others else column for place, name in enumerate(rows.columns))
+    numbered = rows.toDF(*names)
+    carried = numbered.drop(column).schema
 
     def extend(batch: pa.RecordBatch) -> Columns:
         return {**{name: batch[name] for name in carried.names}, **function(batch[column])}
 
-    return map_batches(others, extend, StructType([*carried, *added]))
+    return map_batches(numbered, extend, StructType([*carried, *added])).toDF(*others, *added.names)
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from lendlake.operators.columns import literal_rows
 
-# Names that the operators use for their own working columns.
+# Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
     "text_hash found cut row node key tail weight start words shift component content anchor gram "
-    "home block count"
+    "home block count own_hash others dotted.name"
 ).split()
 
 

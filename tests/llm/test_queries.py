@@ -11,7 +11,7 @@ import corpus_pipeline
 from lendlake.llm import queries
 from lendlake.sources.folders import table_path
 from tests.llm.corpus import assert_clashes_survive, prose, table, with_clashes
-from tests.support import assert_matches_sql, bag, by_key, data_folder
+from tests.support import assert_matches_sql, bag, by_key, data_folder, frame
 
 WITH_SQL = [
     "archived_pages",
@@ -49,6 +49,14 @@ def test_empty_tables_pass_through_every_stage(spark, empty):
     assert corpus_pipeline.run(spark, empty).collect() == []
 
 
+def test_tables_of_nothing_but_nulls_give_a_result_for_each_row(spark, sample, tmp_path):
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
+        schema = queries.read_table(spark, sample, name).schema
+        frame(spark, schema, {}, {}).write.parquet(table_path(tmp_path, name))
+    for name in sorted({*WITH_SQL, *NOT_IN_THE_PIPELINE, "quality_verdicts", "token_digests"}):
+        assert len(getattr(queries, name)(spark, str(tmp_path)).collect()) == 2, name
+
+
 def test_token_digests_are_those_of_the_tokenizers_library(spark, library):
     def digests(doc_id, text):
         ids = library.encode(text, add_special_tokens=False).ids
