@@ -4,6 +4,9 @@ Close vectors see a set of reference points, the *pivots*, in nearly the same or
 described by its nearest pivots, nearest first, and is posted in the lists of the first few. Vectors
 that meet in a list and share enough pivots are candidates, and their cosine decides.
 
+The lists hold a vector rounded to one byte a component. The rounding error has a known bound, so
+those codes rule out most candidates and never a link; whole vectors are fetched only for the rest.
+
 Equal vectors are indexed once. A long list is cut into blocks, which are compared tile by tile, and
 a task returns counts and groups, never pairs. No list and no candidate is dropped.
 """
@@ -28,6 +31,10 @@ from lendlake.operators.graphs import connected_components
 _PIVOT_CELLS = 1 << 24
 _SCORE_CELLS = 1 << 22
 
+# A list holds the vectors of one length that are posted under one pivot.
+_LIST = ("pivot", "width")
+_ENTRY = "pivot int, width int, low long, high long, block long, node long, permutation binary"
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -47,6 +54,11 @@ class PivotIndex:
     min_shared: int = 4
     block_vectors: int = 1024
 
+    @property
+    def pivot_type(self) -> np.dtype:
+        """The narrowest type that holds the number of any pivot."""
+        return np.min_scalar_type(self.max_pivots - 1)
+
 
 def find_near_duplicates(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
     """For each ``embedding``: its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
@@ -66,8 +78,10 @@ def find_near_duplicates(embeddings: DataFrame, index: PivotIndex = PivotIndex()
     with Scratch(embeddings.sparkSession) as scratch:
         members, nodes = clusters.collapse_copies(rows, "embedding", scratch)
         tiles = _tiles(scratch.table(_describe(nodes, index)), index)
-        search, schema = partial(_search_tile, index), "node long, links long, root long"
-        found = scratch.table(clusters.search_tiles(tiles, ["pivot", "width"], search, schema))
+        close = clusters.search_tiles(tiles, _LIST, partial(_screen_tile, index), _ENTRY)
+        filled = scratch.table(close).join(nodes.drop("content"), "node")
+        link, schema = partial(_link_tile, index), "node long, links long, root long"
+        found = scratch.table(clusters.search_tiles(filled, _LIST, link, schema))
 
         links = scratch.table(found.groupBy("node").agg(F.sum("links").alias("n_links")))
         counted = members.join(links, "node", "left").withColumns(
@@ -81,6 +95,28 @@ def find_near_duplicates(embeddings: DataFrame, index: PivotIndex = PivotIndex()
         return named.select("vec_id", "n_links", "component_id", "kept")
 
 
+def byte_codes(vectors: pa.ListArray) -> pa.BinaryArray:
+    """Finite vectors other than zero, scaled to reach 127 and rounded to signed bytes."""
+    values, sizes = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+    values = values.astype(np.float64)
+    peaks = np.maximum.reduceat(np.abs(values), ragged.offsets(sizes)[:-1])
+    return ragged.pack(np.rint(values / np.repeat(peaks, sizes) * 127).astype(np.int8), sizes)
+
+
+def cosine_ceilings(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For all pairs of byte codes, a value that the cosine of their vectors cannot exceed.
+
+    Rounding moves each component by at most a half, which bounds the angle between a vector and
+    its code, and a cosine changes by no more than its angle does.
+    """
+
+    def turn(codes: np.ndarray) -> np.ndarray:
+        error = 0.5 * math.sqrt(codes.shape[1])
+        return np.arcsin(np.minimum(error / np.linalg.norm(codes, axis=1), 1))
+
+    return _cosines(left, right) + turn(left)[:, None] + turn(right)
+
+
 def _choose_pivots(nodes: DataFrame, index: PivotIndex) -> np.ndarray:
     """Unit vectors of the commonest length, no two of which are near duplicates."""
     count, width = nodes.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
@@ -100,40 +136,69 @@ def _choose_pivots(nodes: DataFrame, index: PivotIndex) -> np.ndarray:
 
 
 def _describe(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    """Add each node's ``permutation``: its nearest pivots, nearest first."""
+    """Each node's ``permutation`` of its nearest pivots, the ``posted`` ones, and its ``code``."""
     shared = nodes.sparkSession.sparkContext.broadcast(_choose_pivots(nodes, index))
 
     def describe(vectors: pa.Array) -> Columns:
         pivots = shared.value
         length = min(index.described, len(pivots))
-        permutations = np.empty((len(vectors), length), np.int32)
+        permutations = np.empty((len(vectors), length), index.pivot_type)
         for rows in _chunks(len(vectors), max(pivots.shape)):
             distances = -_directions(vectors[rows], pivots.shape[1]) @ pivots.T
             nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
             permutations[rows] = np.take_along_axis(nearest, order, axis=1)
-        return {"permutation": ragged.to_lists(permutations.ravel(), np.full(len(vectors), length))}
+        posted = permutations[:, : index.posted].astype(np.int32)
+        return {
+            "posted": ragged.to_lists(posted.ravel(), np.full(len(vectors), posted.shape[1])),
+            "permutation": ragged.pack(permutations.ravel(), np.full(len(vectors), length)),
+            "code": byte_codes(vectors),
+        }
 
-    vectors = nodes.select("node", "copies", "embedding", F.col("embedding").alias("permutation"))
-    return replace_column(vectors, "permutation", describe, "permutation array<int>")
+    schema = "posted array<int>, permutation binary, code binary"
+    return replace_column(nodes.select("node", "embedding"), "embedding", describe, schema)
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    postings = described.withColumn("width", F.size("embedding")).withColumn(
-        "pivot", F.explode(F.slice("permutation", 1, index.posted))
-    )
+    place = F.length("code").alias("width"), F.explode("posted").alias("pivot")
+    postings = described.select("node", "permutation", "code", *place)
     # One row for each pivot, so at most ``max_pivots``.
     blocks = F.ceil(F.count("*") / index.block_vectors).alias("blocks")
     lists = postings.groupBy("pivot").agg(blocks)
     block = F.pmod(F.xxhash64("node"), "blocks")
-    return clusters.into_tiles(postings.join(F.broadcast(lists), "pivot"), block, F.col("blocks"))
+    sized = postings.join(F.broadcast(lists), "pivot")
+    return clusters.into_tiles(sized, block, F.col("blocks")).drop("blocks")
+
 
+def _screen_tile(index: PivotIndex, tile: pa.RecordBatch) -> Columns:
+    """The entries of this tile that have a candidate which their codes cannot rule out."""
+    left, right, candidates = _candidates(index, tile)
+    codes = ragged.unpack_matrix(tile["code"], np.int8)
+    close = candidates & (cosine_ceilings(codes[left], codes[right]) >= index.similarity)
+    kept = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
+    return {name: tile[name].take(kept) for name in tile.column_names if name != "code"}
 
-def _search_tile(index: PivotIndex, tile: pa.RecordBatch) -> Columns:
+
+def _link_tile(index: PivotIndex, tile: pa.RecordBatch) -> Columns:
     """For each node with links in this tile: the rows that they reach, and its group's root."""
-    nodes, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
+    left, right, candidates = _candidates(index, tile)
+    vectors = ragged.to_matrix(tile["embedding"])
+    linked = candidates & (_cosines(vectors[left], vectors[right]) >= index.similarity)
+    rows, columns = np.nonzero(linked)
+
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    ends = np.concatenate([left[rows], right[columns]])
+    others = np.concatenate([right[columns], left[rows]])
+    links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
+    roots = nodes[_least_reachable(len(nodes), ends, others)]
+    return {"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]}
+
+
+def _candidates(index: PivotIndex, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The rows of the higher and of the lower block that have candidates, and which pairs are."""
+    block = tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("high", "low"))
-    permutations = ragged.to_matrix(tile["permutation"])
+    permutations = ragged.unpack_matrix(tile["permutation"], index.pivot_type).astype(np.int32)
     enough = min(index.min_shared, permutations.shape[1])
     candidates = _shared_pivots(permutations[left], permutations[right]) >= enough
 
@@ -143,17 +208,7 @@ def _search_tile(index: PivotIndex, tile: pa.RecordBatch) -> Columns:
     candidates &= (_shared_pivots(lesser[left], posted[right]) == 0) & (left[:, None] < right)
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
-    vectors = _rescaled(ragged.to_matrix(tile["embedding"]))
-    squares = np.square(vectors).sum(axis=1)
-    cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
-    rows, columns = np.nonzero(candidates & (cosines >= index.similarity))
-
-    ends = np.concatenate([left[rows], right[columns]])
-    others = np.concatenate([right[columns], left[rows]])
-    links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-    roots = nodes[_least_reachable(len(nodes), ends, others)]
-    return {"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]}
+    return left[rows], right[columns], candidates[rows][:, columns]
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -175,6 +230,12 @@ def _least_reachable(size: int, ends: np.ndarray, others: np.ndarray) -> np.ndar
     return roots
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = _rescaled(left), _rescaled(right)
+    squares = np.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1))
+    return left @ right.T / np.sqrt(squares)
+
+
 def _directions(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Unit vectors for describing only: another length is padded or cut to fit the pivots."""
     sizes = vectors.value_lengths().to_numpy()

@@ -59,3 +59,8 @@ def unpack(column: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.nda
     bounds = np.frombuffer(bounds, np.int64, len(column) + 1, column.offset * 8)
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, np.diff(bounds) // values.itemsize
+
+
+def unpack_matrix(column: pa.Array, dtype: type) -> np.ndarray:
+    """A non-empty binary column of equally long lists, as a matrix with a row for each."""
+    return unpack(column, dtype)[0].reshape(len(column), -1)

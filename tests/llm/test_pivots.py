@@ -2,8 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from lendlake.llm.pivots import PivotIndex, find_near_duplicates
+from lendlake.llm import ragged
+from lendlake.llm.pivots import PivotIndex, byte_codes, cosine_ceilings, find_near_duplicates
 from tests.llm.corpus import groups, table, with_clashes
 from tests.support import bag, by_key
 
@@ -20,6 +23,20 @@ def true_links(vectors):
     return (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
 
+@pytest.mark.parametrize("width", [1, 2, 3, 64, 1000])
+def test_rounding_to_bytes_never_hides_a_link(width):
+    generator = np.random.default_rng(width)
+    ordinary = generator.normal(size=(200, width))
+    # Beside one large component, all others are rounded by almost a half.
+    lopsided = generator.choice([-0.499, 0.499, 0.501], (200, width))
+    lopsided[:, 0] = 127
+    vectors = np.vstack([ordinary, lopsided, generator.standard_cauchy((200, width))])
+
+    codes = ragged.unpack_matrix(byte_codes(pa.array(vectors.tolist())), np.int8)
+    slack = cosine_ceilings(codes, codes) - unit(vectors) @ unit(vectors).T
+    assert slack.min() >= 0 and slack[:200, :200].max() < 0.05
+
+
 def test_pairs_just_above_the_limit_are_found_and_those_just_below_are_not(spark):
     first, noise = np.random.default_rng(1).normal(size=(2, 3000, 64))
     first = unit(first)
