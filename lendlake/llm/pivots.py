@@ -14,6 +14,7 @@ a task returns counts and groups, never pairs. No list and no candidate is dropp
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,7 +34,7 @@ _SCORE_CELLS = 1 << 22
 
 # A list holds the vectors of one length that are posted under one pivot.
 _LIST = ("pivot", "width")
-_ENTRY = "pivot int, width int, low long, high long, block long, node long, permutation binary"
+_ENTRY = "pivot int, width int, node long, permutation binary, block long, low long, high long"
 
 
 @dataclass(frozen=True)
@@ -171,31 +172,38 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
 
 
 def _screen_tile(index: PivotIndex, tile: pa.RecordBatch) -> Columns:
-    """The entries of this tile that have a candidate which their codes cannot rule out."""
-    left, right, candidates = _candidates(index, tile)
+    """Smaller tiles, with only those entries that have a candidate which the codes leave open."""
     codes = ragged.unpack_matrix(tile["code"], np.int8)
-    close = candidates & (cosine_ceilings(codes[left], codes[right]) >= index.similarity)
-    kept = np.union1d(left[close.any(axis=1)], right[close.any(axis=0)])
-    return {name: tile[name].take(kept) for name in tile.column_names if name != "code"}
+    ends, others = _close_pairs(index, tile, codes, cosine_ceilings)
+
+    # A whole vector takes four times the room of its code, so a block holds a quarter as many.
+    ranks = np.cumsum(np.bincount(ends, minlength=len(codes)) > 0)
+    finer = tile["block"].to_numpy() << 32 | 4 * ranks // index.block_vectors
+    blocks, numbers = np.unique(finer, return_inverse=True)
+    meets = np.zeros((len(codes), len(blocks)), bool)
+    meets[ends, numbers[others]] = True
+    entries, partners = np.nonzero(meets)
+    return {
+        **{name: tile[name].take(entries) for name in (*_LIST, "node", "permutation")},
+        "block": finer[entries],
+        "low": np.minimum(finer[entries], blocks[partners]),
+        "high": np.maximum(finer[entries], blocks[partners]),
+    }
 
 
 def _link_tile(index: PivotIndex, tile: pa.RecordBatch) -> Columns:
     """For each node with links in this tile: the rows that they reach, and its group's root."""
-    left, right, candidates = _candidates(index, tile)
-    vectors = ragged.to_matrix(tile["embedding"])
-    linked = candidates & (_cosines(vectors[left], vectors[right]) >= index.similarity)
-    rows, columns = np.nonzero(linked)
-
+    ends, others = _close_pairs(index, tile, ragged.to_matrix(tile["embedding"]), _cosines)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    ends = np.concatenate([left[rows], right[columns]])
-    others = np.concatenate([right[columns], left[rows]])
     links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
     roots = nodes[_least_reachable(len(nodes), ends, others)]
     return {"node": nodes[links > 0], "links": links[links > 0], "root": roots[links > 0]}
 
 
-def _candidates(index: PivotIndex, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The rows of the higher and of the lower block that have candidates, and which pairs are."""
+def _close_pairs(
+    index: PivotIndex, tile: pa.RecordBatch, vectors: np.ndarray, measure: Callable
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the tile's candidates whose ``measure`` reaches the limit, given both ways."""
     block = tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("high", "low"))
     permutations = ragged.unpack_matrix(tile["permutation"], index.pivot_type).astype(np.int32)
@@ -208,7 +216,11 @@ def _candidates(index: PivotIndex, tile: pa.RecordBatch) -> tuple[np.ndarray, ..
     candidates &= (_shared_pivots(lesser[left], posted[right]) == 0) & (left[:, None] < right)
 
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    return left[rows], right[columns], candidates[rows][:, columns]
+    left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
+    close = measure(vectors[left], vectors[right]) >= index.similarity
+    rows, columns = np.nonzero(candidates & close)
+    left, right = left[rows], right[columns]
+    return np.concatenate([left, right]), np.concatenate([right, left])
 
 
 def _shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
