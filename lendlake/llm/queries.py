@@ -42,6 +42,9 @@ URL_RULES = (
     url_filter.Rule("allow", "org", "/fr/"),
 )
 
+# Host names typical of gambling, adult, drug and advertising sites; blocked where no rule decides.
+UNWANTED_HOSTS = ("*casino*", "*-bets.*", "*porn*", "adult-*", "*-pills.*", "ads.*", "ads-*")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder, with all the columns that it has."""
@@ -177,7 +180,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the rule that decides on it, and whether it is allowed."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, URL_RULES).drop("url")
+    fallbacks = [url_filter.Rule("block", host) for host in UNWANTED_HOSTS]
+    judged = url_filter.judge_urls(pages, URL_RULES, fallbacks=fallbacks)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "fallback")
 
 
 URL_VERDICTS_SQL = f"""
@@ -188,10 +193,14 @@ parts AS (
     SELECT page_id, regexp_extract(url, '://([^/?#]*)', 1) AS text,
            coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
     FROM pages),
-urls AS (SELECT page_id, {_LOWER_TEXT_SQL} AS host, path FROM parts)
-SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, 'allow') AS verdict
+urls AS (SELECT row_number() OVER () AS n, page_id, {_LOWER_TEXT_SQL} AS host, path FROM parts),
+unwanted AS (SELECT unnest({list(UNWANTED_HOSTS)}) AS fallback)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule,
+       coalesce(verdict, if(fallback IS NULL, 'allow', 'block')) AS verdict, fallback
 FROM urls u LEFT JOIN rules r ON suffix('.' || u.host, '.' || r.host) AND prefix(u.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+LEFT JOIN unwanted ON r.host IS NULL AND ('.' || u.host) GLOB ('*.' || fallback)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY n ORDER BY length(rule) DESC, length(fallback) DESC, fallback)
 """
 
 

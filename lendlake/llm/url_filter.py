@@ -24,6 +24,7 @@ MAX_MASK_BYTES = 64 << 20
 _STATE_WORDS = 1 << 18
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_DECISION = ("rule", "fallback", "verdict")
 
 
 @dataclass(frozen=True)
@@ -53,38 +54,62 @@ class Rule:
         return [f"{subdomains}{host}{path}" for subdomains in ("", "*.") for path in paths]
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` for the ``url`` of each row.
+def judge_urls(
+    pages: DataFrame,
+    rules: Iterable[Rule],
+    default: str = ALLOW,
+    fallbacks: Iterable[Rule] = (),
+    normalise: bool = False,
+) -> DataFrame:
+    """Add ``host``, ``path``, ``rule``, ``fallback`` and ``verdict`` for the ``url`` of each row.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before any query or
     fragment. Together they are the canonical URL that the rules see, whole at any length. Both
-    are empty for a null URL or one without ``://``.
+    are empty for a null URL or one without ``://``. With ``normalise``, other spellings of an
+    address meet the same rules: the host loses its user, port and closing dot, and the path gets
+    its opening slash, loses repeated ones, and has its percent escapes decoded if all are valid.
 
     The longest fitting rule wins; of equally long ones a blocking one, then the first by name.
-    If none fits, ``rule`` is null and the verdict is ``default``. Rows are judged one by one, so
-    repeats stay and an empty table stays empty. Other columns pass through, unless they have the
-    name of an added one. Nothing is shuffled.
+    If none fits, ``rule`` is null, and the ``fallbacks`` are ranked in the same way, so that a
+    broad pattern never overrides a rule for a site. Failing those too, the verdict is ``default``.
+
+    Rows are judged one by one, so repeats stay and an empty table stays empty. Other columns pass
+    through, unless they have the name of an added one. Nothing is shuffled.
     """
-    ranked = sorted(set(rules), key=lambda r: (-len(r.name), r.verdict != BLOCK, r.name))
-    patterns = [(glob, rule) for rule in ranked for glob in rule.globs()]
+    outcomes = [
+        (glob, {column: rule.name, "verdict": rule.verdict})
+        for column, tier in (("rule", rules), ("fallback", fallbacks))
+        for rule in sorted(set(tier), key=lambda r: (-len(r.name), r.verdict != BLOCK, r.name))
+        for glob in rule.globs()
+    ]
+    decisions = [*(decision for _, decision in outcomes), {"verdict": default}]
     compiled = pages.sparkSession.sparkContext.broadcast(
         (
-            GlobAutomaton([glob for glob, _ in patterns]),
-            pa.array([*(rule.name for _, rule in patterns), None], pa.string()),
-            pa.array([*(rule.verdict for _, rule in patterns), default], pa.string()),
+            GlobAutomaton([glob for glob, _ in outcomes]),
+            {name: pa.array([d.get(name) for d in decisions], pa.string()) for name in _DECISION},
         )
     )
 
     def judge(urls: pa.Array) -> Columns:
-        automaton, names, verdicts = compiled.value
+        automaton, columns = compiled.value
         winners = automaton.first_matches(urls.to_pylist())
-        return {"rule": names.take(winners), "verdict": verdicts.take(winners)}
+        return {name: values.take(winners) for name, values in columns.items()}
+
+    parsed = pages.withColumns(_host_and_path(normalise))
+    canonical = parsed.withColumn("rule", F.concat("host", "path"))
+    return replace_column(canonical, "rule", judge, ", ".join(f"{n} string" for n in _DECISION))
 
+
+def _host_and_path(normalise: bool) -> dict[str, Column]:
     url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
-    canonical = parsed.withColumn("rule", F.concat("host", "path"))
-    return replace_column(canonical, "rule", judge, "rule string, verdict string")
+    if normalise:
+        host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
+        # The decoder is made for forms, where a plus sign stands for a space.
+        decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        opening = F.when(url.contains("://"), "/").otherwise("")
+        path = F.regexp_replace(F.concat(opening, F.coalesce(decoded, path)), "/+", "/")
+    return {"host": ascii_lower(host), "path": path}
 
 
 class GlobAutomaton:

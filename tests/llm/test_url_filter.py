@@ -67,6 +67,37 @@ def test_wildcards_ties_and_the_default_among_many_rules(spark):
     assert bag(judge_urls(pages, []), "rule", "verdict") == {(None, "allow"): 5}
 
 
+def test_fallbacks_decide_only_where_no_rule_fits(spark):
+    fallbacks = [Rule("block", "*casino*"), Rule("allow", "*casino*", "/history")]
+    cases = [
+        ("http://my-casino.org/fr/", "org/fr/", None, "allow"),
+        ("http://my-casino.org/en/", None, "*casino*", "block"),
+        ("http://my-casino.org/history", None, "*casino*/history", "allow"),
+        ("http://a.org/casino", None, None, "allow"),
+        (None, None, None, "allow"),
+    ]
+    pages = table(spark, "url string", [case[:1] for case in cases])
+    judged = judge_urls(pages.withColumn("Fallback", F.lit(1)), URL_RULES, fallbacks=fallbacks)
+    assert bag(judged, "url", "rule", "fallback", "verdict") == Counter(cases)
+
+
+def test_other_spellings_of_an_address_cannot_evade_a_rule(spark):
+    # The user name and password are made up for the test.
+    cases = [
+        ("http://user:p@ss@Example.com.:8080/de/", "example.com", "/de/", "block"),
+        ("http://example.com//%64e/a+b", "example.com", "/de/a+b", "block"),
+        ("http://example.com/de/100%", "example.com", "/de/100%", "block"),
+        ("http://a.net?x", "a.net", "/", "block"),
+        ("http://a.net@b.org/", "b.org", "/", "allow"),
+        ("http://[::1]:80/", "[::1]", "/", "allow"),
+        ("a.net/", "", "", "allow"),
+        (None, "", "", "allow"),
+    ]
+    pages = table(spark, "url string", [case[:1] for case in cases])
+    judged = judge_urls(pages, URL_RULES, normalise=True)
+    assert bag(judged, "url", "host", "path", "verdict") == Counter(cases)
+
+
 def test_a_malformed_rule_is_refused():
     with pytest.raises(ValueError):
         Rule("block", "example.net", "en")
