@@ -155,21 +155,24 @@ class GlobAutomaton:
         rows[self._letters[rows] != characters] = -1
 
         winners = np.empty(len(texts), np.int64)
-        longest_first = np.argsort(-sizes)
         step = max(1, _STATE_WORDS // len(self._initial))
         for first in range(0, len(texts), step):
-            chosen = longest_first[first : first + step]
+            chosen = slice(first, first + step)
             winners[chosen] = self._first_accepted(self._run(rows, starts[chosen], sizes[chosen]))
         return winners
 
     def _run(self, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Read each text until it ends, or until nothing that follows could change its state."""
+        unsettled = ~(self._final & np.bitwise_and.reduce(self._stay))
         states = np.tile(self._initial, (len(sizes), 1))
-        unfinished = np.searchsorted(-sizes, -np.arange(sizes[0]))
-        for position, count in enumerate(unfinished.tolist()):
-            live, read = states[:count], rows[starts[:count] + position]
+        reading, position = np.flatnonzero(sizes), 0
+        while len(reading):
+            live, read = states[reading], rows[starts[reading] + position]
             shifted = live << 1
             shifted[:, 1:] |= live[:, :-1] >> 63
-            states[:count] = (shifted & self._advance[read]) | (live & self._stay[read])
+            states[reading] = live = (shifted & self._advance[read]) | (live & self._stay[read])
+            position += 1
+            reading = reading[(sizes[reading] > position) & (live & unsettled).any(axis=1)]
         return states
 
     def _first_accepted(self, states: np.ndarray) -> np.ndarray:

@@ -32,6 +32,12 @@ def test_the_automaton_finds_the_first_matching_glob(padding, globs, texts):
     assert GlobAutomaton(globs).first_matches(texts).tolist() == expected
 
 
+def test_the_end_of_a_long_text_still_counts_while_a_pattern_waits_for_it():
+    text = "a.test/" + "x" * 5000
+    automaton = GlobAutomaton(["**.exe", "a.test/**"])
+    assert automaton.first_matches([text + ".exe", text, "b" + text]).tolist() == [0, 1, 2]
+
+
 def test_the_longest_fitting_rule_decides(spark):
     long = "/en/" + "x" * 20_000
     cases = [
