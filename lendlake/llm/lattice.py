@@ -85,47 +85,54 @@ class SubwordModel:
 class Lattice:
     """Every occurrence of every piece in a batch of words, as edges between byte positions.
 
-    The recursions run over all words at once, one position at a time, and in log space, so a word
-    of any length keeps a finite score.
+    Every segmentation passes through a position that no edge reaches across. Such positions cut a
+    word into *sections*, whose probabilities multiply. The recursions run over all sections at
+    once, one position at a time, and in log space, so a word of any length keeps a finite score.
     """
 
     def __init__(self, model: SubwordModel, words: pa.BinaryArray):
         data, sizes = ragged.unpack(words)
         # A word's positions: its opening space, its bytes, and its end, at which no edge starts.
         spans = sizes + 2
-        self._first, self._last = ragged.offsets(spans)[:-1], ragged.offsets(spans)[1:] - 1
-        self._owners = ragged.owners(spans)
-        self._piece_count = len(model.pieces)
-        symbols = np.full(len(self._owners), -1)
-        symbols[self._first] = ord(" ")
-        symbols[ragged.ranges(self._first + 1, sizes)] = data
-
-        edges = _find_pieces(model, symbols)
-        depths = ragged.ranges(0, spans)[edges[0]]
-        by_depth = np.argsort(depths.astype(np.min_scalar_type(spans.max())), kind="stable")
-        self._starts, self._ends, self._pieces = (column[by_depth] for column in edges)
-        self._scores = model.log_probabilities[self._pieces]
+        openings = ragged.offsets(spans)[:-1]
+        symbols = np.full(spans.sum(), -1)
+        symbols[openings] = ord(" ")
+        symbols[ragged.ranges(openings + 1, sizes)] = data
+
+        starts, ends, pieces = _find_pieces(model, symbols)
+        first, last = _find_sections(starts, ends, len(symbols))
+        sections = np.searchsorted(first, starts, side="right") - 1
+        depths = (starts - first[sections]).astype(np.min_scalar_type((last - first).max()))
+        by_depth = np.argsort(depths, kind="stable")
         bounds = ragged.offsets(np.bincount(depths)).tolist()
         self._layers = [*map(slice, bounds, bounds[1:])]
 
+        # Adding a section's number to its positions parts its end from the next one's start.
+        self._first, self._last = (places + np.arange(len(first)) for places in (first, last))
+        self._starts, self._ends = ((places + sections)[by_depth] for places in (starts, ends))
+        self._sections, self._pieces = sections[by_depth], pieces[by_depth]
+        self._scores = model.log_probabilities[self._pieces]
+        self._words = ragged.owners(spans)[first]
+        self._piece_count = len(model.pieces)
+
     def log_probabilities(self) -> np.ndarray:
         """For each word, the log of the summed probabilities of all its segmentations."""
-        return self._forward[self._last]
+        return np.bincount(self._words, self._forward[self._last])
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used on average, if each word occurs so many times."""
         backward = self._sweep(self._last, self._ends, self._starts, reversed(self._layers))
-        words = self._owners[self._starts]
         through = self._forward[self._starts] + self._scores + backward[self._ends]
-        shares = np.exp(through - self.log_probabilities()[words])
-        return np.bincount(self._pieces, shares * occurrences[words], self._piece_count)
+        shares = np.exp(through - self._forward[self._last][self._sections])
+        shares *= occurrences[self._words][self._sections]
+        return np.bincount(self._pieces, shares, self._piece_count)
 
     @cached_property
     def _forward(self) -> np.ndarray:
         return self._sweep(self._first, self._starts, self._ends, self._layers)
 
     def _sweep(self, origins, sources, targets, layers) -> np.ndarray:
-        totals = np.full(len(self._owners), -np.inf)
+        totals = np.full(self._last[-1] + 1, -np.inf)
         totals[origins] = 0.0
         for layer in layers:
             np.logaddexp.at(totals, targets[layer], totals[sources[layer]] + self._scores[layer])
@@ -147,3 +154,10 @@ def _find_pieces(model: SubwordModel, symbols: np.ndarray) -> list[np.ndarray]:
         complete = starts[pieces >= 0]
         found.append((complete, complete + length, pieces[pieces >= 0]))
     return [np.concatenate(column) for column in zip(*found)]
+
+
+def _find_sections(starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The first and the last position of each stretch that overlapping edges hold together."""
+    leaving, arriving = (np.bincount(places, minlength=size) for places in (starts, ends))
+    uncrossed = np.cumsum(leaving - arriving) == leaving
+    return np.flatnonzero(uncrossed & (leaving > 0)), np.flatnonzero(uncrossed & (arriving > 0))

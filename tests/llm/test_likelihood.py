@@ -46,6 +46,15 @@ def test_the_lattice_sums_over_every_segmentation(words):
     assert counts == pytest.approx(expected_counts(MODEL, words))
 
 
+def test_a_very_long_word_is_the_product_of_its_sections():
+    lattice = Lattice(MODEL, pa.array(["zabab" * 200_000]))
+    opening, section = (sum(p for p, _ in segmentations(MODEL, text)) for text in (b" ", b"zabab"))
+    expected = math.log(opening) + 200_000 * math.log(section)
+    assert lattice.log_probabilities() == pytest.approx([expected])
+    spelled = lattice.expected_counts(np.array([3])) @ [*map(len, MODEL.pieces)]
+    assert spelled == pytest.approx(3 * 1_000_001)
+
+
 def test_scores_are_those_of_enumerating_whole_documents(spark):
     rows = [(1, "Aba ab\n bb"), *[(2, "ab é ab")] * 2, (3, None), (None, "b"), (8, "ab zÉ")]
     training = [words_of(text, lower=True) for doc_id, text in rows if doc_id != 8]
