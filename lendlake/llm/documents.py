@@ -39,6 +39,11 @@ def without(docs: DataFrame, unwanted: DataFrame, *also_equal: str) -> DataFrame
     return _join(docs, keys, unused_name(docs, "found"), "left_anti", *also_equal)
 
 
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose key is in ``wanted``."""
+    return _join(docs, wanted.select(*KEY), unused_name(docs, "found"), "left_semi")
+
+
 def with_texts(findings: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``findings`` with their document's ``text``, once for each row that holds it."""
     joined = _join(docs.select("doc_id", "text"), findings, "found", "inner")

@@ -31,7 +31,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from lendlake.llm import clusters, documents, ragged
 from lendlake.llm.batches import Columns, replace_column
 from lendlake.llm.documents import KEY
-from lendlake.llm.scratch import Scratch
+from lendlake.llm.scratch import Scratch, store
 from lendlake.llm.words import Words
 from lendlake.operators.graphs import connected_components
 
@@ -105,9 +105,14 @@ def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps; of those that repeat id and text, one."""
     verdicts = find_near_duplicates(docs, method)
-    kept = documents.without(docs, verdicts.filter(~F.col("kept")))
-    repeats = verdicts.filter("kept").groupBy(*KEY).count().filter(F.col("count") > 1)
-    return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    dropped = verdicts.filter(~F.col("kept")).select(*KEY)
+    repeated = verdicts.filter("kept").groupBy(*KEY).count().filter(F.col("count") > 1)
+    repeated = store(repeated.select(*KEY))
+    single = documents.without(docs, dropped.union(repeated))
+    if repeated.isEmpty():
+        return single
+    # Only the repeated rows are grouped by their text, so that one of them cannot move all texts.
+    return single.union(documents.among(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _prefixes(nodes: DataFrame, method: MinHash, scratch: Scratch) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.llm.minhash import MinHash, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpus import assert_clashes_survive, documents, groups, prose, words_of
@@ -61,6 +62,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashes_survive(kept)
 
 
+def test_a_repeated_row_leaves_all_other_rows_in_their_partitions(spark):
+    rows = [(number, " ".join(prose(number, 30))) for number in range(30)]
+    docs = documents(spark, [*rows, rows[0]]).withColumn("before", F.spark_partition_id())
+    kept = drop_near_duplicates(docs).withColumn("after", F.spark_partition_id()).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(30))
+    assert len({row.before for row in kept}) > 1
+    assert all(row.before == row.after for row in kept if row.doc_id != 0)
+
+
 def test_the_match_threshold_follows_from_the_miss_rate():
     assert MinHash().min_matches == 79
     assert MinHash(miss_rate=0.01).min_matches == 91
