@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 
 from lendlake.llm import warc, zip_directory
 from lendlake.llm.batches import BATCH_BYTES, prepare_workers
+from lendlake.llm.documents import unused_name
 from lendlake.llm.scratch import store
+from lendlake.operators.dedupe import keep_latest
 
 INDEX = "archive string, url string, mime string, offset long, length long, method int"
 RECORDS = (
@@ -69,16 +71,19 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Give each revisit the ``columns`` of the record that it refers to, and its page as well.
 
     That page's id is added as ``refers_to``. It is null for other records, and the copied columns
-    are null too if the record referred to is not among ``records``.
+    are null too if the record referred to is not among ``records``. A revisit that names no record
+    refers to one with its ``declared_digest``; of several, to that with the largest page id.
     """
     records = store(records.drop("refers_to"))
-    is_revisit = F.col("record_type").eqNullSafe("revisit")
-    whole = records.filter(~is_revisit)
-    originals = whole.dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns
-    )
-    revisits = records.filter(is_revisit).drop(*columns)
-    filled = revisits.join(store(originals), "refers_to_record", "left")
+    is_revisit, target = F.col("record_type").eqNullSafe("revisit"), unused_name(records, "target")
+    whole, revisits = records.filter(~is_revisit), records.filter(is_revisit)
+    revisits = revisits.withColumn(target, F.coalesce("refers_to_record", "declared_digest"))
+
+    names = F.explode(F.array("record_id", "declared_digest")).alias(target)
+    offered = whole.select(names, F.col("page_id").alias("refers_to"), *columns)
+    wanted = offered.join(store(revisits.select(target).distinct()), target, "left_semi")
+    originals = store(keep_latest(wanted, [target], ["refers_to"]))
+    filled = revisits.drop(*columns).join(originals, target, "left").drop(target)
     return whole.unionByName(filled, allowMissingColumns=True)
 
 

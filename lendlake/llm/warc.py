@@ -11,6 +11,8 @@ from typing import BinaryIO
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _HOST_AND_REST = re.compile(r"[^:]*://(?:www\.)?([^/?#]*)/?([^#]*)")
 
 
@@ -24,7 +26,8 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """Each record's headers, by lower-case name, and its payload.
 
-    The payload of an HTTP message is its body as stored; that of another record is its block.
+    The payload of an HTTP message is its body, without the framing of a chunked transfer but with
+    any content encoding. That of another record is its block.
     """
     for line in stream:
         if not line.strip():
@@ -37,10 +40,28 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if len(block) != length:
             raise ValueError("a WARC record is cut off")
         if headers.get("content-type", "").startswith("application/http"):
-            block = block[_END_OF_HTTP_HEADERS.search(block).end() :]
+            block = _http_body(block)
         yield headers, block
 
 
+def _http_body(message: bytes) -> bytes:
+    start = _END_OF_HTTP_HEADERS.search(message).end()
+    body = message[start:]
+    return _join_chunks(body) if _CHUNKED.search(message, 0, start) else body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so what is not framed stays as it is."""
+    chunks, place = [], 0
+    while frame := _CHUNK_SIZE.match(body, place):
+        size = int(frame[1], 16)
+        if not size:
+            return b"".join(chunks)
+        place = min(frame.end() + size, len(body))
+        chunks.append(body[frame.end() : place])
+    return body
+
+
 def _parse_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, ""
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):

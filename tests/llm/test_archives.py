@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.llm import archive_reader, zip_directory
+from lendlake.llm import archive_reader, warc, zip_directory
 from lendlake.llm.archive_reader import find_archives, read_index, read_records
 from lendlake.llm.archive_writer import write_archives
 from tests.llm.corpus import table, with_clashes
@@ -101,6 +101,42 @@ def test_packages_of_other_crawlers_are_read_with_or_without_an_index(spark, tmp
     assert bag(records, "url", "payload") == Counter(expected)
 
 
+def test_a_revisit_without_a_record_id_is_resolved_by_its_digest(spark):
+    cases = [
+        (1, "response", "<a>", "sha1:X", None, "x", "x", None),
+        (2, "response", "<b>", "sha1:X", None, "x", "x", None),
+        (3, "response", None, None, None, "y", "y", None),
+        (4, "revisit", "<d>", "sha1:X", "<a>", "", "x", 1),
+        (5, "revisit", "<e>", "sha1:X", None, "", "x", 2),
+        (6, "revisit", "<f>", "sha1:Z", None, "", None, None),
+        (7, "revisit", "<g>", None, None, "", None, None),
+    ]
+    names = ("record_type", "record_id", "declared_digest", "refers_to_record", "target")
+    schema = ", ".join(["page_id long", *(f"{name} string" for name in names)])
+    records = table(spark, schema, [case[:6] for case in cases])
+    resolved = archive_reader.resolve_revisits(records, "target")
+    expected = Counter((case[0], *case[6:]) for case in cases)
+    assert bag(resolved, "page_id", "target", "refers_to") == expected
+
+
+@pytest.mark.parametrize(
+    ("header", "body", "payload"),
+    [
+        ("Transfer-Encoding: chunked", "3\r\n0\r\n\r\n2;a=b\r\nok\r\n0\r\n\r\n", "0\r\nok"),
+        ("transfer-encoding:Chunked", "A\n0123456789\n0\nTrailer: 1\n\n", "0123456789"),
+        ("Transfer-Encoding: chunked", "joined already", None),
+        ("Transfer-Encoding: chunked", "f" * 40 + "\r\ncut off", None),
+        ("Server: chunked", "2\r\nok\r\n0\r\nTransfer-Encoding: chunked\r\n\r\n", None),
+    ],
+)
+def test_whole_chunked_bodies_are_joined_and_all_others_stay(header, body, payload):
+    # The responses, damaged ones included, are made up for the test.
+    message = f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n{body}".encode()
+    record = warc.format_record({"Content-Type": "application/http"}, message)
+    ((_, found),) = warc.parse_records(io.BytesIO(record))
+    assert found.decode() == (payload or body)
+
+
 @pytest.mark.parametrize("data", [b"", b"PK\x03\x04 and then cut off" * 5])
 def test_a_file_without_a_directory_is_refused(data):
     with pytest.raises(ValueError, match="no ZIP directory"):
