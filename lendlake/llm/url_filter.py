@@ -8,17 +8,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm import ragged
 from lendlake.llm.batches import Columns, replace_column
 from lendlake.llm.documents import ascii_lower
+from lendlake.llm.scratch import store
 
 ALLOW, BLOCK = "allow", "block"
 
-# The largest mask table that is sent to the executors: some 40,000 rules of ordinary length.
-MAX_MASK_BYTES = 64 << 20
+# The masks that are sent to the executors at one time: some 40,000 rules of ordinary length.
+MASK_BYTES = 64 << 20
 
 # How many 64-bit state words are advanced together, over all the texts in flight.
 _STATE_WORDS = 1 << 18
@@ -26,6 +28,9 @@ _STATE_WORDS = 1 << 18
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _DECISION = ("rule", "fallback", "verdict")
 
+# A pattern, and the values of the decision's columns for the URLs that it wins.
+_Outcome = tuple[str, dict[str, str]]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,21 +65,24 @@ def judge_urls(
     default: str = ALLOW,
     fallbacks: Iterable[Rule] = (),
     normalise: bool = False,
+    mask_bytes: int = MASK_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``fallback`` and ``verdict`` for the ``url`` of each row.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before any query or
     fragment. Together they are the canonical URL that the rules see, whole at any length. Both
     are empty for a null URL or one without ``://``. With ``normalise``, other spellings of an
-    address meet the same rules: the host loses its user, port and closing dot, and the path gets
-    its opening slash, loses repeated ones, and has its percent escapes decoded if all are valid.
+    address meet the same rules: the host loses its user, port and closing dot, and the path has its
+    percent escapes decoded, gets its opening slash, and loses repeated ones, ``.`` and ``..``.
 
     The longest fitting rule wins; of equally long ones a blocking one, then the first by name.
     If none fits, ``rule`` is null, and the ``fallbacks`` are ranked in the same way, so that a
     broad pattern never overrides a rule for a site. Failing those too, the verdict is ``default``.
 
     Rows are judged one by one, so repeats stay and an empty table stays empty. Other columns pass
-    through, unless they have the name of an added one. Nothing is shuffled.
+    through, unless they have the name of an added one. Nothing is shuffled. Rules whose masks
+    exceed ``mask_bytes`` are applied in several passes, the highest ranked first, with the same
+    result.
     """
     outcomes = [
         (glob, {column: rule.name, "verdict": rule.verdict})
@@ -82,22 +90,48 @@ def judge_urls(
         for rule in sorted(set(tier), key=lambda r: (-len(r.name), r.verdict != BLOCK, r.name))
         for glob in rule.globs()
     ]
-    decisions = [*(decision for _, decision in outcomes), {"verdict": default}]
-    compiled = pages.sparkSession.sparkContext.broadcast(
+    undecided = dict.fromkeys(_DECISION, F.lit(None).cast("string"))
+    judged = pages.withColumns({**_host_and_path(normalise), **undecided})
+    *earlier, last = _passes(outcomes, mask_bytes)
+    for part in earlier:
+        judged = store(_decide(judged, part))
+    return _decide(judged, last).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _passes(outcomes: Sequence[_Outcome], mask_bytes: int) -> list[list[_Outcome]]:
+    """Cut the ranked patterns into runs whose masks fit; one that is too long goes alone."""
+    letters = {letter for glob, _ in outcomes for letter in glob}
+    # Two tables, each with a bit for every place and every letter, a slash, and all the rest.
+    room = mask_bytes * 8 // (2 * (len(letters) + 2))
+    parts, used = [[]], 0
+    for glob, decision in outcomes:
+        if parts[-1] and used + _places(glob) > room:
+            parts.append([])
+            used = 0
+        parts[-1].append((glob, decision))
+        used += _places(glob)
+    return parts
+
+
+def _decide(judged: DataFrame, outcomes: Sequence[_Outcome]) -> DataFrame:
+    """Give each row that has no verdict yet the decision of its first matching pattern, if any."""
+    decisions = [*(decision for _, decision in outcomes), {}]
+    compiled = judged.sparkSession.sparkContext.broadcast(
         (
             GlobAutomaton([glob for glob, _ in outcomes]),
             {name: pa.array([d.get(name) for d in decisions], pa.string()) for name in _DECISION},
         )
     )
 
-    def judge(urls: pa.Array) -> Columns:
+    def judge(rows: pa.StructArray) -> Columns:
         automaton, columns = compiled.value
-        winners = automaton.first_matches(urls.to_pylist())
-        return {name: values.take(winners) for name, values in columns.items()}
+        is_open = rows.field("verdict").is_null().to_numpy(zero_copy_only=False)
+        winners = np.full(len(rows), len(columns["verdict"]) - 1)
+        winners[is_open] = automaton.first_matches(rows.field("url").filter(is_open).to_pylist())
+        return {n: pc.coalesce(rows.field(n), columns[n].take(winners)) for n in _DECISION}
 
-    parsed = pages.withColumns(_host_and_path(normalise))
-    canonical = parsed.withColumn("rule", F.concat("host", "path"))
-    return replace_column(canonical, "rule", judge, ", ".join(f"{n} string" for n in _DECISION))
+    packed = judged.withColumn("rule", F.struct(F.concat("host", "path").alias("url"), *_DECISION))
+    return replace_column(packed, "rule", judge, ", ".join(f"{n} string" for n in _DECISION))
 
 
 def _host_and_path(normalise: bool) -> dict[str, Column]:
@@ -105,13 +139,27 @@ def _host_and_path(normalise: bool) -> dict[str, Column]:
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     if normalise:
         host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:\d*)?\z", "")
-        # The decoder is made for forms, where a plus sign stands for a space.
-        decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        # The decoder is made for forms: it takes a plus for a space and refuses a lone percent.
+        escaped = F.regexp_replace(path, r"%(?!\p{XDigit}{2})", "%25")
+        decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         opening = F.when(url.contains("://"), "/").otherwise("")
-        path = F.regexp_replace(F.concat(opening, F.coalesce(decoded, path)), "/+", "/")
+        path = _resolve_dots(F.regexp_replace(F.concat(opening, decoded), "/+", "/"))
     return {"host": ascii_lower(host), "path": path}
 
 
+def _resolve_dots(path: Column) -> Column:
+    """A path that opens with a slash and repeats none, without its ``.`` and ``..`` segments."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        child = F.concat_ws("/", so_far, segment)
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(child)
+
+    closed = F.regexp_replace(path, r"/\.\.?\z", "$0/")
+    resolved = F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.lit(""), follow)
+    return F.when(closed.rlike(r"/\.\.?/"), resolved).otherwise(path)
+
+
 class GlobAutomaton:
     """Matches whole texts against many patterns, with one bit for each place in each pattern.
 
@@ -122,11 +170,9 @@ class GlobAutomaton:
 
     def __init__(self, patterns: Sequence[str]):
         symbols = [re.findall(r"\*+|.", pattern, re.DOTALL) for pattern in patterns]
-        places = np.array([1 + len(pattern.replace("*", "")) for pattern in patterns], np.int64)
+        places = np.array([*map(_places, patterns)], np.int64)
         letters = sorted({*"".join(patterns), "/"})
         shape = (len(letters) + 1, int(places.sum()) // 64 + 1)
-        if 2 * 8 * shape[0] * shape[1] > MAX_MASK_BYTES:
-            raise ValueError("too many rules for one automaton; apply them in several passes")
 
         # The last row of each table serves every character that no pattern names.
         self._letters = np.array([*map(ord, letters), 0x110000])
@@ -184,5 +230,9 @@ class GlobAutomaton:
         return np.where(bits != 0, pattern, len(self._pattern_ends))
 
 
+def _places(pattern: str) -> int:
+    return 1 + len(pattern.replace("*", ""))
+
+
 def _set_bit(masks: np.ndarray, rows, place: int) -> None:
     masks[rows, place // 64] |= np.uint64(1 << place % 64)

@@ -1,5 +1,7 @@
 import re
 from collections import Counter
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -73,6 +75,22 @@ def test_wildcards_ties_and_the_default_among_many_rules(spark):
     assert bag(judge_urls(pages, []), "rule", "verdict") == {(None, "allow"): 5}
 
 
+def test_rules_beyond_one_automaton_give_the_same_verdicts_in_several_passes(spark):
+    rules = [Rule("block", f"site{n}.test") for n in range(20)]
+    rules += [Rule("allow", f"site{n}.test", "/open") for n in range(0, 30, 2)]
+    urls = [f"http://site{n}.test/{path}" for n in range(40) for path in ("open", "shut")]
+    pages = with_clashes(table(spark, "url string", [(url,) for url in (*urls, None)]))
+    judge = partial(judge_urls, pages, rules, "block", [Rule("allow", "site2*")])
+
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        in_passes = judge(mask_bytes=4000).collect()
+    assert broadcast.call_count > 2
+    assert Counter(in_passes) == Counter(judge().collect())
+    assert len({(bool(row.rule), bool(row.fallback), row.verdict) for row in in_passes}) == 4
+    assert_clashes_survive(in_passes)
+
+
 def test_fallbacks_decide_only_where_no_rule_fits(spark):
     fallbacks = [Rule("block", "*casino*"), Rule("allow", "*casino*", "/history")]
     cases = [
@@ -93,6 +111,11 @@ def test_other_spellings_of_an_address_cannot_evade_a_rule(spark):
         ("http://user:p@ss@Example.com.:8080/de/", "example.com", "/de/", "block"),
         ("http://example.com//%64e/a+b", "example.com", "/de/a+b", "block"),
         ("http://example.com/de/100%", "example.com", "/de/100%", "block"),
+        ("http://example.com/%64e/%zz%ff", "example.com", "/de/%zz\ufffd", "block"),
+        ("http://example.com/en/%2e%2E/./de/x", "example.com", "/de/x", "block"),
+        ("http://example.com/../../de/x/..", "example.com", "/de/", "block"),
+        ("http://example.net/en/../.a/...", "example.net", "/.a/...", "block"),
+        ("http://example.net/en/..", "example.net", "/", "block"),
         ("http://a.net?x", "a.net", "/", "block"),
         ("http://a.net@b.org/", "b.org", "/", "allow"),
         ("http://[::1]:80/", "[::1]", "/", "allow"),
