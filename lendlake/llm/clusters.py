@@ -21,19 +21,21 @@ def collapse_copies(
     ``description`` column, and the nodes, with that column and their number of ``copies``.
     A node's number is that of its first row. A row with null content is a node that is not listed.
     """
-    numbered = scratch.table(rows.withColumn("row", F.monotonically_increasing_id()))
-    nodes = scratch.table(
-        numbered.dropna(subset="content")
-        .groupBy("content")
-        .agg(
-            F.min("row").alias("node"),
-            F.count("*").alias("copies"),
-            F.first(description).alias(description),
+    # The numbered rows hold every description a second time, so they go before the search begins.
+    with Scratch(rows.sparkSession) as brief:
+        numbered = brief.table(rows.withColumn("row", F.monotonically_increasing_id()))
+        nodes = scratch.table(
+            numbered.dropna(subset="content")
+            .groupBy("content")
+            .agg(
+                F.min("row").alias("node"),
+                F.count("*").alias("copies"),
+                F.first(description).alias(description),
+            )
         )
-    )
-    placed = numbered.drop(description).join(nodes.drop(description), "content", "left")
-    members = placed.withColumn("node", F.coalesce("node", "row")).drop("content")
-    return scratch.table(members.fillna(1, "copies")), nodes
+        placed = numbered.drop(description).join(nodes.drop(description), "content", "left")
+        members = placed.withColumn("node", F.coalesce("node", "row")).drop("content")
+        return scratch.table(members.fillna(1, "copies")), nodes
 
 
 def into_tiles(rows: DataFrame, block: Column, partners: Column) -> DataFrame:
