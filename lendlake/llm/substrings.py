@@ -79,7 +79,7 @@ def find_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
     """
     texts = documents.keyed_texts(docs)
     with Scratch(docs.sparkSession) as scratch:
-        routed = documents.with_texts(scratch.table(_routes(texts, rule, scratch)), texts)
+        routed = documents.with_texts(_routes(texts, rule, scratch), texts)
         schema = f"{_RUN}, n_words int, shard long, is_reference boolean, tasks int, words binary"
         passages = scratch.table(map_batches(routed, partial(_cut_passages, rule), schema))
 
@@ -94,20 +94,23 @@ def find_repeats(docs: DataFrame, rule: Repeats = Repeats()) -> DataFrame:
 
 def _routes(texts: DataFrame, rule: Repeats, scratch: Scratch) -> DataFrame:
     """For each document, its ``runs`` of windows whose anchor repeats, and where they must go."""
-    runs = scratch.table(map_batches(texts, partial(_find_anchors, rule), f"{_RUN}, anchor long"))
+    anchored = map_batches(texts, partial(_find_anchors, rule), f"{_RUN}, anchor long")
 
     def shard_at(place: Column) -> Column:
         piece = F.floor(place["start"] / rule.shard_windows)
         return F.xxhash64(place["id"], place["text_hash"], piece)
 
-    shards = _first_places(runs, "anchor").select(
-        "anchor",
-        shard_at(F.col("first")).alias("shard"),
-        F.ceil(F.col("count") / rule.task_readers).cast("int").alias("tasks"),
-    )
-    routed = runs.join(scratch.table(shards), "anchor")
-    routed = routed.withColumn("is_reference", F.col("shard") == shard_at(_place()))
-    return _gather(routed, "start", "windows", "shard", "is_reference", "tasks")
+    # The runs of all anchors are bulky, so they go before any text is moved.
+    with Scratch(texts.sparkSession) as brief:
+        runs = brief.table(anchored)
+        shards = _first_places(runs, "anchor").select(
+            "anchor",
+            shard_at(F.col("first")).alias("shard"),
+            F.ceil(F.col("count") / rule.task_readers).cast("int").alias("tasks"),
+        )
+        routed = runs.join(brief.table(shards), "anchor")
+        routed = routed.withColumn("is_reference", F.col("shard") == shard_at(_place()))
+        return scratch.table(_gather(routed, "start", "windows", "shard", "is_reference", "tasks"))
 
 
 def _match(passages: DataFrame, rule: Repeats) -> DataFrame:
