@@ -58,8 +58,8 @@ class KneserNey:
 def train(docs: DataFrame, order: int = 3) -> KneserNey:
     """Estimate the model from every ``text``. Without any, each token has probability 1."""
     with Scratch(docs.sparkSession) as scratch:
-        grams = scratch.table(_count_grams(docs, order))
-        grams = scratch.table(_adjust_counts(grams))
+        with Scratch(docs.sparkSession) as brief:
+            grams = scratch.table(_adjust_counts(brief.table(_count_grams(docs, order))))
         rarity = F.least("count", F.lit(5))
         spectrum = {(n, c): size for n, c, size in grams.groupBy("n", rarity).count().collect()}
         grams = grams.withColumn("discount", _discount(spectrum, order))
