@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendlake.functions.logic import is_true
 from lendlake.functions.money import cents_or_zero
+from lendlake.operators.joins import split_by_keys
 from lendlake.plans.eligibility import CLIENT_DAY, exposure, provisional_flag, settled
 from lendlake.rules import TAPE_KEY, CreditRules
-from lendlake.session import checkpoint, checkpoint_as_table
+from lendlake.session import checkpoint_as_table
 from lendlake.sources.keyed import replace_by_key
 from lendlake.sources.parquet import ParquetTable
 from lendlake.streaming.batches import earlier_rows, write_batch
@@ -22,22 +24,38 @@ def ingest_tape(
     """Publish the first row of each day and order to ``history``, and later ones to ``rejects``.
 
     The history is its own memory: a batch is checked against the keys of just the days that it
-    touches. No state grows with the tape, and no watermark makes a row too late.
+    touches. No state grows with the tape, and no watermark makes a row too late. Whole rows are
+    shuffled only if their key may have come more than once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Identical copies need a number to tell them apart, and it must not change afterwards.
         rows = checkpoint_as_table(batch.withColumn("row_id", F.monotonically_increasing_id()))
-        firsts = checkpoint(rows.groupBy(*TAPE_KEY).agg(F.min("row_id").alias("row_id")))
-        accepted = firsts.join(earlier_rows(history, firsts, batch_id), list(TAPE_KEY), "left_anti")
-        marks = accepted.select("row_id", F.lit(True).alias("accepted"))
-        marked = checkpoint(rows.join(marks, "row_id", "left"))
-        write_batch(history, marked.filter(F.col("accepted").isNotNull()), batch_id)
-        write_batch(rejects, marked.filter(F.col("accepted").isNull()), batch_id)
+        contested = _contested_keys(rows, earlier_rows(history, rows, batch_id))
+        suspects, singles = split_by_keys(rows, contested, TAPE_KEY)
+        key = F.struct(*TAPE_KEY).alias("key")
+        # Keys compress so well that Spark, going by file sizes, would broadcast millions of them.
+        firsts = contested.select(key, "first_id").hint("merge")
+        marked = checkpoint_as_table(suspects.select("*", key).join(firsts, "key", "left"))
+        is_copy = is_true(F.col("row_id") > F.col("first_id"))
+        accepted = singles.unionByName(marked.filter(~is_copy).select(*rows.columns))
+        days = history.partitions_of(rows)
+        history.fill_partitions(days, accepted.withColumn("batch_id", F.lit(batch_id)))
+        write_batch(rejects, marked.filter(is_copy), batch_id)
 
     return run.each_batch(tape, write)
 
 
+def _contested_keys(rows: DataFrame, published: DataFrame) -> DataFrame:
+    """The keys of which ``rows`` has a further copy, with ``first_id``: -1 if already published."""
+    taken = published.select(*TAPE_KEY).dropna().withColumn("row_id", F.lit(-1))
+    claims = rows.select(*TAPE_KEY, "row_id").unionByName(taken)
+    spans = claims.groupBy(*TAPE_KEY).agg(
+        F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id")
+    )
+    return checkpoint_as_table(spans.filter("first_id < last_id").drop("last_id"))
+
+
 def track_eligibility(
     tape: DataFrame, flags: ParquetTable, run: StreamRun, rules: CreditRules = CreditRules()
 ) -> StreamingQuery:

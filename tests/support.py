@@ -87,6 +87,25 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plan of every frame that the block writes or checkpoints."""
+    kind, plans = type(spark.range(0)), []
+
+    def recording(original):
+        def record(rows):
+            with redirect_stdout(StringIO()) as printed:
+                rows.explain()
+            plans.append(printed.getvalue())
+            return original(rows)
+
+        return record
+
+    write, keep = property(recording(kind.write.fget)), recording(kind.checkpoint)
+    with patch.object(kind, "write", write), patch.object(kind, "checkpoint", keep):
+        yield plans
+
+
 @cache
 def sql_engine(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with each table of a source folder as a view."""

@@ -78,6 +78,14 @@ def test_a_staged_load_survives_a_stop_before_publishing(spark, warehouse):
     assert bag(stage.read()) == bag(second)
 
 
+def test_filling_many_partitions_replaces_them_and_no_other(spark, warehouse):
+    history, days = warehouse.table("tape_daily"), [None, *map(january, range(1, 12))]
+    history.overwrite(tape_on(spark, january(1), january(1), january(31)))
+    history.fill_partitions(days, tape_on(spark, *days))
+    assert bag(history.read(), "as_of_date") == Counter(zip([*days, january(31)]))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_restarted_backfill_leaves_finished_days_alone(spark, warehouse):
     history = warehouse.table("tape_daily")
     arguments = (

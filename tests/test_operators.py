@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType
 from lendlake.operators.columns import conform, literal_rows, narrow_decimals
 from lendlake.operators.dedupe import keep_latest
 from lendlake.operators.graphs import connected_components, follow_links
-from lendlake.operators.joins import lookup, repeat_rows, salted_join
+from lendlake.operators.joins import lookup, repeat_rows, salted_join, split_by_keys
 from lendlake.operators.running import exact_median, running_totals
 from lendlake.operators.sets import side_by_side
 from lendlake.operators.spells import spells
@@ -103,6 +103,16 @@ def test_a_lookup_broadcasts_only_what_it_measured_as_small(spark, skewed, thres
         assert bag(joined) == bag(rows.join(counts, "key", "left"))
 
 
+@pytest.mark.parametrize(("max_blocks", "most_strays"), [(100, 10), (1, 300)])
+def test_a_split_by_keys_misses_no_match_however_crowded(spark, skewed, max_blocks, most_strays):
+    keys = {("hot",), (None,), *((f"k{number}",) for number in range(300))}
+    rows, wanted = literal_rows(spark, skewed, KEYED), literal_rows(spark, keys, declare(key=TEXT))
+    suspects, others = split_by_keys(rows, wanted, ["key"], max_blocks)
+    assert bag(suspects) + bag(others) == bag(rows)
+    assert not keys & set(bag(others, "key"))
+    assert len(set(bag(suspects, "key")) - keys) <= most_strays
+
+
 def test_repeat_rows_across_chunks(spark):
     times = [1, 2, 3, 4, 6, 7, 100]
     rows = literal_rows(spark, [(count,) for count in times], declare(times=LONG))

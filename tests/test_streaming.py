@@ -1,6 +1,7 @@
 """Streams fed in awkward order, restarted after every delivery and made to replay every batch."""
 
 import json
+import re
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,7 +17,7 @@ from lendlake.jobs.reloads import reload_stage
 from lendlake.streaming import contract_feed, preload_feed, tape_feed
 from lendlake.streaming.batches import compact_days, earlier_rows
 from lendlake.streaming.runtime import StreamRun, stream_folder
-from tests.support import Stopped, bag, by_key, final_plan, frame
+from tests.support import Stopped, bag, by_key, final_plan, frame, written_plans
 
 DAY = date(2024, 1, 30)
 
@@ -208,6 +209,21 @@ def test_a_second_copy_of_a_tape_row_never_reaches_the_history(warehouse, feeder
     assert bag(rejects.read(), "reason") == {("first",): 2, ("second",): 1}
 
 
+def test_the_tape_ingest_broadcasts_no_keys_and_does_not_gather_rows(spark, warehouse):
+    history, rejects = warehouse.table("tape_streamed"), warehouse.table("tape_rejects")
+    inbox, run = warehouse.folder("inbox"), StreamRun(warehouse.folder("checkpoint"))
+    with written_plans(spark) as plans:
+        for orders in ("aab", "bc"):
+            rows = frame(spark, schemas.TAPE, *({"orderid": o} for o in orders), as_of_date=DAY)
+            rows.write.mode("append").parquet(inbox)
+            stream = stream_folder(spark, inbox, schemas.TAPE)
+            tape_feed.ingest_tape(stream, history, rejects, run).awaitTermination()
+    assert bag(history.read(), "orderid") == Counter(zip("abc"))
+    assert bag(rejects.read(), "orderid") == Counter(zip("ab"))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", "".join(plans))) == {"_block"}
+    assert "REBALANCE" not in "".join(plans)
+
+
 def test_a_ratio_may_be_undefined_only_while_the_day_is_incomplete(warehouse, feeder):
     def order(days, spv):
         client = {"as_of_date": DAY, "contracthostid": "c", "empstatus": "Active"}
