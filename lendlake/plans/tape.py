@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.logic import all_of, any_of, names_that_hold
 from lendlake.functions.money import cents_or_zero, total
-from lendlake.operators.dedupe import keep_latest, merge_repeats, top_rows
-from lendlake.operators.joins import lookup
+from lendlake.operators.dedupe import keep_latest, merge_repeats, repeated_keys, top_rows
+from lendlake.operators.joins import split_by_keys
 from lendlake.operators.spells import spells
 from lendlake.rules import SALE_FIELDS, TAPE_KEY
 
@@ -111,8 +111,11 @@ def ownership_history(tape: DataFrame) -> DataFrame:
 
 
 def with_failed_rules(tape: DataFrame) -> DataFrame:
-    """Every tape row with ``failed_rules``, the validation rules that it breaks."""
-    repeated = tape.groupBy(*TAPE_KEY).agg(F.count("*").alias("_copies")).filter("_copies > 1")
+    """Every tape row with ``failed_rules``, the validation rules that it breaks.
+
+    Whole rows are shuffled only if their key may be a repeated one.
+    """
+    repeated = repeated_keys(tape, TAPE_KEY)
     unsold = [F.col(name).isNull() for name in SALE_FIELDS]
     failures = {
         "repeated_key": F.col("_copies").isNotNull(),
@@ -120,7 +123,10 @@ def with_failed_rules(tape: DataFrame) -> DataFrame:
         "partial_sale": any_of(unsold) & ~all_of(unsold),
         "balance_break": cents_or_zero("balance") != _expected_balance(),
     }
-    marked = lookup(tape, repeated, TAPE_KEY)
+    suspects, singles = split_by_keys(tape, repeated, TAPE_KEY)
+    # The keys' small files would get them broadcast, though they are many times larger in memory.
+    checked = suspects.join(repeated.hint("merge"), list(TAPE_KEY), "left")
+    marked = singles.unionByName(checked, allowMissingColumns=True)
     return marked.select(*tape.columns, names_that_hold(failures).alias("failed_rules"))
 
 

@@ -10,6 +10,7 @@ from lendlake.jobs.views import create_eligibility_view
 from lendlake.plans import eligibility, ledger, reconciliation, tape
 from lendlake.plans.contracts import parse_changes
 from lendlake.queries.catalogue import all_queries
+from lendlake.session import checkpoint
 from lendlake.sources.folders import read_table, read_tables
 from tests.support import bag, final_plan, settings
 
@@ -129,6 +130,16 @@ def test_a_hot_client_is_split_in_the_eligibility_view(spark, sample):
         assert "skew=true" in final_plan(view)
 
 
+def test_validation_leaves_rows_with_a_key_of_their_own_where_they_are(spark, sample):
+    day = tape.on_day(read_table(spark, sample, "tape_daily"), date(2024, 1, 18))
+    placed = checkpoint(day.repartition(4).withColumn("origin", F.spark_partition_id()))
+    with settings(spark, AS_IF_LARGE):
+        checked = tape.with_failed_rules(placed)
+        rows = checked.select("failed_rules", "origin", F.spark_partition_id()).collect()
+    stayed = [origin == task for failed, origin, task in rows if "repeated_key" not in failed]
+    assert len(rows) == day.count() and sum(stayed) > 0.95 * len(stayed)
+
+
 def test_cash_rows_are_shuffled_three_times_and_a_hot_account_is_split(spark, sample):
     names = ("loan_accounts", "loan_txns", "txn_codes", "gl_postings", "payment_batches")
     accounts, txns, *others = read_tables(spark, sample, *names)
