@@ -10,10 +10,12 @@ from lendlake.plans import eligibility
 from lendlake.queries.eligibility import ELIGIBILITY_VIEW, tape_with_eligibility
 from lendlake.rules import CreditRules
 from lendlake.schemas import TAPE
+from lendlake.session import checkpoint_as_table
 from lendlake.sources.folders import read_table
-from tests.support import bag, by_key, frame, settings
+from tests.support import bag, by_key, final_plan, frame, settings
 
 DAY = date(2024, 1, 30)
+FLAG = ("contracthostid", "spv_eligible")
 
 
 def order(days, spv, **others):
@@ -99,6 +101,23 @@ def test_the_view_holds_the_whole_tape_unchanged(spark, rough, threshold):
         assert bag(view, *TAPE.names) == bag(tape)
 
 
+def test_the_tape_is_not_shuffled_when_its_flags_outgrow_the_broadcast_limit(spark):
+    clients = {f"c{number}": [order(200 if number % 7 == 0 else 0, 1)] for number in range(1000)}
+    clients |= {None: [order(200, 1)], "": [order(200, 1)]}
+    tape = checkpoint_as_table(tape_of(spark, clients).coalesce(1))
+    expected = {None: None, **by_key(eligibility.client_flags(tape), *FLAG)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        flagged = eligibility.tape_with_eligibility(tape)
+        assert "BroadcastHashJoin" in final_plan(flagged)
+        assert by_key(flagged, *FLAG) == expected
+
+
+def test_an_undefined_ratio_fails_the_report_of_a_stored_tape(spark):
+    tape = checkpoint_as_table(tape_of(spark, {"a": [order(60, 50), order(0, -50)]}))
+    with pytest.raises(PySparkException, match="division by zero"):
+        eligibility.tape_with_eligibility(tape).collect()
+
+
 def test_defining_the_report_reads_no_row(spark, sample):
     tape = read_table(spark, sample, "tape_daily")
     unreadable = tape.withColumn("spv", F.raise_error("a row was read").cast("double"))
