@@ -16,6 +16,7 @@ from lendlake.functions.dates import month_of
 from lendlake.functions.logic import is_true
 from lendlake.functions.money import total_or_null
 from lendlake.jobs.errors import CheckFailed
+from lendlake.operators.dedupe import distinct_rows
 from lendlake.operators.sets import side_by_side
 from lendlake.plans.monitoring import preloads_per_snapshot
 from lendlake.plans.tape import (
@@ -26,7 +27,7 @@ from lendlake.plans.tape import (
     snapshot_days,
     with_failed_rules,
 )
-from lendlake.rules import LoadSchedule, snapshot_day
+from lendlake.rules import TAPE_KEY, LoadSchedule, snapshot_day
 from lendlake.schemas import TAPE, require_schema
 from lendlake.sources.parquet import ParquetTable
 
@@ -138,7 +139,7 @@ def backfill_tape(
     )
     for start in range(0, len(waiting), days_per_step):
         step = waiting[start : start + days_per_step]
-        history.replace_partitions(on_days(tape, step).distinct(), gather=len(step) > 1)
+        history.fill_partitions(step, distinct_rows(on_days(tape, step), TAPE_KEY))
         finished_days.append_values([(day,) for day in step])
         log.info("backfilled %s to %s", step[0], step[-1])
 
@@ -156,8 +157,9 @@ def backfill_tape(
 def load_monthly_tape(tape: DataFrame, monthly: ParquetTable) -> None:
     """Replace each month that ``tape`` has with the distinct rows of its closing snapshot."""
     days = closing_days(tape)
-    closing = on_days(tape, days).distinct().withColumn("tape_month", month_of("as_of_date"))
-    monthly.replace_partitions(closing, gather=len(days) > 1)
+    closing = distinct_rows(on_days(tape, days), TAPE_KEY)
+    months = [day.replace(day=1) for day in days]
+    monthly.fill_partitions(months, closing.withColumn("tape_month", month_of("as_of_date")))
 
 
 def validate_tape(tape: DataFrame, validated: ParquetTable) -> DataFrame:

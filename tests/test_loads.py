@@ -11,7 +11,7 @@ from lendlake import schemas
 from lendlake.jobs import extracts, merges, tape_loads
 from lendlake.jobs.errors import CheckFailed
 from lendlake.sources.parquet import ParquetTable
-from tests.support import bag, by_key, frame, stopped_at
+from tests.support import bag, by_key, frame, stopped_at, written_plans
 
 
 def january(day):
@@ -108,6 +108,20 @@ def test_a_restarted_backfill_leaves_finished_days_alone(spark, warehouse):
     )
 
 
+def test_a_backfill_shuffles_only_rows_whose_key_may_repeat(spark, warehouse):
+    orders = [("once", None), ("same", None), ("same", None), ("other", None), ("other", "")]
+    orders += [(None, None), (None, None)]
+    days = [january(day) for day in range(1, 11)]
+    rows = ({"as_of_date": d, "orderid": order, "reason": r} for d in days for order, r in orders)
+    tape, history = frame(spark, schemas.TAPE, *rows), warehouse.table("tape_daily")
+    preloads = imports_on(spark, *map(january, range(2, 12)))
+    with written_plans(spark) as plans:
+        tape_loads.backfill_tape(tape, preloads, history, warehouse.table("tape_backfilled_days"))
+    assert bag(history.read()) == Counter(set(bag(tape)))
+    wide = [plan for plan in plans if "soldto" in plan and "Exchange hashpartitioning" in plan]
+    assert len(wide) == 1 and "_block" in wide[0].partition("Exchange hashpartitioning")[2]
+
+
 def test_reloading_a_month_replaces_only_that_month(spark, warehouse):
     monthly, december = warehouse.table("tape_monthly"), date(2023, 12, 31)
     tape_loads.load_monthly_tape(tape_on(spark, december, january(2), january(3)), monthly)
