stream_tape_dedup_ingest: publish a batch in one reading

Symptom: A batch that spans many days was read again in full, all 66 columns, for every eight days published, and twice to list its days.
Evidence: On 2.8 million tape rows in three batches of 33 days, each batch took five writes that each scanned all of it: 39,990,596 rows read in 79 scans and 83 stages, 3,726 CPU seconds a GB.
Fix: Set the batch aside in lots of neighbouring days and list its days once. fill_partitions reads only the lots that a scan writes, and runs its scans in one write that shares the key filter. No sort or shuffle is added.
Effect: at 1 GB of input CPU 4296 -> 3776 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 7.37 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 15686 -> 14240 s, shuffle 7.40 -> 7.40 GB, spill 2.99 -> 2.98 GB, read 67.75 -> 41.55 GB, longest task 47 -> 56 s, peak JVM execution memory of a task 919 -> 916 MB; with hot keys, at 1 GB of input CPU 4322 -> 3958 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 11.76 -> 7.41 GB, longest task 35 -> 44 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -17,6 +17,13 @@ _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # An open Parquet file of wide rows holds tens of megabytes of pages and dictionaries.
 OPEN_FILES_PER_TASK = 8
 
+# The buffers that Parquet gives one file, shared out among that many.
+_SHARED_BUFFERS = {
+    "parquet.block.size": 128 * 2**20 // OPEN_FILES_PER_TASK,
+    "parquet.page.size": 2**20 // OPEN_FILES_PER_TASK,
+    "parquet.dictionary.page.size": 2**20 // OPEN_FILES_PER_TASK,
+}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -110,13 +117,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+def checkpoint_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for large results and for loops.
 
     A table is compressed, is read by column and has a true size. A plain checkpoint inherits
     its plan's size estimate, which a loop of self-joins squares on every pass.
+
+    ``partition_by`` names a column of at most ``OPEN_FILES_PER_TASK`` values. Each gets a folder,
+    without a shuffle or a sort, and a filter on the column then skips the other folders.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    if partition_by is None:
+        rows.write.parquet(path)
+    else:
+        with unsorted_writes(spark):
+            rows.write.partitionBy(partition_by).options(**_SHARED_BUFFERS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.operators.columns import conform, literal_rows
+from lendlake.operators.sets import union_all
 from lendlake.session import OPEN_FILES_PER_TASK, checkpoint, unsorted_writes
 from lendlake.sources import storage
 
 # A table's own notes and staged rows lie in this folder, which the underscore hides from readers.
 BOOKKEEPING = "_lendlake"
 
+# Rows that wait to be written may be stored by this column; a lot holds a few whole partitions.
+LOT = "_lot"
+
+# Every task of a write gets its whole plan, so one write takes only so many scans.
+_SCANS_PER_WRITE = 8
+
 PartitionValue = date | int
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -125,19 +132,30 @@ class ParquetTable:
         self.recover()
         self._swap_in(rows, gather)
 
-    def fill_partitions(self, values: Sequence[PartitionValue | None], rows: DataFrame) -> None:
+    def fill_partitions(
+        self,
+        values: Sequence[PartitionValue | None],
+        rows: DataFrame,
+        lots: Mapping[PartitionValue | None, int] | None = None,
+    ) -> None:
         """Like :meth:`replace_partitions` for the rows in ``values``, without a shuffle or a sort.
 
-        This suits many wide rows that are cheap to read again: they are read once for every few
-        partitions, and each task writes a file of its own to each partition that it meets.
+        This suits many wide rows that are cheap to read again: they are scanned once for every few
+        partitions, and each task writes a file of its own to each partition that it meets. The
+        scans run side by side in one write, so they share what the plan of ``rows`` broadcasts.
+
+        For rows that are stored by ``LOT``, ``lots`` gives the lot of each value. A scan then reads
+        only the lots that it writes.
         """
         self.recover()
-        column = F.col(self.partition_by[0])
-        ordered = sorted(values, key=lambda value: (value is None, value))
-        for start in range(0, len(ordered), OPEN_FILES_PER_TASK):
-            some = ordered[start : start + OPEN_FILES_PER_TASK]
+        column, scans = F.col(self.partition_by[0]), []
+        for some in _few_at_a_time(values, lots or {}):
             chosen = column.isin(some) | (column.isNull() & F.lit(None in some))
-            self._swap_in(rows.filter(chosen), gather=False)
+            if lots:
+                chosen &= F.col(LOT).isin(sorted({lots[value] for value in some}))
+            scans.append(rows.filter(chosen))
+        for several in _chunks(scans, _SCANS_PER_WRITE):
+            self._swap_in(union_all(several), gather=False)
 
     def replace_partition(self, value: PartitionValue, rows: DataFrame) -> None:
         """Make ``rows``, even none, the whole content of one partition."""
@@ -254,3 +272,23 @@ class ParquetTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with nullcontext() if gather else unsorted_writes(rows.sparkSession):
             writer.parquet(self.path)
+
+
+def _few_at_a_time(
+    values: Iterable[PartitionValue | None], lots: Mapping[PartitionValue | None, int]
+) -> list[list[PartitionValue | None]]:
+    """Groups of as many partitions as a task may have open, splitting no lot that fits in one."""
+    by_lot, groups = {}, []
+    for value in sorted(set(values), key=lambda value: (value is None, value)):
+        by_lot.setdefault(lots.get(value), []).append(value)
+    parts = [part for lot in by_lot.values() for part in _chunks(lot, OPEN_FILES_PER_TASK)]
+    for part in sorted(parts, key=len):
+        if groups and len(groups[-1]) + len(part) <= OPEN_FILES_PER_TASK:
+            groups[-1] += part
+        else:
+            groups.append(part)
+    return groups
+
+
+def _chunks(items: list, size: int) -> list[list]:
+    return [items[start : start + size] for start in range(0, len(items), size)]

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.sources.parquet import ParquetTable
+from lendlake.sources.parquet import ParquetTable, PartitionValue
 
 
 def write_batch(table: ParquetTable, rows: DataFrame, batch_id: int) -> None:
@@ -17,15 +17,22 @@ def write_batch(table: ParquetTable, rows: DataFrame, batch_id: int) -> None:
 
 
 def earlier_rows(
-    table: ParquetTable, batch: DataFrame, batch_id: int, slot: str | None = None
+    table: ParquetTable,
+    batch: DataFrame,
+    batch_id: int,
+    slot: str | None = None,
+    partitions: Sequence[PartitionValue] | None = None,
 ) -> DataFrame:
     """What earlier batches wrote to the partitions that ``batch`` falls into.
 
     ``slot`` names a column that divides each day into a few stretches of time. Only those that
     the batch touches are read, and the files of all others are skipped by their statistics.
     The batch's own rows from a failed attempt are left out, so a replay decides as it did.
+    A caller that knows the batch's ``partitions`` saves a scan by passing them.
     """
-    rows = table.read_partitions(table.partitions_of(batch)).filter(F.col("batch_id") < batch_id)
+    if partitions is None:
+        partitions = table.partitions_of(batch)
+    rows = table.read_partitions(partitions).filter(F.col("batch_id") < batch_id)
     if slot is None:
         return rows
     touched = [row[slot] for row in batch.select(slot).distinct().collect()]

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.logic import is_true
 from lendlake.functions.money import cents_or_zero
+from lendlake.operators.columns import literal_rows
 from lendlake.operators.joins import split_by_keys
 from lendlake.plans.eligibility import CLIENT_DAY, exposure, provisional_flag, settled
 from lendlake.rules import TAPE_KEY, CreditRules
-from lendlake.session import checkpoint_as_table
+from lendlake.session import OPEN_FILES_PER_TASK, checkpoint_as_table
 from lendlake.sources.keyed import replace_by_key
-from lendlake.sources.parquet import ParquetTable
+from lendlake.sources.parquet import LOT, ParquetTable
 from lendlake.streaming.batches import earlier_rows, write_batch
 from lendlake.streaming.runtime import StreamRun
 
@@ -25,13 +29,16 @@ def ingest_tape(
 
     The history is its own memory: a batch is checked against the keys of just the days that it
     touches. No state grows with the tape, and no watermark makes a row too late. Whole rows are
-    shuffled only if their key may have come more than once.
+    shuffled only if their key may have come more than once. A batch is set aside in lots of
+    neighbouring days, so that publishing a few days does not read all the others again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Identical copies need a number to tell them apart, and it must not change afterwards.
-        rows = checkpoint_as_table(batch.withColumn("row_id", F.monotonically_increasing_id()))
-        contested = _contested_keys(rows, earlier_rows(history, rows, batch_id))
+        numbered = batch.withColumn("row_id", F.monotonically_increasing_id())
+        rows = checkpoint_as_table(_with_lot(numbered), partition_by=LOT)
+        days = history.partitions_of(rows)
+        contested = _contested_keys(rows, earlier_rows(history, rows, batch_id, partitions=days))
         suspects, singles = split_by_keys(rows, contested, TAPE_KEY)
         key = F.struct(*TAPE_KEY).alias("key")
         # Keys compress so well that Spark, going by file sizes, would broadcast millions of them.
@@ -39,13 +46,25 @@ def ingest_tape(
         marked = checkpoint_as_table(suspects.select("*", key).join(firsts, "key", "left"))
         is_copy = is_true(F.col("row_id") > F.col("first_id"))
         accepted = singles.unionByName(marked.filter(~is_copy).select(*rows.columns))
-        days = history.partitions_of(rows)
-        history.fill_partitions(days, accepted.withColumn("batch_id", F.lit(batch_id)))
+        lots = _lots_of(days, rows)
+        history.fill_partitions(days, accepted.withColumn("batch_id", F.lit(batch_id)), lots)
         write_batch(rejects, marked.filter(is_copy), batch_id)
 
     return run.each_batch(tape, write)
 
 
+def _with_lot(rows: DataFrame) -> DataFrame:
+    """Deal stretches of the calendar out to as many lots as a task may have files open."""
+    stretch = F.floor(F.unix_date("as_of_date") / OPEN_FILES_PER_TASK)
+    return rows.withColumn(LOT, F.zeroifnull(F.pmod(stretch, OPEN_FILES_PER_TASK)))
+
+
+def _lots_of(days: Sequence[date | None], rows: DataFrame) -> dict[date | None, int]:
+    """The lot of each of the ``days`` of ``rows``, found without reading them."""
+    calendar = literal_rows(rows.sparkSession, zip(days), rows.select("as_of_date").schema)
+    return dict(_with_lot(calendar).collect())
+
+
 def _contested_keys(rows: DataFrame, published: DataFrame) -> DataFrame:
     """The keys of which ``rows`` has a further copy, with ``first_id``: -1 if already published."""
     taken = published.select(*TAPE_KEY).dropna().withColumn("row_id", F.lit(-1))

@@ -1,7 +1,7 @@
 """Loads, polls and merges: what they store, and that repeating or stopping them does no harm."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -86,6 +86,16 @@ def test_filling_many_partitions_replaces_them_and_no_other(spark, warehouse):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_filling_many_partitions_takes_few_writes_and_doubles_no_row(spark, warehouse):
+    schema = schemas.declare(orderid=schemas.TEXT, as_of_date=schemas.DATE)
+    table = ParquetTable(spark, warehouse.path("orders"), schema, ("as_of_date",))
+    days = [january(1) + timedelta(days=later) for later in range(70)]
+    with written_plans(spark) as plans:
+        table.fill_partitions(days * 3, tape_on(spark, *days))
+    assert bag(table.read(), "as_of_date") == Counter(zip(days))
+    assert len(plans) == 2
+
+
 def test_a_restarted_backfill_leaves_finished_days_alone(spark, warehouse):
     history = warehouse.table("tape_daily")
     arguments = (

@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
@@ -224,6 +224,38 @@ def test_the_tape_ingest_broadcasts_no_keys_and_does_not_gather_rows(spark, ware
     assert "REBALANCE" not in "".join(plans)
 
 
+def test_the_tape_ingest_publishes_many_days_in_one_reading_of_the_batch(spark, warehouse):
+    history, rejects = warehouse.table("tape_streamed"), warehouse.table("tape_rejects")
+    inbox, run = warehouse.folder("inbox"), StreamRun(warehouse.folder("checkpoint"))
+    days = ({"as_of_date": DAY - timedelta(days=age)} for age in range(20))
+    rows = frame(spark, schemas.TAPE, *days, orderid="a")
+    rows.coalesce(1).write.parquet(inbox)
+    with written_plans(spark) as plans:
+        stream = stream_folder(spark, inbox, schemas.TAPE)
+        tape_feed.ingest_tape(stream, history, rejects, run).awaitTermination()
+    assert bag(history.read().drop("batch_id")) == bag(rows)
+    (publishing,) = [plan for plan in plans if "BroadcastHashJoin" in plan and "Union" in plan]
+    scans = re.findall(r"PartitionFilters: \[[^]]*_lot#\w+ (?:=|IN) \(?([\d,]+)", publishing)
+    lots = ",".join(scans).split(",")
+    assert len(scans) == publishing.count("BroadcastHashJoin") > 1
+    assert len(lots) == len(set(lots))
+
+
+def test_the_tape_ingest_loses_no_row_to_null_keys_odd_days_or_an_empty_batch(warehouse, feeder):
+    history, rejects = warehouse.table("tape_streamed"), warehouse.table("tape_rejects")
+    deliver = feeder(schemas.TAPE, tape_feed.ingest_tape, history, rejects)
+    # Days that lie 64 apart share a lot, here more of them than a task may have files open.
+    days = [date(1969, 12, 31), *(DAY - timedelta(days=64 * turn) for turn in range(9))]
+    whole, partial = [(day, "a") for day in days], [(None, "a"), (DAY, None), (None, None)]
+    rows = [{"as_of_date": day, "orderid": order} for day, order in whole + partial]
+    deliver(*rows, *rows)
+    deliver()
+    deliver(*rows)
+    # A key with a null has copies only within its own batch.
+    assert bag(history.read(), "as_of_date", "orderid") == Counter(whole + partial * 2)
+    assert bag(rejects.read(), "as_of_date", "orderid") == Counter(whole * 2 + partial)
+
+
 def test_a_ratio_may_be_undefined_only_while_the_day_is_incomplete(warehouse, feeder):
     def order(days, spv):
         client = {"as_of_date": DAY, "contracthostid": "c", "empstatus": "Active"}
