@@ -126,17 +126,16 @@ def backfill_tape(
 ) -> DataFrame:
     """Publish the distinct rows of every day in a range that has preloads; report on each day.
 
-    Days are noted in ``finished_days`` after each step, and a restart leaves those alone.
+    Days are noted in ``finished_days`` after each step, and a restart leaves those alone. The
+    inputs are counted once, both to choose the days and for the report.
     """
     if first_day:
         tape = tape.filter(F.col("as_of_date") >= first_day)
     if last_day:
         tape = tape.filter(F.col("as_of_date") <= last_day)
-    imported = preloads_per_snapshot(preloads)
-    days = tape.groupBy("as_of_date").agg(F.count("*").alias("source_rows"))
-    waiting = snapshot_days(
-        days.join(imported, "as_of_date").join(finished_days.read(), "as_of_date", "left_anti")
-    )
+    days, has_preloads = _count_days(tape, preloads), F.col("preload_rows") > 0
+    loadable = {row.as_of_date for row in days.filter(has_preloads).collect()}
+    waiting = sorted(loadable.difference(snapshot_days(finished_days.read().dropna())))
     for start in range(0, len(waiting), days_per_step):
         step = waiting[start : start + days_per_step]
         history.fill_partitions(step, distinct_rows(on_days(tape, step), TAPE_KEY))
@@ -144,16 +143,23 @@ def backfill_tape(
         log.info("backfilled %s to %s", step[0], step[-1])
 
     published = history.read().groupBy("as_of_date").agg(F.count("*").alias("published_rows"))
-    report = side_by_side([days, imported, published], ["as_of_date"])
+    report = side_by_side([days, published], ["as_of_date"])
     return report.filter(F.col("source_rows").isNotNull()).select(
         "as_of_date",
         F.zeroifnull("preload_rows").alias("preload_rows"),
         "source_rows",
-        F.when(F.col("preload_rows") > 0, "loaded").otherwise("no_preloads").alias("status"),
+        F.when(has_preloads, "loaded").otherwise("no_preloads").alias("status"),
         F.zeroifnull("published_rows").alias("published_rows"),
     )
 
 
+def _count_days(tape: DataFrame, preloads: DataFrame) -> DataFrame:
+    """Each tape day's rows and preloads, computed at once. The calendar bounds the result."""
+    days = tape.groupBy("as_of_date").agg(F.count("*").alias("source_rows"))
+    counts = days.join(preloads_per_snapshot(preloads), "as_of_date", "left")
+    return tape.sparkSession.createDataFrame(counts.toArrow(), counts.schema)
+
+
 def load_monthly_tape(tape: DataFrame, monthly: ParquetTable) -> None:
     """Replace each month that ``tape`` has with the distinct rows of its closing snapshot."""
     days = closing_days(tape)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendlake import schemas
 from lendlake.jobs import extracts, merges, tape_loads
 from lendlake.jobs.errors import CheckFailed
+from lendlake.session import checkpoint_as_table
 from lendlake.sources.parquet import ParquetTable
 from tests.support import bag, by_key, frame, stopped_at, written_plans
 
@@ -118,6 +119,28 @@ def test_a_restarted_backfill_leaves_finished_days_alone(spark, warehouse):
     )
 
 
+def test_the_report_of_a_backfill_reads_nothing_but_the_history(spark, warehouse):
+    history, finished = warehouse.table("tape_daily"), warehouse.table("tape_backfilled_days")
+    tape = checkpoint_as_table(tape_on(spark, january(1), january(1)))
+    preloads = checkpoint_as_table(imports_on(spark, january(2)))
+    report = tape_loads.backfill_tape(tape, preloads, history, finished)
+    assert set(report.inputFiles()) == set(history.read().inputFiles())
+    assert bag(report) == {(january(1), 1, 2, "loaded", 1): 1}
+
+
+def test_a_backfill_reports_null_days_and_finishes_no_day_that_has_yet_to_come(spark, warehouse):
+    history, finished = warehouse.table("tape_daily"), warehouse.table("tape_backfilled_days")
+    tape = tape_on(spark, None, None, january(1))
+    preloads = imports_on(spark, None, january(2), january(2), january(9))
+    assert not bag(tape_loads.backfill_tape(tape_on(spark), preloads, history, finished))
+    undated = (None, 0, 2, "no_preloads", 0)
+    report = tape_loads.backfill_tape(tape, imports_on(spark), history, finished)
+    assert bag(report) == Counter([undated, (january(1), 0, 1, "no_preloads", 0)])
+    report = tape_loads.backfill_tape(tape, preloads, history, finished)
+    assert bag(report) == Counter([undated, (january(1), 2, 1, "loaded", 1)])
+    assert bag(finished.read()) == {(january(1),): 1}
+
+
 def test_a_backfill_shuffles_only_rows_whose_key_may_repeat(spark, warehouse):
     orders = [("once", None), ("same", None), ("same", None), ("other", None), ("other", "")]
     orders += [(None, None), (None, None)]
