@@ -17,19 +17,23 @@ def create_eligibility_view(
     Only the statement is stored, so any session that shares the catalog sees each load with the
     right flags. A catalog takes SQL alone; this states what
     :func:`lendlake.plans.eligibility.tape_with_eligibility` computes.
+
+    The history is named once, as Spark lists its files anew for every mention. It is scanned twice
+    on purpose: a window would need one scan, but would hold a hot client's whole day in one task.
     """
     history.declare(date(1970, 1, 1))
     blocked = ", ".join(map(_quoted, rules.blocked_clients)) or "NULL"
     history.spark.sql(
         f"""
         CREATE OR REPLACE VIEW {name} AS
-        WITH classed AS (
+        WITH tape AS (SELECT * FROM {history.sql_name}),
+        classed AS (
             SELECT as_of_date, contracthostid,
                 cast(cast(spv AS DECIMAL(28, 2)) * 100 AS BIGINT) AS cents,
                 pcpddays > {rules.delinquent_after_days:d} AS late,
                 pcpddays > {rules.default_after_days:d} OR bankrupttype IS NOT NULL
                     OR upper(empstatus) = {_quoted(rules.deceased_status)} AS lost
-            FROM {history.sql_name} WHERE contracthostid IS NOT NULL
+            FROM tape WHERE contracthostid IS NOT NULL
         ),
         exposure AS (
             SELECT as_of_date, contracthostid, sum(cents) AS book,
@@ -50,7 +54,7 @@ def create_eligibility_view(
             FROM exposure
         )
         SELECT {", ".join(history.schema.names)}, spv_eligible
-        FROM {history.sql_name} LEFT JOIN flags USING (as_of_date, contracthostid)
+        FROM tape LEFT JOIN flags USING (as_of_date, contracthostid)
         """
     )
 

@@ -153,3 +153,17 @@ def test_the_catalog_view_follows_every_load_in_another_session(spark, warehouse
     history.append(tape_of(spark, {"cancelled": [order(60, 5), order(0, -5)]}))
     with pytest.raises(PySparkException, match="division by zero"):
         reader.table("funding").collect()
+
+
+def test_the_catalog_view_keeps_repeats_and_rows_without_a_client_or_a_day(spark, warehouse):
+    history = warehouse.table("tape_daily")
+    create_eligibility_view(history, "odd_funding")
+    clients = {
+        "twice": [order(200, 1), order(200, 1)],
+        "blank": [{}],
+        "undated": [order(0, 1, as_of_date=None)],
+        None: [order(0, 1)],
+    }
+    history.append(tape_of(spark, clients))
+    expected = {("twice", "No"): 2, ("blank", "Yes"): 1, ("undated", None): 1, (None, None): 1}
+    assert bag(spark.newSession().table("odd_funding"), *FLAG) == expected

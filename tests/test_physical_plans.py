@@ -123,6 +123,18 @@ def test_a_day_of_the_eligibility_views_prunes_both_scans(spark, warehouse, roug
         assert len(re.findall(r"PartitionFilters: \[[^]]*= 2024-01-30", plan)) == 2
 
 
+def test_the_catalog_view_lists_the_history_once(spark, warehouse, rough):
+    history = warehouse.table("tape_daily")
+    history.overwrite(read_table(spark, rough, "tape_daily"))
+    create_eligibility_view(history, "listed_funding")
+    files = history.read().inputFiles()
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    before = metrics.METRIC_FILES_DISCOVERED().getCount()
+    flags = bag(spark.newSession().table("listed_funding"), "spv_eligible")
+    assert metrics.METRIC_FILES_DISCOVERED().getCount() - before == len(files)
+    assert flags.total() == history.read().count()
+
+
 def test_a_hot_client_is_split_in_the_eligibility_view(spark, sample):
     day = tape.on_day(read_table(spark, sample, "tape_daily"), date(2024, 1, 30))
     with settings(spark, AS_IF_LARGE):
